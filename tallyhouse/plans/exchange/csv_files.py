@@ -1,8 +1,9 @@
 """Taking in user and list CSV files, and exporting todos.
 
-The ingests read raw lines, skip headers and empty lines, and replace two tables in ``target``: the
-good rows, and a quarantine that names every other line and the reason. The quarantine doesn't hold
-the lines themselves, since they may contain passwords.
+The ingests read the source's table of raw lines or, if a path is given, the CSV ``files`` themselves.
+They skip headers and empty lines, and replace two tables in ``target``: the good rows, and a
+quarantine that names every other line and the reason. The quarantine doesn't hold the lines
+themselves, since they may contain passwords.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from tallyhouse.functions.csv_fields import raw_fields, unquoted
 from tallyhouse.functions.dates import from_epoch_seconds
 from tallyhouse.operators.constraints import LOADED, with_outcome
 from tallyhouse.schemas import LIST, TODO, USER
-from tallyhouse.sources.csv import read_csv, write_csv
+from tallyhouse.sources.csv import read_csv, read_lines, write_csv
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import Source, read_table, write_tables
 
@@ -34,7 +35,9 @@ LIST_FIELDS = {"id": _ID, "title": None, "created_at": _EPOCH_SECONDS, "creator_
 QUARANTINE_COLUMNS = ("line_id", "file_name", "reason")
 
 
-def csv_user_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def csv_user_ingest(
+    spark: SparkSession, source: Source, target: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Read user files into the user table's columns, with passwords hashed; returns the stored rows."""
     target = target or scratch_folder(spark, "ingest")
     values = {
@@ -46,14 +49,17 @@ def csv_user_ingest(spark: SparkSession, source: Source, target: str | None = No
         "last_login_dt": _time("last_login_dt"),
         "is_admin": F.col("is_admin") == "True",
     }
+    lines = read_lines(spark, files) if files else read_table(spark, source, "user_csv_lines")
     with scratch_scope():
-        users, invalid = parse_lines(read_table(spark, source, "user_csv_lines"), USER_FIELDS, values)
+        users, invalid = parse_lines(lines, USER_FIELDS, values)
         users = users.drop("file_name")
         write_tables(spark, target, {"ingested_users": users, "quarantined_user_lines": invalid})
     return read_table(spark, target, "ingested_users", users.schema)
 
 
-def csv_list_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def csv_list_ingest(
+    spark: SparkSession, source: Source, target: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Read list files and store the rows that meet the constraints; returns every valid line's ``status``."""
     target = target or scratch_folder(spark, "ingest")
     values = {
@@ -62,7 +68,8 @@ def csv_list_ingest(spark: SparkSession, source: Source, target: str | None = No
         "created_at": _time("created_at"),
         "creator_id": F.col("creator_id").cast("bigint"),
     }
-    lists, invalid = parse_lines(read_table(spark, source, "list_csv_lines"), LIST_FIELDS, values)
+    lines = read_lines(spark, files) if files else read_table(spark, source, "list_csv_lines")
+    lists, invalid = parse_lines(lines, LIST_FIELDS, values)
     parents = {USER: read_table(spark, source, "app_users")}
     checked = materialize(with_outcome(lists, LIST, lists.limit(0), parents, order="line_id"))
     is_ok = F.col("outcome") == LOADED

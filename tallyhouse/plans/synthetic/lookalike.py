@@ -80,6 +80,7 @@ def _people(profile: Profile, scale: float, seed: int, today: date) -> DataFrame
             "visits",
             "finished_share",
             "guest_share",
+            "favourite_share",
         )
     )
 
@@ -108,6 +109,10 @@ def _todos(people: DataFrame, lists: DataFrame, profile: Profile, seed: int) ->
     # One second is held back so that rounding never picks a list that is made just after the todo.
     stay_so_far = F.coalesce(F.try_divide((created - registered).cast("bigint") - 1, (login - registered).cast("bigint") + 1), F.lit(0))
     lists_so_far = 1 + F.greatest(F.floor(F.col("lists") * stay_so_far), F.lit(0))
+    # The first list is the favourite. It needs help only beyond what an even choice gives it anyway.
+    even_share = 1 / lists_so_far
+    is_favourite = dice.fraction("favourite") * (1 - even_share) < F.col("favourite_share") - even_share
+    own_list = F.col("first_list") + F.when(is_favourite, 0).otherwise(dice.below("own_list", lists_so_far))
     drawn = (
         expand(people, F.col("todos"), "number")
         .withColumn("id", F.col("first_todo") + F.col("number"))
@@ -120,7 +125,7 @@ def _todos(people: DataFrame, lists: DataFrame, profile: Profile, seed: int) ->
             "created_at",
             "is_finished",
             F.when(F.col("is_finished"), F.least(created + seconds(F.floor(delay)), login)).alias("finished_at"),
-            (F.col("first_list") + dice.below("own_list", lists_so_far)).alias("own_list"),
+            own_list.alias("own_list"),
             F.when(dice.chance("is_guest", F.col("guest_share")), _shared_list(dice, profile)).alias("shared_list"),
         )
     )

@@ -35,8 +35,8 @@ class Profile:
     kinds: DataFrame
     """The number of ``users`` per ``cohort_month``, class of ``todos`` and class of ``lifetime_days``.
 
-    Their ``lists``, ``visits``, ``finished_share`` and ``guest_share`` (todos on others' lists) are
-    means over everyone in the same class of todos.
+    Their ``lists``, ``visits``, ``finished_share``, ``guest_share`` (todos on others' lists) and
+    ``favourite_share`` (of the rest, those on their busiest list) are means over the class of todos.
     """
     titles: Vocabulary
     descriptions: Vocabulary
@@ -79,11 +79,18 @@ def _kinds_of_users(users: DataFrame, lists: DataFrame, tallies: DataFrame) -> D
         F.max("date").alias("last_date"),
     )
     owning = lists.groupBy(F.col("creator_id").alias("user_id")).agg(F.count("*").alias("lists"))
-    totals = ("todos", "finished", "guest_todos", "visits", "lists")
+    favourites = (
+        tallies.groupBy("user_id", "list_id")
+        .agg(F.sum(F.col("todos") - F.col("guest_todos")).alias("own_todos"))
+        .groupBy("user_id")
+        .agg(F.max("own_todos").alias("favourite_todos"))
+    )
+    totals = ("todos", "finished", "guest_todos", "favourite_todos", "visits", "lists")
     kinds = (
         registrations(users)
         .join(writing, "user_id", "left")
         .join(owning, "user_id", "left")
+        .join(favourites, "user_id", "left")
         .fillna(0)
         .groupBy(
             month_of("registration_dt").alias("cohort_month"),
@@ -97,6 +104,7 @@ def _kinds_of_users(users: DataFrame, lists: DataFrame, tallies: DataFrame) -> D
         (F.sum("visits") / F.sum("users")).alias("visits"),
         F.try_divide(F.sum("finished"), F.sum("todos")).alias("finished_share"),
         F.try_divide(F.sum("guest_todos"), F.sum("todos")).alias("guest_share"),
+        F.try_divide(F.sum("favourite_todos"), F.sum("todos") - F.sum("guest_todos")).alias("favourite_share"),
     )
     return kinds.drop(*totals).join(habits, "todo_class").withColumnRenamed("todo_class", "todos")
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ class CatalogTable:
         """
         if self.spark.catalog.tableExists(str(self)):
             return self
-        folder = self._folder()
+        folder = f"{unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)}/{self.name}"
         files = FileSystem(self.spark, folder)
         files.make_folder(folder)
         found = files.names(folder)
@@ -110,7 +111,3 @@ class CatalogTable:
 
     def _partition_columns(self) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(str(self)) if column.isPartition]
-
-    def _folder(self) -> str:
-        details = dict(self.spark.sql(f"DESCRIBE NAMESPACE {self.namespace}").collect())
-        return f"{details['Location']}/{self.name}"

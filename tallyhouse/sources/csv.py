@@ -2,17 +2,18 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import BOOL
 from tallyhouse.sources.files import FileSystem
 
-# Spark's defaults would trim values, escape with backslashes and cut times to milliseconds.
+# Spark's defaults would trim values, escape with backslashes, lose a NUL beside a quote and cut times short.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -44,5 +45,16 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**options).csv(folder)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as rows of ``line_id``, ``file_name`` and ``line``; the id rises with the file and the line."""
+    split = ["file_path", "file_block_start"]
+    # The lower 33 bits of this id count the rows of a task, which reads each of its splits in order.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    lines = spark.read.text(path).select("_metadata.*", F.col("value").alias("line"), position.alias("position"))
+    splits = lines.select(*split).distinct().withColumn("rank", F.row_number().over(Window.orderBy(*split)) - 1)
+    line_id = F.col("rank") * 2**33 + F.col("position")
+    return lines.join(splits, split).select(line_id.alias("line_id"), "file_name", "line")
+
+
 def _is_export(name: str) -> bool:
     return name.startswith("part-") and name.endswith(".csv")

@@ -33,6 +33,13 @@ class Table:
     def layer_schema(self) -> StructType:
         return columns(self.schema, _version=LONG, _dropped=BOOL)
 
+    def to_json(self) -> dict:
+        return {"schema": self.schema.simpleString(), "key": list(self.key)}
+
+    @staticmethod
+    def from_json(content: dict) -> "Table":
+        return Table(StructType.fromDDL(content["schema"]), tuple(content["key"]))
+
 
 @dataclass(frozen=True)
 class Patch:
@@ -43,16 +50,24 @@ class Patch:
 
 
 class Store:
-    """The tables of one job in one folder, as of their latest commit."""
+    """The tables of one job in one folder, as of their latest commit.
+
+    The job declares its ``tables``. A reader needs only the folder: ``Store(spark, folder).read(name)``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]):
-        self.spark, self.folder, self.tables = spark, folder, tables
+    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table] | None = None):
+        self.spark, self.folder = spark, folder
         self._files = FileSystem(spark, folder)
-        self._state = {"version": 0, "progress": {}, "layers": {name: [] for name in tables}}
+        declared = {name: table.to_json() for name, table in (tables or {}).items()}
         if version := self._latest_version():
             self._state = self._files.read_json(self._commit_file(version))
-        if self._state["layers"].keys() != tables.keys():
-            raise ValueError(f"{folder} holds another job's tables: {sorted(self._state['layers'])}")
+        elif tables:
+            self._state = {"version": 0, "progress": {}, "tables": declared, "layers": {name: [] for name in tables}}
+        else:
+            raise FileNotFoundError(f"nothing has been stored in {folder}")
+        if tables and declared != self._state["tables"]:
+            raise ValueError(f"{folder} holds another job's tables: {sorted(self._state['tables'])}")
+        self.tables = tables or {name: Table.from_json(table) for name, table in self._state["tables"].items()}
 
     @property
     def is_new(self) -> bool:
@@ -70,7 +85,7 @@ class Store:
         """Apply one patch per table and record ``progress``, all or nothing."""
         version = self._state["version"] + 1
         patched = side_by_side(self.spark, lambda name: self._add_layer(name, patches[name], version), patches)
-        state = {
+        state = self._state | {
             "version": version,
             "progress": {**self.progress, **progress},
             "layers": {**self._state["layers"], **dict(zip(patches, patched))},
@@ -94,8 +109,8 @@ class Store:
         if not table.key or len(layers) == 1:
             return rows
         patched = self.spark.read.schema(table.layer_schema).parquet(*paths[1:])
-        patched = patched.groupBy(*(F.col(key).alias(f"_{key}") for key in table.key))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in table.key]
+        patched = patched.groupBy(*(F.col(key).alias(f"_patched_{key}") for key in table.key))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_patched_{key}")) for key in table.key]
         return (
             rows.join(patched.agg(F.max("_version").alias("_newest")), same_key, "left")
             .where(F.col("_version") == F.coalesce("_newest", "_version"))
