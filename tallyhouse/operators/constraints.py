@@ -74,20 +74,28 @@ def require_loadable(new: Mapping[Entity, DataFrame], stored: Mapping[Entity, Da
 
     No row has to be told its outcome, so only distinct values are shuffled and nothing is joined back.
     """
-    faults = {}
+    checks = []
+
+    def check(rows: DataFrame, is_faulty: Column, fault: str) -> None:
+        # Counted, not filtered: a filter is pushed below computed columns and works them out many times over.
+        checks.append(rows.agg(F.lit(fault).alias("fault"), F.count_if(is_faulty).alias("count")))
+
     for entity, rows in new.items():
-        faults[f"{entity.table} lacks a value or has too long a text"] = rows.where(lacks_value(entity) | is_too_long(entity))
+        check(rows, lacks_value(entity) | is_too_long(entity), f"{entity.table} lacks a value or has too long a text")
         for name in ("id", *entity.unique):
-            values = stack([rows.select(name, F.lit(True).alias("is_new")), stored[entity].select(name)])
-            clashes = values.groupBy(name).agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("clashes"))
-            faults[f"{entity.table}.{name} is repeated or already stored"] = clashes.where("clashes")
+            clashes = (F.col("own") > 0) & (F.col("own") + F.col("others") > 1)
+            check(_counted(rows, stored[entity], name), clashes, f"{entity.table}.{name} is repeated or already stored")
         for name, parent in entity.parents.items():
-            ids = (parents[parent].select(F.col("id").alias(name), F.lit(True).alias("exists")) for parents in (new, stored))
-            wanted = stack([rows.select(name), *ids]).groupBy(name).agg(F.count("exists").alias("parents"))
-            faults[f"{entity.table}.{name} has no parent"] = wanted.where(F.col("parents") == 0)
-    found = stack(rows.select(F.lit(fault).alias("fault")) for fault, rows in faults.items()).groupBy("fault").count()
-    if counts := sorted(found.collect()):
-        raise ConstraintError("; ".join(f"{fault} ({count} times)" for fault, count in counts))
+            ids = stack(parents[parent].select(F.col("id").alias(name)) for parents in (new, stored))
+            check(_counted(rows, ids, name), F.col("others") == 0, f"{entity.table}.{name} has no parent")
+    if faults := [f"{fault} ({count} times)" for fault, count in stack(checks).collect() if count]:
+        raise ConstraintError("; ".join(faults))
+
+
+def _counted(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """For each value of a column, how often it occurs in the ``own`` rows and in the ``others``."""
+    values = stack([rows.select(name, F.lit(1).alias("own")), others.select(name, F.lit(1).alias("others"))])
+    return values.groupBy(name).agg(F.count("own").alias("own"), F.count("others").alias("others"))
 
 
 def _contested(rows: DataFrame, taken: DataFrame, name: str, order: str) -> DataFrame:

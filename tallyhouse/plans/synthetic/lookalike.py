@@ -39,49 +39,55 @@ def generate_lookalike_dataset(
     target = target or scratch_folder(spark, "lookalike")
     with scratch_scope():
         profile = fit_profile(spark, source, today)
-        people = materialize(_people(profile, scale, seed, today))
+        people = materialize(_people(_numbered_kinds(profile, scale, seed), seed, today))
         lists = materialize(_lists(people, profile, seed))
         users = people.withColumnRenamed("creator_id", "id").withColumns(records.identity(seed, F.col("id")))
-        made = {USER: users, LIST: lists, TODO: _todos(people, lists, profile, seed)}
+        timed = _timed_todos(_visits(people, profile, seed), profile, seed)
+        made = {USER: users, LIST: lists, TODO: _todos(timed, lists, profile, seed)}
         write_tables(spark, target, {entity.table: conform(rows, entity.schema) for entity, rows in made.items()})
     return records.stacked_records(spark, target)
 
 
-def _people(profile: Profile, scale: float, seed: int, today: date) -> DataFrame:
-    """One row per made user, with their times and the ranges of ids that their lists and todos get."""
+def _numbered_kinds(profile: Profile, scale: float, seed: int) -> DataFrame:
+    """The kinds of users at the wanted scale, each with the first ids of its users, lists and todos."""
     kind = ("cohort_month", "todos", "lifetime_days")
-    scaled = F.floor(F.col("users") * scale + Dice(seed, "kind", F.xxhash64(*kind)).fraction("remainder"))
-    own_lists = F.greatest("lists", F.least("todos", F.lit(1)))
+    remainder = Dice(seed, "kind", F.xxhash64(*kind)).fraction("remainder")
+    scaled = {
+        "users": F.floor(F.col("users") * scale + remainder),
+        "lists": F.greatest("lists", F.least("todos", F.lit(1))),
+        "visits": F.least(F.round("visits").cast("bigint"), "todos"),
+    }
+    sizes = {
+        "first_user": F.col("users"),
+        "first_list": F.floor(F.col("users") * F.col("lists")),
+        "first_todo": F.col("users") * F.col("todos"),
+    }
     # The window runs over the kinds of users, of which the profile has a bounded number.
     earlier = Window.orderBy(*kind).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = {"user": F.col("users"), "list": F.floor(F.col("users") * F.col("lists")), "todo": F.col("users") * F.col("todos")}
-    kinds = profile.kinds.withColumns({"users": scaled, "lists": own_lists}).withColumns(
-        {f"first_{name}": 1 + F.coalesce(F.sum(size).over(earlier), F.lit(0)) for name, size in sizes.items()}
-    )
+    first_ids = {name: 1 + F.coalesce(F.sum(size).over(earlier), F.lit(0)) for name, size in sizes.items()}
+    return profile.kinds.withColumns(scaled).withColumns(first_ids)
+
 
+def _people(kinds: DataFrame, seed: int, today: date) -> DataFrame:
+    """One row per made user, with their times, their habits and the ids that their lists and todos get."""
     dice, number, last_moment = Dice(seed, USER.name, "creator_id"), F.col("number"), moment(today) - seconds(1)
     month_start, next_month = (F.add_months("cohort_month", months).cast("timestamp_ntz") for months in (0, 1))
     registered = dice.time_between("registration", month_start, F.least(next_month - seconds(1), last_moment))
     lifetime = F.round(F.col("lifetime_days") * F.pow(2.0, (dice.fraction("lifetime") - 0.5) / 2)).cast("int")
     last_login = F.date_add(day_of("registration_dt"), lifetime + 1).cast("timestamp_ntz") - seconds(1)
     lists_before = F.floor(number * F.col("lists"))
+    own = {
+        "last_login_dt": F.greatest(F.least(last_login, last_moment), "registration_dt"),
+        "first_list": F.col("first_list") + lists_before,
+        "lists": F.floor((number + 1) * F.col("lists")) - lists_before,
+        "first_todo": F.col("first_todo") + number * F.col("todos"),
+    }
     return (
         expand(kinds, F.col("users"), "number")
         .withColumn("creator_id", F.col("first_user") + number)
         .withColumn("registration_dt", registered)
-        .select(
-            "creator_id",
-            "registration_dt",
-            F.least(last_login, last_moment).alias("last_login_dt"),
-            (F.col("first_list") + lists_before).alias("first_list"),
-            (F.floor((number + 1) * F.col("lists")) - lists_before).alias("lists"),
-            (F.col("first_todo") + number * F.col("todos")).alias("first_todo"),
-            "todos",
-            "visits",
-            "finished_share",
-            "guest_share",
-            "favourite_share",
-        )
+        .withColumns(own)
+        .drop("number", "users", "first_user", "cohort_month", "lifetime_days")
     )
 
 
@@ -100,61 +106,75 @@ def _lists(people: DataFrame, profile: Profile, seed: int) -> DataFrame:
     )
 
 
-def _todos(people: DataFrame, lists: DataFrame, profile: Profile, seed: int) -> DataFrame:
-    """A todo goes on a shared list if it draws one that exists by then, and else on one of its creator's."""
-    dice = Dice(seed, TODO.name)
-    registered, created, login = F.col("registration_dt"), F.col("created_at"), F.col("last_login_dt")
-    time_of_day = 3600 * dice.weighted("hour", profile.hours or {0: 1}) + dice.below("second", 3600)
-    delay = F.pow(2.0, dice.weighted("delay", profile.finish_delays or {0: 1}) + dice.fraction("delay/within"))
-    # One second is held back so that rounding never picks a list that is made just after the todo.
-    stay_so_far = F.coalesce(F.try_divide((created - registered).cast("bigint") - 1, (login - registered).cast("bigint") + 1), F.lit(0))
-    lists_so_far = 1 + F.greatest(F.floor(F.col("lists") * stay_so_far), F.lit(0))
-    # The first list is the favourite. It needs help only beyond what an even choice gives it anyway.
-    even_share = 1 / lists_so_far
-    is_favourite = dice.fraction("favourite") * (1 - even_share) < F.col("favourite_share") - even_share
-    own_list = F.col("first_list") + F.when(is_favourite, 0).otherwise(dice.below("own_list", lists_so_far))
-    drawn = (
-        expand(people, F.col("todos"), "number")
-        .withColumn("id", F.col("first_todo") + F.col("number"))
-        .transform(_with_visit_day, profile, seed)
-        .withColumn("created_at", F.greatest(F.col("day").cast("timestamp_ntz") + seconds(time_of_day), registered))
-        .withColumn("is_finished", dice.chance("is_finished", F.col("finished_share")))
-        .select(
-            "id",
-            "creator_id",
-            "created_at",
-            "is_finished",
-            F.when(F.col("is_finished"), F.least(created + seconds(F.floor(delay)), login)).alias("finished_at"),
-            own_list.alias("own_list"),
-            F.when(dice.chance("is_guest", F.col("guest_share")), _shared_list(dice, profile)).alias("shared_list"),
-        )
-    )
-    shared = lists.where(F.col("id") <= sum(profile.shared_lists.values())).select("id", "created_at")
-    list_id = F.when(F.col("shared_since") <= created, F.col("shared_list")).otherwise(F.col("own_list"))
-    return lookup(drawn, shared.toDF("shared_list", "shared_since"), ["shared_list"]).withColumns(
-        {"list_id": list_id, "description": _text(dice, profile.descriptions, TODO.max_lengths["description"])}
-    )
-
-
-def _with_visit_day(todos: DataFrame, profile: Profile, seed: int) -> DataFrame:
+def _visits(people: DataFrame, profile: Profile, seed: int) -> DataFrame:
     """Deal a user's todos out to their visits, and give each visit a ``day`` in its own part of their stay.
 
     The first visit is on the day of registration and the last on that of the last login. One in between
     that falls on a quiet weekday may move to a day nearby, which gives the weekly rhythm.
     """
     first_day, last_day = day_of("registration_dt"), day_of("last_login_dt")
-    visits = F.greatest(F.round("visits").cast("bigint"), F.lit(1))
-    dice, visit = Dice(seed, "visit", F.xxhash64("creator_id", "visit")), F.col("visit")
+    dice, visit, visits = Dice(seed, "visit", F.xxhash64("creator_id", "visit")), F.col("visit"), F.col("visits")
     offset = F.floor((F.date_diff(last_day, first_day) + 1) * (visit + dice.fraction("day")) / visits)
     busiest = max(profile.weekdays.values(), default=1)
     appeal = [profile.weekdays.get(weekday, 0) / busiest for weekday in range(7)]
-    days = todos.withColumn("visit", F.col("number") % visits).withColumn("day", F.date_add(first_day, offset.cast("int")))
+    days = expand(people, visits, "visit").withColumn("day", F.date_add(first_day, offset.cast("int")))
     for attempt in range(2):
         stays = dice.chance(f"stays/{attempt}", element(appeal, F.weekday("day")))
         shift = F.when(stays, 0).otherwise(dice.below(f"shift/{attempt}", 7) - 3)
         days = days.withColumn("day", F.date_add("day", shift.cast("int")))
     within_stay = F.least(F.greatest("day", first_day), last_day)
-    return days.withColumn("day", F.when(visit == visits - 1, last_day).when(visit == 0, first_day).otherwise(within_stay))
+    dealt, dealt_next = (F.expr(f"(visit + {step}) * todos div visits") for step in (0, 1))
+    return days.withColumns(
+        {
+            "day": F.when(visit == visits - 1, last_day).when(visit == 0, first_day).otherwise(within_stay),
+            "first_todo": F.col("first_todo") + dealt,
+            "todos": dealt_next - dealt,
+        }
+    ).drop("visit", "visits")
+
+
+def _timed_todos(visits: DataFrame, profile: Profile, seed: int) -> DataFrame:
+    """One row per todo, with its ``id``, its times and whether it is finished."""
+    dice = Dice(seed, TODO.name)
+    time_of_day = 3600 * dice.weighted("hour", profile.hours or {0: 1}) + dice.below("second", 3600)
+    delay = F.pow(2.0, dice.weighted("delay", profile.finish_delays or {0: 1}) + dice.fraction("delay/within"))
+    finished_at = F.least(F.col("created_at") + seconds(F.floor(delay)), "last_login_dt")
+    return (
+        expand(visits, F.col("todos"), "number")
+        .withColumn("id", F.col("first_todo") + F.col("number"))
+        .withColumn("created_at", F.greatest(F.col("day").cast("timestamp_ntz") + seconds(time_of_day), "registration_dt"))
+        .withColumn("is_finished", dice.chance("is_finished", F.col("finished_share")))
+        .withColumn("finished_at", F.when(F.col("is_finished"), finished_at))
+    )
+
+
+def _todos(timed: DataFrame, lists: DataFrame, profile: Profile, seed: int) -> DataFrame:
+    """A todo goes on a shared list if it draws one that exists by then, and else on one of its creator's."""
+    dice = Dice(seed, TODO.name)
+    drawn = timed.select(
+        "id",
+        "creator_id",
+        "created_at",
+        "is_finished",
+        "finished_at",
+        _own_list(dice).alias("own_list"),
+        F.when(dice.chance("is_guest", F.col("guest_share")), _shared_list(dice, profile)).alias("shared_list"),
+    )
+    shared = lists.where(F.col("id") <= sum(profile.shared_lists.values())).select("id", "created_at")
+    list_id = F.when(F.col("shared_since") <= F.col("created_at"), F.col("shared_list")).otherwise(F.col("own_list"))
+    return lookup(materialize(drawn), shared.toDF("shared_list", "shared_since"), ["shared_list"]).withColumns(
+        {"list_id": list_id, "description": _text(dice, profile.descriptions, TODO.max_lengths["description"])}
+    )
+
+
+def _own_list(dice: Dice) -> Column:
+    """The id of one of the lists that a todo's creator has made by then."""
+    so_far, whole = ((F.col(end) - F.col("registration_dt")).cast("bigint") for end in ("created_at", "last_login_dt"))
+    # One second is held back so that rounding never picks a list that is made just after the todo.
+    made = 1 + F.greatest(F.floor(F.col("lists") * ((so_far - 1) / (whole + 1))), F.lit(0))
+    # The first list is the favourite. It needs help only beyond what an even choice gives it anyway.
+    is_favourite = dice.fraction("favourite") * (1 - 1 / F.col("lists")) < F.col("favourite_share") - 1 / F.col("lists")
+    return F.col("first_list") + F.when(is_favourite, 0).otherwise(dice.below("own_list", made))
 
 
 def _shared_list(dice: Dice, profile: Profile) -> Column:
