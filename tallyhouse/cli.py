@@ -17,11 +17,11 @@ from tallyhouse.streaming.runner import Pace
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, master, output, show = (options.pop(key) for key in ("job", "master", "output", "show"))
+    name, master, output, replace, show = (options.pop(key) for key in ("job", "master", "output", "replace", "show"))
     spark = build_session(master)
     result = JOBS[name](spark, **job_arguments(options))
     if output:
-        write_tables(spark, output, {name: result})
+        write_tables(spark, output, {name: result}, replace=replace)
     elif show:
         result.show(show, truncate=False)
 
@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _add_parameters(command, job)
         command.add_argument("--output", metavar="FOLDER", help=f"write the result to FOLDER/{name}.parquet")
+        command.add_argument("--replace", action="store_true", help="in place of an earlier result there")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print this many rows of it")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser

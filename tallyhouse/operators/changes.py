@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.schemas import BOOL, LONG, columns
 
-def latest_changes(changes: DataFrame, columns: list[str]) -> DataFrame:
-    """Each id's deciding change: ``columns`` as it left them, its ``change_id`` and whether it ``deleted``.
+
+def latest_changes(changes: DataFrame, names: list[str]) -> DataFrame:
+    """Each id's deciding change: the named columns, its ``change_id`` and whether it ``deleted`` the row.
 
     As an aggregate, it thins out repeats and much-changed ids before the shuffle.
     """
-    values = [name for name in columns if name != "id"]
+    values = [name for name in names if name != "id"]
     version = F.struct(*values, "change_id", (F.col("op") == "delete").alias("deleted"))
     return changes.groupBy("id").agg(F.max_by(version, "change_id").alias("latest")).select("id", "latest.*")
 
@@ -21,6 +24,10 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changed.select(*rows.columns))
 
 
+def replica_schema(schema: StructType) -> StructType:
+    return columns(schema, change_id=LONG, deleted=BOOL)
+
+
 def as_replica(rows: DataFrame) -> DataFrame:
     """A snapshot as the start of a replica: a copy that remembers each row's latest change.
 

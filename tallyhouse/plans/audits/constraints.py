@@ -17,8 +17,9 @@ def audit_not_null(spark: SparkSession, source: Source) -> DataFrame:
         counts = read_table(spark, source, entity.staged_table).agg(
             F.count("*").alias("row_count"), *((F.count("*") - F.count(name)).alias(name) for name in entity.required)
         )
-        by_column = counts.unpivot("row_count", entity.required, "column_name", "null_count")
-        return by_column.select(F.lit(entity.staged_table).alias("table_name"), "column_name", "null_count", "row_count")
+        return counts.unpivot("row_count", entity.required, "column_name", "null_count").select(
+            F.lit(entity.staged_table).alias("table_name"), "column_name", "null_count", "row_count"
+        )
 
     return stack(map(null_counts, ENTITIES))
 

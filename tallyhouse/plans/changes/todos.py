@@ -2,29 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment
-from tallyhouse.operators.changes import as_replica, live_rows, newer_versions, signed_rows
-from tallyhouse.operators.tallies import TALLIES, daily_rows, date_by_registration, tally, updated_tallies
-from tallyhouse.schemas import BOOL, DAILY_MART, LONG, TODO, columns
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.functions.dates import before_day, moment
+from tallyhouse.operators.changes import as_replica, live_rows, newer_versions, replica_schema
+from tallyhouse.operators.tallies import daily_rows, date_by_registration
+from tallyhouse.plans.changes.summaries import Summary
+from tallyhouse.schemas import DAILY_MART, TODO
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 
-TODO_REPLICA = Table(columns(TODO.schema, change_id=LONG, deleted=BOOL), key=("id",))
-MART_TABLES = {
-    "todos": TODO_REPLICA,
-    "tallies": Table(TALLIES),
-    "daily": Table(DAILY_MART, key=("user_id", "date")),
-}
-
 
 def merge_todo_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the stored todo table, and return that table."""
-    store = Store(spark, target or scratch_folder(spark, "todos"), {"todos": TODO_REPLICA})
+    tables = {"todos": Table(replica_schema(TODO.schema), key=("id",))}
+    store = Store(spark, target or scratch_folder(spark, "todos"), tables)
     if store.is_new:
         store.commit({"todos": Patch(as_replica(read_table(spark, source, "app_todos")))})
     store.commit({"todos": Patch(newer_versions(store.read("todos"), read_table(spark, source, "todo_changes")))})
@@ -44,38 +40,21 @@ def refresh_from_changes(
     one for the rest. A run replaces only the users' days that its changes touch, old ones included,
     and records with them up to which time of arrival the feed has been applied.
     """
-    store = Store(spark, target or scratch_folder(spark, "daily"), MART_TABLES)
     users, feed = read_table(spark, source, "app_users"), read_table(spark, source, "todo_changes")
-    if store.is_new:
-        _build_mart(store, read_table(spark, source, "app_todos"), users)
+    mart = Summary("daily", Table(DAILY_MART, ("user_id", "date")), partial(daily_rows, users=users, corrected=True))
+    store = mart.open(spark, target or scratch_folder(spark, "daily"), lambda: read_table(spark, source, "app_todos"))
     for stop in sorted(stops):
-        _apply_arrivals(store, feed.where(F.col("arrived_at") < moment(stop)), users)
-    _apply_arrivals(store, feed, users)
-    return store.read("daily")
-
-
-@scratch_scope()
-def _build_mart(store: Store, todos: DataFrame, users: DataFrame) -> None:
-    tallies = materialize(tally(todos))
-    daily = daily_rows(tallies, users, corrected=True)
-    store.commit({"todos": Patch(as_replica(todos)), "tallies": Patch(tallies), "daily": Patch(daily)})
+        _apply_arrivals(mart, store, feed.where(before_day("arrived_at", stop)), users)
+    _apply_arrivals(mart, store, feed, users)
+    return store.read(mart.name)
 
 
 @scratch_scope()
-def _apply_arrivals(store: Store, feed: DataFrame, users: DataFrame) -> None:
+def _apply_arrivals(mart: Summary, store: Store, feed: DataFrame, users: DataFrame) -> None:
     if applied_up_to := store.progress.get("applied_up_to"):
         # That very moment is read again in case more arrived in it; the replica knows what it has seen.
         feed = feed.where(F.col("arrived_at") >= moment(datetime.fromisoformat(applied_up_to)))
     (last_arrival,) = feed.agg(F.max("arrived_at").cast("string")).first()
-    if last_arrival is None:
-        return
-    replica = store.read("todos")
-    # The replica keeps the time by which a todo was counted, so that it is taken back from the same day.
-    versions = materialize(newer_versions(replica, date_by_registration(feed, users)))
-    changes = materialize(tally(signed_rows(replica, versions), F.col("sign")))
-    touched = changes.select("user_id", "date").distinct()
-    daily = daily_rows(updated_tallies(store.read("tallies"), changes, touched), users, corrected=True)
-    store.commit(
-        {"todos": Patch(versions), "tallies": Patch(changes), "daily": Patch(daily, drop=touched)},
-        applied_up_to=last_arrival,
-    )
+    if last_arrival is not None:
+        # The replica keeps the time by which a todo was counted, so that it is taken back from the same day.
+        store.commit(mart.patches(store, date_by_registration(feed, users)), applied_up_to=last_arrival)

@@ -42,7 +42,7 @@ def contributions(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("creator_id").alias("source"), "list_id")
         .agg(F.count("*").alias("weight"))
     )
-    owners = read_table(spark, source, "app_lists").select(F.col("id").alias("list_id"), F.col("creator_id").alias("target"))
+    owners = read_table(spark, source, "app_lists").select("id", "creator_id").toDF("list_id", "target")
     edges = (
         lookup(materialize(written), owners, ["list_id"], "inner")
         .where(F.col("source") != F.col("target"))

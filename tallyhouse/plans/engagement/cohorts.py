@@ -95,11 +95,11 @@ def onboarding_funnel(spark: SparkSession, source: Source, *, today: date = TODA
 
 def churn_survival(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
     """The Kaplan-Meier curve of user lifetimes, in which users who are still active are censored."""
-    day = day_of("created_at")
+    first, last = F.min(day_of("created_at")), F.max(day_of("created_at"))
     users = (
         read_before(spark, source, TODO, today)
         .groupBy("creator_id")
-        .agg(F.date_diff(F.max(day), F.min(day)).alias("lifetime_days"), has_churned(F.max(day), today, days).alias("gone"))
+        .agg(F.date_diff(last, first).alias("lifetime_days"), has_churned(last, today, days).alias("gone"))
     )
     lifetimes = users.groupBy("lifetime_days").agg(
         F.count_if("gone").alias("churned"), F.count_if(~F.col("gone")).alias("censored")

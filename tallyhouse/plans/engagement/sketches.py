@@ -38,7 +38,7 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a sketch of each day's users, then estimate 1-, 30- and 90-day active users from the sketches."""
     target = target or scratch_folder(spark, "sketches")
-    write_tables(spark, target, {SKETCH_TABLE: daily_sketches(read_before(spark, source, TODO, today))})
+    write_tables(spark, target, {SKETCH_TABLE: daily_sketches(read_before(spark, source, TODO, today))}, replace=True)
     return estimate_active_users(read_table(spark, target, SKETCH_TABLE, SKETCHES), first_day, days_before(today, 1))
 
 

@@ -53,7 +53,7 @@ def csv_user_ingest(
     with scratch_scope():
         users, invalid = parse_lines(lines, USER_FIELDS, values)
         users = users.drop("file_name")
-        write_tables(spark, target, {"ingested_users": users, "quarantined_user_lines": invalid})
+        write_tables(spark, target, {"ingested_users": users, "quarantined_user_lines": invalid}, replace=True)
     return read_table(spark, target, "ingested_users", users.schema)
 
 
@@ -78,7 +78,7 @@ def csv_list_ingest(
         "ingested_lists": checked.where(is_ok).select("line_id", *values),
         "quarantined_list_lines": invalid.unionByName(refused),
     }
-    write_tables(spark, target, tables)
+    write_tables(spark, target, tables, replace=True)
     return checked.select("line_id", *values, F.when(is_ok, "ok").otherwise(F.col("outcome")).alias("status"))
 
 

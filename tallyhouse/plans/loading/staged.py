@@ -46,15 +46,15 @@ def load_with_quarantine(spark: SparkSession, source: Source, target: str | None
     return _load(spark, source, target, _by_row, "row_report", ROW_REPORT)
 
 
-def start_app_tables(spark: SparkSession, source: Source, target: str, entities=ENTITIES) -> None:
+def _start_app_tables(spark: SparkSession, source: Source, target: str) -> None:
     """Copy the source's app tables into a target that doesn't have them yet."""
     files = FileSystem(spark, target)
 
     def absent_tables() -> dict[str, DataFrame]:
-        absent = (entity.table for entity in entities if not files.exists(table_path(target, entity.table)))
+        absent = (entity.table for entity in ENTITIES if not files.exists(table_path(target, entity.table)))
         return {name: read_table(spark, source, name) for name in absent}
 
-    append_once(spark, target, "start-" + "-".join(entity.name for entity in entities), absent_tables)
+    append_once(spark, target, "start", absent_tables)
 
 
 def _by_batch(staged: Tables, stored: Tables) -> Decision:
@@ -104,7 +104,7 @@ def _load(
         tables, report = decide(staged, {entity: read_table(spark, target, entity.table) for entity in ENTITIES})
         return {**tables, report_table: report.withColumn("load", F.lit(load))}
 
-    start_app_tables(spark, source, target)
+    _start_app_tables(spark, source, target)
     append_once(spark, target, load, checked_tables)
     reports = read_table(spark, target, report_table, columns(report_schema, load=TEXT))
     return reports.where(F.col("load") == load).drop("load")

@@ -1,6 +1,6 @@
 """Accounts that behave like a program, and tables without them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
@@ -34,8 +34,9 @@ def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold:
     """
     writers = materialize(_timing(read_table(spark, source, "app_todos")))
     per_day = F.col("todos") / F.col("active_days")
+    # An exact median keeps every distinct value in memory; rounding leaves few of them.
     (usual_per_day,) = writers.agg(F.median(F.round(per_day, 1))).first()
-    strengths = (F.least(F.greatest((F.col(sign) - low) / (high - low), F.lit(0)), F.lit(1)) for sign, (low, high) in SIGNS.items())
+    strengths = (_strength(sign, *bounds) for sign, bounds in SIGNS.items())
     accounts = read_table(spark, source, "app_users").select(F.col("id").alias("user_id"), "user_name")
     return (
         accounts.join(writers.withColumn("volume_ratio", per_day / F.lit(usual_per_day or 1.0)), "user_id", "full")
@@ -51,11 +52,15 @@ def without_automated_accounts(spark: SparkSession, source: Source, **options: f
     machines = materialize(detect_automated_accounts(spark, source, **options).where("is_automated").select("user_id"))
     tables = {}
     for entity in ENTITIES:
-        account = "id" if entity is USER else "creator_id"
-        tables[entity.table] = lookup(read_table(spark, source, entity.table), machines.toDF(account), [account], "left_anti")
+        rows, account = read_table(spark, source, entity.table), "id" if entity is USER else "creator_id"
+        tables[entity.table] = lookup(rows, machines.toDF(account), [account], "left_anti")
     return tables
 
 
+def _strength(sign: str, low: float, high: float) -> Column:
+    return F.least(F.greatest((F.col(sign) - low) / (high - low), F.lit(0)), F.lit(1))
+
+
 def _timing(todos: DataFrame) -> DataFrame:
     """Each creator's volume and timing, from counts per day, hour and second. No todos are put in order."""
     moments = todos.groupBy(F.col("creator_id").alias("user_id"), "created_at").agg(F.count("*").alias("todos"))
@@ -67,7 +72,7 @@ def _timing(todos: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moments"), F.sum("todos").alias("todos"))
     )
 
-    def on(dial: str, value: str):
+    def on(dial: str, value: str) -> Column:
         return F.when(F.col("dial") == dial, F.col(value))
 
     six_hours = (

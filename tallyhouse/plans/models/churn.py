@@ -31,10 +31,9 @@ def predict_churn(
         .select(F.col("creator_id").alias("user_id"), F.lit(True).alias("stayed"))
         .distinct()
     )
-    return (
-        periods.where(F.col("period") == 0)
-        .join(stayed, "user_id", "left")
-        .select("user_id", "idle_days", F.col("stayed").isNull().alias("churned"), probability.alias("churn_probability"))
+    users = periods.where(F.col("period") == 0).join(stayed, "user_id", "left")
+    return users.select(
+        "user_id", "idle_days", F.col("stayed").isNull().alias("churned"), probability.alias("churn_probability")
     )
 
 

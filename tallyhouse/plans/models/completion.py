@@ -52,7 +52,8 @@ def predict_todo_completion(
 
     def track_records(trait: str) -> tuple[DataFrame, list[str]]:
         older, whole = _log_odds_ratio(is_older, overall), _log_odds_ratio(F.lit(True), overall)
-        return materialize(known.groupBy(trait).agg(older.alias(f"older_{trait}"), whole.alias(f"whole_{trait}"))), [trait]
+        record = known.groupBy(trait).agg(older.alias(f"older_{trait}"), whole.alias(f"whole_{trait}"))
+        return materialize(record), [trait]
 
     records = side_by_side(spark, track_records, TRAITS)
     is_example = before_day("created_at", known_before)

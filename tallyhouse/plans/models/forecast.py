@@ -39,7 +39,9 @@ def forecast_active_users(
     if known_days >= MIN_HISTORY_DAYS:
         ahead = F.date_diff("date", F.lit(first_day)) / HALF_LIFE_DAYS
         features = {"trend": ahead, **{f"weekday_{day}": F.weekday("date") == day for day in range(1, 7)}}
-        examples = history.select(F.log1p("active_users").alias("label"), vector(features), F.pow(2.0, ahead).alias("weight"))
+        examples = history.select(
+            F.log1p("active_users").alias("label"), vector(features), F.pow(2.0, ahead).alias("weight")
+        )
         model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(examples)
         forecast = F.greatest(F.expm1(linear_score(model, features)), F.lit(0.0))
     coming = series.where(F.col("date") >= first_day)

@@ -28,14 +28,12 @@ def generate_lookalike_dataset(
     seed: int = SEED,
     today: date = TODAY,
 ) -> DataFrame:
-    """Fit a profile to the source and write ``scale`` times as many users, with lists and todos, to ``target``.
+    """Fit a profile to the source and write ``scale`` times as many users, with lists and todos, to a new ``target``.
 
     The made tables keep the growth of sign-ups, the heavy users and lists, how long users stay, the
     daily and weekly rhythm, the common texts and the time to finish. They meet every constraint and
     all their times are in order. Returns them stacked.
     """
-    if target == source:
-        raise ValueError("the made tables would replace their own source")
     target = target or scratch_folder(spark, "lookalike")
     with scratch_scope():
         profile = fit_profile(spark, source, today)
@@ -118,11 +116,12 @@ def _visits(people: DataFrame, profile: Profile, seed: int) -> DataFrame:
     busiest = max(profile.weekdays.values(), default=1)
     appeal = [profile.weekdays.get(weekday, 0) / busiest for weekday in range(7)]
     days = expand(people, visits, "visit").withColumn("day", F.date_add(first_day, offset.cast("int")))
-    for attempt in range(2):
-        stays = dice.chance(f"stays/{attempt}", element(appeal, F.weekday("day")))
-        shift = F.when(stays, 0).otherwise(dice.below(f"shift/{attempt}", 7) - 3)
-        days = days.withColumn("day", F.date_add("day", shift.cast("int")))
-    within_stay = F.least(F.greatest("day", first_day), last_day)
+    nearby = [F.date_add("day", (dice.below(f"shift/{attempt}", 7) - 3).cast("int")) for attempt in range(3)]
+    accepted = (
+        F.when(dice.chance(f"accepts/{attempt}", element(appeal, F.weekday(day))), day)
+        for attempt, day in enumerate([F.col("day"), *nearby])
+    )
+    within_stay = F.least(F.greatest(F.coalesce(*accepted, "day"), first_day), last_day)
     dealt, dealt_next = (F.expr(f"(visit + {step}) * todos div visits") for step in (0, 1))
     return days.withColumns(
         {
@@ -138,11 +137,12 @@ def _timed_todos(visits: DataFrame, profile: Profile, seed: int) -> DataFrame:
     dice = Dice(seed, TODO.name)
     time_of_day = 3600 * dice.weighted("hour", profile.hours or {0: 1}) + dice.below("second", 3600)
     delay = F.pow(2.0, dice.weighted("delay", profile.finish_delays or {0: 1}) + dice.fraction("delay/within"))
+    created_at = F.greatest(F.col("day").cast("timestamp_ntz") + seconds(time_of_day), "registration_dt")
     finished_at = F.least(F.col("created_at") + seconds(F.floor(delay)), "last_login_dt")
     return (
         expand(visits, F.col("todos"), "number")
         .withColumn("id", F.col("first_todo") + F.col("number"))
-        .withColumn("created_at", F.greatest(F.col("day").cast("timestamp_ntz") + seconds(time_of_day), "registration_dt"))
+        .withColumn("created_at", created_at)
         .withColumn("is_finished", dice.chance("is_finished", F.col("finished_share")))
         .withColumn("finished_at", F.when(F.col("is_finished"), finished_at))
     )

@@ -1,13 +1,14 @@
 """A small, consistent copy of the real tables for development."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import SEED
 from tallyhouse.functions.draws import Dice
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import lookup
-from tallyhouse.schemas import BOOL, ENTITIES, LIST, LONG, TODO, USER, columns
+from tallyhouse.schemas import BOOL, ENTITIES, LIST, LONG, TODO, USER, Entity, columns
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import Source, read_table, write_tables
 
@@ -15,41 +16,39 @@ from tallyhouse.sources.tables import Source, read_table, write_tables
 def sample_app_dataset(
     spark: SparkSession, source: Source, target: str | None = None, *, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
-    """Write a ``fraction`` of the users with all they created, and the parents which that needs, to ``target``.
+    """Write a ``fraction`` of the users, all they created and the parents which that needs to a new ``target``.
 
     Those parents, with ``drawn`` false, are other people's lists that sampled todos are on, and the
     owners of these lists. Returns the ids in the sample.
     """
-    if target == source:
-        raise ValueError("the sample would replace its own source")
     target = target or scratch_folder(spark, "sample")
     users, lists, todos = (read_table(spark, source, entity.table) for entity in ENTITIES)
 
-    def is_drawn(user_id: str):
+    def is_drawn(user_id: str) -> Column:
         return Dice(seed, "sample", user_id).chance("drawn", fraction)
 
     def created_by_drawn_users(rows: DataFrame) -> DataFrame:
         # The draw follows from the id, so most rows go at the scan; the join only removes unknown creators.
-        creators = users.where(is_drawn("id")).select(F.col("id").alias("creator_id"))
+        creators = drawn_users.select(F.col("id").alias("creator_id"))
         return materialize(lookup(rows.where(is_drawn("creator_id")), creators, ["creator_id"], "left_semi"))
 
     with scratch_scope():
-        drawn = {USER: users.where(is_drawn("id")), LIST: created_by_drawn_users(lists), TODO: created_by_drawn_users(todos)}
-        other_lists = materialize(_other_parents(lists, drawn[LIST], drawn[TODO], "list_id"))
-        needed = {USER: _other_parents(users, drawn[USER], other_lists, "creator_id"), LIST: other_lists}
+        drawn_users = users.where(is_drawn("id"))
+        drawn_lists, drawn_todos = side_by_side(spark, created_by_drawn_users, [lists, todos])
+        other_lists = materialize(_other_parents(lists, drawn_lists, drawn_todos, "list_id"))
+        other_users = _other_parents(users, drawn_users, other_lists, "creator_id")
         tables = {
-            entity.table: stack(
-                part[entity].select(*entity.schema.names, F.lit(part is drawn).alias("drawn"))
-                for part in (drawn, needed)
-                if entity in part
-            )
-            for entity in ENTITIES
+            USER.table: _marked(USER, drawn_users, True).union(_marked(USER, other_users, False)),
+            LIST.table: _marked(LIST, drawn_lists, True).union(_marked(LIST, other_lists, False)),
+            TODO.table: _marked(TODO, drawn_todos, True),
         }
         write_tables(spark, target, tables)
-    return stack(
-        read_table(spark, target, entity.table, columns(id=LONG, drawn=BOOL)).select(F.lit(entity.name).alias("entity"), "*")
-        for entity in ENTITIES
-    )
+    ids = {entity.name: read_table(spark, target, entity.table, columns(id=LONG, drawn=BOOL)) for entity in ENTITIES}
+    return stack(rows.select(F.lit(name).alias("entity"), "*") for name, rows in ids.items())
+
+
+def _marked(entity: Entity, rows: DataFrame, drawn: bool) -> DataFrame:
+    return rows.select(*entity.schema.names, F.lit(drawn).alias("drawn"))
 
 
 def _other_parents(parents: DataFrame, drawn: DataFrame, children: DataFrame, column: str) -> DataFrame:

@@ -50,9 +50,8 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run a Spark action for each of a few items at once, so that one's stragglers don't idle the cluster."""
+    """Run an action for several items at once, so that waiting for one doesn't idle the cluster."""
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
-        ]
+        running = [pool.submit(copy_context().run, in_callers_job_group(action), item) for item in items]
         return [future.result() for future in running]

@@ -1,7 +1,7 @@
 """Appending to several plain Parquet tables exactly once.
 
 A load is first written beside the tables. A marker then declares it complete, and its files are
-moved into the tables one by one. A run that stops before the marker has changed no table; one that
+moved in, table by table. A run that stops before the marker has changed no table; one that
 stops after it is finished by the next run. One load at a time may write to a folder.
 """
 
@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import table_path, write_tables
@@ -25,7 +26,7 @@ def append_once(
     """
     files = FileSystem(spark, target)
     for marker in files.names(f"{target}/_loads/pending"):
-        _publish(files, target, marker)
+        _publish(spark, target, marker)
     marker = f"{load}.json"
     if files.exists(f"{target}/_loads/done/{marker}"):
         return
@@ -34,15 +35,16 @@ def append_once(
         tables = prepare()
         write_tables(spark, f"{target}/{attempt}", tables)
     files.create_json(f"{target}/_loads/pending/{marker}", {"attempt": attempt, "tables": list(tables)})
-    _publish(files, target, marker)
+    _publish(spark, target, marker)
 
 
-def _publish(files: FileSystem, target: str, marker: str) -> None:
+def _publish(spark: SparkSession, target: str, marker: str) -> None:
+    files = FileSystem(spark, target)
     load = files.read_json(f"{target}/_loads/pending/{marker}")
     for name in load["tables"]:
         waiting, table = table_path(f"{target}/{load['attempt']}", name), table_path(target, name)
         files.make_folder(table)
-        for file in files.names(waiting):
-            files.move(f"{waiting}/{file}", f"{table}/{file}")
+        moves = [(f"{waiting}/{file}", f"{table}/{file}") for file in files.names(waiting)]
+        side_by_side(spark, lambda move: files.move(*move), moves)
     files.make_folder(f"{target}/_loads/done")
     files.move(f"{target}/_loads/pending/{marker}", f"{target}/_loads/done/{marker}")

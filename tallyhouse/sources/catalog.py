@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_overwrite_mode_in_use = Lock()
 
 
 def ensure_namespace(spark: SparkSession, namespace: str | None, location: str | None = None) -> str:
@@ -106,8 +108,10 @@ class CatalogTable:
             # Each task writes a few neighbouring partitions, and a large one is shared by several tasks.
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *partition_by, self.schema.names[0])
         # insertInto matches columns by position, and takes the overwrite mode from the session only.
-        with setting(self.spark, _OVERWRITE_MODE, mode):
+        with _overwrite_mode_in_use, setting(self.spark, _OVERWRITE_MODE, mode):
             rows.select(*self.spark.table(str(self)).columns).write.insertInto(str(self), overwrite=True)
 
     def _partition_columns(self) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(str(self)) if column.isPartition]
+        """They are described last, under a heading. ``listColumns`` would take a Spark job per column."""
+        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect()]
+        return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import BOOL
 from tallyhouse.sources.files import FileSystem
 
 # Spark's defaults would trim values, escape with backslashes, lose a NUL beside a quote and cut times short.
@@ -32,7 +31,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     foreign = [name for name in FileSystem(rows.sparkSession, folder).names(folder) if not _is_export(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds files that are not a CSV export, such as {foreign[0]}")
-    spelt = {column.name: F.initcap(F.col(column.name).cast("string")) for column in rows.schema if column.dataType == BOOL}
+    spelt = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
     writer = rows.withColumns(spelt).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(folder)
 

@@ -51,10 +51,13 @@ def read_before(spark: SparkSession, source: Source, entity: Entity, day: date)
     return read_table(spark, source, entity.table).where(before_day(entity.created, day))
 
 
-def write_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write tables into a folder that can then serve as a source, in place of their earlier rows."""
+def write_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFrame], *, replace: bool = False) -> None:
+    """Write tables into a folder that can then serve as a source. Existing ones need ``replace``."""
+    files = FileSystem(spark, target)
+    if not replace and (present := [name for name in tables if files.exists(table_path(target, name))]):
+        raise FileExistsError(f"{target} already holds {', '.join(present)}")
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(table_path(target, name))
+        tables[name].write.mode("overwrite" if replace else "error").parquet(table_path(target, name))
 
     side_by_side(spark, write, tables)

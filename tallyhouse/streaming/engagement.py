@@ -6,7 +6,7 @@ cannot outgrow the calendar, so a user with very many todos costs no more than a
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVATION_DAYS, ACTIVE_DAYS, TODAY
@@ -120,10 +120,10 @@ def _lifecycle_events(calendars: DataFrame) -> DataFrame:
     """Events from each user's sorted ``days``: every unbroken stretch of activity has a start and a churn."""
     days = F.col("days")
 
-    def is_break(earlier, later):
+    def is_break(earlier: Column, later: Column) -> Column:
         return F.coalesce(F.date_diff(later, earlier) > ACTIVE_DAYS, F.lit(True))
 
-    def event(day, name):
+    def event(day: Column, name: Column) -> Column:
         return F.struct(day.alias("date"), name.alias("event"))
 
     firsts = F.filter(days, lambda day, index: is_break(F.get(days, index - 1), day))

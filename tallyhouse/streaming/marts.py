@@ -7,11 +7,10 @@ active user in one value of one task, so they are stored as tallies, one row eac
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import as_replica, newer_versions, signed_rows
-from tallyhouse.operators.tallies import TALLIES, daily_rows, tally, updated_tallies
-from tallyhouse.plans.changes.todos import TODO_REPLICA
+from tallyhouse.operators.tallies import TALLIED, TALLIES, daily_rows, tally, updated_tallies
+from tallyhouse.plans.changes.summaries import Summary
 from tallyhouse.schemas import DAILY_MART, DATE, LONG, columns
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
@@ -34,8 +33,7 @@ def stream_daily_user_todo(
         daily = daily_rows(tallies, read_table(spark, source, "app_users"), corrected=False)
         return {"tallies": Patch(added), "daily": Patch(daily)}
 
-    todos = arriving(spark, source, "app_todos", pace).select("creator_id", "created_at", "list_id", "is_finished")
-    run_stream(todos, store, step, pace)
+    run_stream(arriving(spark, source, "app_todos", pace).select(*TALLIED.names), store, step, pace)
     return store.read("daily")
 
 
@@ -43,24 +41,11 @@ def stream_dim_user(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each user's totals current from the todo feed, taking back what updates and deletes undo."""
-    tables = {"todos": TODO_REPLICA, "tallies": Table(TALLIES), "totals": Table(USER_TOTALS, key=("user_id",))}
-    store = Store(spark, target or scratch_folder(spark, "totals"), tables)
-    if store.is_new:
-        with scratch_scope():
-            todos = read_table(spark, source, "app_todos")
-            tallies = materialize(tally(todos))
-            store.commit({"todos": Patch(as_replica(todos)), "tallies": Patch(tallies), "totals": Patch(_totals(tallies))})
-
-    def step(feed: DataFrame) -> dict[str, Patch]:
-        replica = store.read("todos")
-        versions = materialize(newer_versions(replica, feed))
-        changes = materialize(tally(signed_rows(replica, versions), F.col("sign")))
-        touched = changes.select("user_id").distinct()
-        totals = _totals(updated_tallies(store.read("tallies"), changes, touched))
-        return {"todos": Patch(versions), "tallies": Patch(changes), "totals": Patch(totals, drop=touched)}
-
-    run_stream(arriving(spark, source, "todo_changes", pace), store, step, pace)
-    return store.read("totals")
+    totals = Summary("totals", Table(USER_TOTALS, key=("user_id",)), _totals)
+    target = target or scratch_folder(spark, "totals")
+    store = totals.open(spark, target, lambda: read_table(spark, source, "app_todos"))
+    run_stream(arriving(spark, source, "todo_changes", pace), store, lambda feed: totals.patches(store, feed), pace)
+    return store.read(totals.name)
 
 
 def _totals(tallies: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def _first_stretches(todos: DataFrame) -> DataFrame:
 def _within_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
     """The keys of the sessions that lie in or next to the time which their user's new stretches cover."""
     gap = seconds(GAP_SECONDS)
-    reach = stretches.groupBy("user_id").agg((F.min("first_at") - gap).alias("start"), (F.max("last_at") + gap).alias("end"))
-    overlaps = (F.col("session_end") >= F.col("start")) & (F.col("session_start") <= F.col("end"))
+    reach = stretches.groupBy("user_id").agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"))
+    overlaps = (F.col("session_end") >= F.col("start") - gap) & (F.col("session_start") <= F.col("end") + gap)
     return sessions.join(reach, "user_id").where(overlaps).select(*SESSION_KEY)
 
 

@@ -27,10 +27,10 @@ TEXTS = [
     "two\nlines",
     "dos\r\nlines\r",
     "#hash",
-    "café",
-    "café",
-    "ÉCLAIR",
-    "￮",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\u00c9CLAIR",
+    "\uffee",
     "\U0001f9fa wash",
 ]
 EDGE_TIMES = [
@@ -112,6 +112,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     creators, lists = [*user_ids, 70, 71], [*list_ids, 130, 131]
     new_users = [skewed([1, 2**31, *range(60, 300)]) for _ in range(120)]
     new_lists = [skewed([1, -(2**31), *range(120, 400)]) for _ in range(150)]
+    new_todos = [skewed(range(990, 3000)) for _ in range(300)]
+    parents = creators + new_users[:20], lists + new_lists[:30]
     return {
         "app_users": [some_user(id) for id in [*user_ids, 1000]],
         "app_lists": [some_list(id, creators) for id in [*list_ids, 1000]],
@@ -122,14 +124,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "staged_users": batches((some_user(id, range(50, 600)) for id in new_users), "email", 64),
         "staged_lists": batches((some_list(id, creators + new_users[:30]) for id in new_lists), "title", 64),
-        "staged_todos": batches(
-            (some_todo(skewed(range(990, 3000)), creators + new_users[:20], lists + new_lists[:30]) for _ in range(300)),
-            "description",
-            255,
-        ),
+        "staged_todos": batches((some_todo(id, *parents) for id in new_todos), "description", 255),
         "user_csv_lines": csv_lines(
             "id,name,email,password,registration_dt,last_login_dt,is_admin",
-            lambda: [skewed(range(200)), "Ka Lo", "k@example.org", '"p\\"",w"', 1678588200, dice.randrange(10**9), False],
+            lambda: [skewed(range(200)), "Ka Lo", "k@example.org", '"p\\"",w"', 1678588200, 957915595, False],
         ),
         "list_csv_lines": csv_lines(
             "id,title,created_at,creator_id", lambda: [skewed(range(400)), "home", 1678588200, skewed(range(70))]

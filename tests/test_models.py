@@ -44,8 +44,8 @@ def test_churn(spark, medium):
     assert_same(result.drop_columns("churn_probability"), run_sql(medium, facts))
     users = result.to_pandas()
     assert_beats_every_constant(users.churned, users.churn_probability)
-    by_model, by_idleness = (area_under_curve(users.churned, users[name]) for name in ("churn_probability", "idle_days"))
-    assert by_model >= by_idleness - 0.02
+    by_idleness = area_under_curve(users.churned, users.idle_days)
+    assert area_under_curve(users.churned, users.churn_probability) >= by_idleness - 0.02
     blind = predict_churn(spark, todos_before(spark, medium, "2024-01-31"))
     assert_same(blind.drop("churned"), result.drop_columns("churned"))
 
@@ -64,7 +64,8 @@ def test_completion(spark, medium):
     assert area_under_curve(todos.finished_in_week, todos.probability) >= 0.6
     is_finished = F.col("is_finished") & (F.col("created_at").cast("date") < "2024-01-17")
     hidden = {"app_todos": read_table(spark, medium, "app_todos").withColumn("is_finished", is_finished)}
-    assert_same(predict_todo_completion(spark, hidden).drop("finished_in_week"), result.drop_columns("finished_in_week"))
+    blind = predict_todo_completion(spark, hidden)
+    assert_same(blind.drop("finished_in_week"), result.drop_columns("finished_in_week"))
 
 
 def test_forecast(spark, medium):
@@ -134,7 +135,7 @@ def checked_suggestions(spark, source: str) -> tuple[dict, dict]:
 def test_suggestions_are_taken_up_more_often_than_the_most_popular_names(spark, medium):
     suggested, unused = checked_suggestions(spark, medium)
     todos = pd.read_parquet(f"{medium}/app_todos.parquet")
-    later = todos[(todos.created_at >= "2024-01-31") & (todos.created_at < "2024-03-01") & todos.creator_id.isin(unused)]
+    later = todos[todos.created_at.between("2024-01-31", "2024-03-01", "left") & todos.creator_id.isin(unused)]
     written = later.groupby("creator_id").description.agg(set)
     by_model = sum(not names.isdisjoint(suggested[id]) for id, names in written.items())
     by_popularity = sum(not names.isdisjoint(unused[id][:5]) for id, names in written.items())

@@ -113,7 +113,7 @@ def test_frequent_sets_equal_brute_force_across_many_batches(spark):
     dice, items = random.Random(0), ["", *"abcdefghijk"]
     baskets = [items, *(dice.choices(items, range(1, 13), k=dice.randint(1, 6)) for _ in range(299))]
     counts = Counter(
-        members for basket in baskets for size in (2, 3) for members in itertools.combinations(sorted(set(basket)), size)
+        part for basket in baskets for size in (2, 3) for part in itertools.combinations(sorted(set(basket)), size)
     )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):

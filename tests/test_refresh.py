@@ -69,7 +69,7 @@ def test_range_refresh_clears_emptied_days_and_keeps_stale_ones_outside(spark, f
     for _ in range(2):
         days = {"first_day": date(2024, 1, 2), "last_day": date(2024, 1, 3)}
         mart = refresh.refresh_date_range(spark, four_days, **days, **warehouse)
-        assert [(day.day, todos) for day, todos in rows_of(mart.select("date", "todo_count"))] == [(1, 1), (3, 2), (4, 1)]
+        assert rows_of(mart.selectExpr("day(date)", "todo_count")) == [(1, 1), (3, 2), (4, 1)]
         # The next application starts with an empty catalog.
         spark.sql(f"DROP TABLE {warehouse['namespace']}.agg_daily_user_todo")
     assert all(file.exists() for file in outside)

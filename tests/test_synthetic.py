@@ -71,7 +71,8 @@ def check_users(users: pd.DataFrame) -> None:
 def check_lists(lists: pd.DataFrame, users: pd.DataFrame) -> None:
     assert_even(lists.title, records.LIST_TITLES)
     assert_even(lists.creator_id, users.index)
-    assert_between(lists.created_at, *(lists.creator_id.map(users[end]) for end in ("registration_dt", "last_login_dt")))
+    owned = lists.join(users, "creator_id")
+    assert_between(owned.created_at, owned.registration_dt, owned.last_login_dt)
 
 
 def check_todos(todos: pd.DataFrame, lists: pd.DataFrame, users: pd.DataFrame) -> None:
@@ -115,6 +116,20 @@ def test_generating_again_stores_nothing_twice(spark, target):
     assert generate_app_dataset(spark, target=target, **sizes).count() == 32
 
 
+def test_a_second_data_set_with_later_ids_is_appended_and_owners_keep_the_time_order(spark, target):
+    sizes = {"users": 9, "lists": 41, "todos": 500}
+    for first_id in (1, 501):
+        stored = generate_app_dataset(spark, target=target, first_id=first_id, owner_only=True, **sizes)
+    assert stored.count() == 1100
+    assert audit_time_order(spark, target).isEmpty()
+
+
+@pytest.mark.parametrize("job", [sample_app_dataset, generate_lookalike_dataset])
+def test_real_tables_are_never_written_over(spark, awkward, job):
+    with pytest.raises(FileExistsError, match="already holds"):
+        job(spark, awkward, f"{awkward}/")
+
+
 def test_children_without_any_parents_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="without any users"):
         generate_app_dataset(spark, users=0, lists=1, todos=0)
