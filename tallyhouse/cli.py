@@ -8,22 +8,30 @@ from datetime import date
 from pathlib import Path
 from typing import get_args
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse.jobs import JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.tables import write_tables
 from tallyhouse.streaming.runner import Pace
 
+# Without these a job stores its tables in scratch space, which a command would lose as it ends.
+DESTINATIONS = ("target", "namespace")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, master, output, replace, show = (options.pop(key) for key in ("job", "master", "output", "replace", "show"))
     spark = build_session(master)
-    result = JOBS[name](spark, **job_arguments(options))
-    if output:
-        write_tables(spark, output, {name: result}, replace=replace)
-    elif show:
-        result.show(show, truncate=False)
+    try:
+        result = JOBS[name](spark, **job_arguments(options))
+        if output:
+            write_tables(spark, output, {name: result}, replace=replace)
+        elif show:
+            result.show(show, truncate=False)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"tallyhouse {name}: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,7 +76,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif bool in kinds:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif plain := kinds & {str, int, float}:
-            is_required = parameter.default is parameter.empty
+            is_required = parameter.default is parameter.empty or (parameter.default is None and name in DESTINATIONS)
             shown = None if is_required or parameter.default is None else "default: %(default)s"
             command.add_argument(flag, type=plain.pop(), required=is_required, default=parameter.default, help=shown)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import FIRST_WEEK_DAYS
-from tallyhouse.functions.dates import before_day, day_of, days_before
+from tallyhouse.functions.dates import day_of, days_before
 
 
 def active_days(todos: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def todos_per_day(todos: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("todo_count"))
 
 
-def last_active(todos: DataFrame, today: date) -> DataFrame:
-    """``last_active_date`` before today for each ``user_id`` that has one."""
-    by_user = todos.where(before_day("created_at", today)).groupBy(F.col("creator_id").alias("user_id"))
+def last_active(todos: DataFrame) -> DataFrame:
+    """``last_active_date`` for each ``user_id``."""
+    by_user = todos.groupBy(F.col("creator_id").alias("user_id"))
     return by_user.agg(F.max(day_of("created_at")).alias("last_active_date"))
 
 

@@ -36,7 +36,7 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "reason")
 
 
 def csv_user_ingest(
-    spark: SparkSession, source: Source, target: str | None = None, *, files: str | None = None
+    spark: SparkSession, source: Source | None = None, target: str | None = None, *, files: str | None = None
 ) -> DataFrame:
     """Read user files into the user table's columns, with passwords hashed; returns the stored rows."""
     target = target or scratch_folder(spark, "ingest")

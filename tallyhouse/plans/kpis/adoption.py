@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVATION_DAYS, FIRST_WEEK_DAYS, TODAY
-from tallyhouse.functions.dates import day_of, days_before, in_last_days, on_days
+from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import active_days, in_first_week
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.schemas import TODO, USER
+from tallyhouse.sources.tables import Source, read_before
 
 NEW_USER_DAYS = 7
 COHORT_DAYS = 37
@@ -18,7 +19,7 @@ def new_registrations(
     spark: SparkSession, source: Source, *, today: date = TODAY, days: int = NEW_USER_DAYS
 ) -> DataFrame:
     """How many users registered in the ``days`` days up to yesterday."""
-    users = read_table(spark, source, "app_users").where(in_last_days("registration_dt", today, days))
+    users = read_before(spark, source, USER, today, days)
     return users.agg(
         F.lit(days_before(today, days)).alias("first_date"),
         F.lit(days_before(today, 1)).alias("last_date"),
@@ -33,13 +34,12 @@ def new_user_4oo7(
 
     The cohort registered from ``cohort_days`` to seven days ago, so everyone's first week is over.
     """
-    is_new = on_days("registration_dt", days_before(today, cohort_days), days_before(today, FIRST_WEEK_DAYS))
     cohort = (
-        read_table(spark, source, "app_users")
-        .where(is_new)
+        read_before(spark, source, USER, today, cohort_days)
         .select(F.col("id").alias("user_id"), day_of("registration_dt").alias("registration_date"))
+        .where(F.col("registration_date") <= days_before(today, FIRST_WEEK_DAYS))
     )
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, cohort_days))
+    todos = read_before(spark, source, TODO, today, cohort_days)
     return (
         cohort.join(active_days(todos), "user_id", "left")
         .groupBy("user_id", "registration_date")

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVE_DAYS, TODAY
-from tallyhouse.functions.dates import before_day, day_of, days_before, in_last_days
+from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import has_churned, last_active
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.schemas import TODO
+from tallyhouse.sources.tables import Source, read_before
 
 
 def dau(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
     """Daily active users: how many users wrote a todo yesterday."""
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, 1))
+    todos = read_before(spark, source, TODO, today, days=1)
     return todos.agg(F.lit(days_before(today, 1)).alias("date"), F.count_distinct("creator_id").alias("dau"))
 
 
 def mau(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
     """Monthly active users: how many users wrote a todo in the ``days`` days up to yesterday."""
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, days))
+    todos = read_before(spark, source, TODO, today, days)
     return todos.agg(
         F.lit(days_before(today, days)).alias("first_date"),
         F.lit(days_before(today, 1)).alias("last_date"),
@@ -29,26 +30,26 @@ def mau(spark: SparkSession, source: Source, *, today: date = TODAY, days: int =
 
 def stickiness(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
     """Daily active users as a share of monthly active users; null if there are none."""
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, days))
+    todos = read_before(spark, source, TODO, today, days)
     yesterday = F.col("last_active_date") == days_before(today, 1)
-    counts = last_active(todos, today).agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau"))
+    counts = last_active(todos).agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau"))
     return counts.withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
 def churned_users(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
     """Users who were once active but not in the last ``days`` days, with their last active day."""
-    users = last_active(read_table(spark, source, "app_todos"), today)
+    users = last_active(read_before(spark, source, TODO, today))
     return users.where(has_churned(F.col("last_active_date"), today, days))
 
 
 def returned_users(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
     """Users who came back in the last ``days`` days after at least as many idle ones."""
-    users = user_standing(read_table(spark, source, "app_todos"), today, days)
+    users = user_standing(read_before(spark, source, TODO, today), today, days)
     return users.where("returned").select("user_id", F.col("first_recent_date").alias("return_date"), "gap_days")
 
 
 def user_standing(todos: DataFrame, today: date, days: int) -> DataFrame:
-    """Everything that the KPIs ask about a user's todos before today, from one aggregation.
+    """Everything that the KPIs ask about a user, from one aggregation of the todos before today.
 
     The reporting period is as long as the pause that makes a return, so only a user's first day in
     the period can be one. That needs no window over their days.
@@ -56,7 +57,7 @@ def user_standing(todos: DataFrame, today: date, days: int) -> DataFrame:
     day = day_of("created_at")
     is_recent = day >= days_before(today, days)
     first_recent = F.min(F.when(is_recent, day))
-    users = todos.where(before_day("created_at", today)).groupBy(F.col("creator_id").alias("user_id"))
+    users = todos.groupBy(F.col("creator_id").alias("user_id"))
     return users.agg(
         F.count("*").alias("todos"),
         F.count_if("is_finished").alias("finished"),

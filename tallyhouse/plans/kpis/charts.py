@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import LAUNCH_DAY, TODAY
-from tallyhouse.functions.dates import before_day, day_of, days_before, in_last_days
+from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import active_days
 from tallyhouse.operators.calendars import daily_totals, to_date_total
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.schemas import TODO
+from tallyhouse.sources.tables import Source, read_before
 
 CHART_DAYS = 30
 
@@ -18,7 +19,7 @@ def active_users_series(
     spark: SparkSession, source: Source, *, today: date = TODAY, days: int = CHART_DAYS
 ) -> DataFrame:
     """Active users on each of the last ``days`` days, 0 on quiet ones."""
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, days))
+    todos = read_before(spark, source, TODO, today, days)
     visits = active_days(todos).select("date", F.lit(1).alias("active_users"))
     return daily_totals(visits, days_before(today, days), days_before(today, 1))
 
@@ -27,7 +28,7 @@ def tasks_by_name_series(
     spark: SparkSession, source: Source, *, today: date = TODAY, days: int = CHART_DAYS
 ) -> DataFrame:
     """Todos created on each of the last ``days`` days, by their exact description."""
-    todos = read_table(spark, source, "app_todos").where(in_last_days("created_at", today, days))
+    todos = read_before(spark, source, TODO, today, days)
     return todos.groupBy(day_of("created_at").alias("date"), "description").agg(F.count("*").alias("tasks"))
 
 
@@ -41,8 +42,7 @@ def open_backlog_series(
     """
     closed_on = F.when(F.col("is_finished"), F.greatest(day_of("created_at"), day_of("finished_at")))
     spans = (
-        read_table(spark, source, "app_todos")
-        .where(before_day("created_at", today))
+        read_before(spark, source, TODO, today)
         .groupBy(day_of("created_at").alias("opened"), closed_on.alias("closed"))
         .agg(F.count("*").alias("todos"))
     )

@@ -12,8 +12,8 @@ from tallyhouse.operators.frames import one_row
 from tallyhouse.plans.kpis.adoption import COHORT_DAYS, NEW_USER_DAYS, new_user_4oo7
 from tallyhouse.plans.kpis.audience import user_standing
 from tallyhouse.plans.kpis.usage import count_before
-from tallyhouse.schemas import LIST, USER
-from tallyhouse.sources.tables import Source, read_before, read_table
+from tallyhouse.schemas import LIST, TODO, USER
+from tallyhouse.sources.tables import Source, read_before
 
 
 def kpi_report(
@@ -30,7 +30,7 @@ def kpi_report(
     The history of todos is aggregated once for all of them; activation reads the last weeks again.
     """
     churned = has_churned(F.col("last_active_date"), today, active_days)
-    audience = user_standing(read_table(spark, source, "app_todos"), today, active_days).agg(
+    audience = user_standing(read_before(spark, source, TODO, today), today, active_days).agg(
         F.count_if(F.col("last_active_date") == days_before(today, 1)).alias("dau"),
         F.count_if(~churned).alias("mau"),
         F.count_if(churned).alias("churned"),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVE_DAYS, TODAY
-from tallyhouse.functions.dates import days_before, in_last_days
+from tallyhouse.functions.dates import days_before
 from tallyhouse.operators.activity import todos_per_day
 from tallyhouse.plans.models.fitting import Features, fit_probability
 from tallyhouse.schemas import TODO
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Source, read_before, read_table
+from tallyhouse.sources.tables import Source, read_before
 
 
 def predict_churn(
@@ -26,8 +26,7 @@ def predict_churn(
     periods = materialize(_user_periods(read_before(spark, source, TODO, cut_off), cut_off, days))
     probability = fit_probability(periods.where(F.col("period") > 0), "left_after", _features())
     stayed = (
-        read_table(spark, source, "app_todos")
-        .where(in_last_days("created_at", cut_off + timedelta(days=days), days))
+        read_before(spark, source, TODO, cut_off + timedelta(days=days), days)
         .select(F.col("creator_id").alias("user_id"), F.lit(True).alias("stayed"))
         .distinct()
     )

@@ -10,10 +10,11 @@ from tallyhouse.defaults import SEED, TODAY
 from tallyhouse.functions import identities
 from tallyhouse.functions.dates import EPOCH
 from tallyhouse.functions.draws import Dice
-from tallyhouse.plans.synthetic.records import new_ids, require_parents
+from tallyhouse.plans.synthetic.records import new_ids, require_parents, size_of
+from tallyhouse.schemas import LIST, USER
 from tallyhouse.sources.csv import read_csv, write_csv
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.sources.tables import Source
 
 Template = Mapping[str, Callable[[Dice, str], Column]]
 """The columns in order, each as a function of the dice and of its own name."""
@@ -64,27 +65,31 @@ def generate_csv(
 
 def generate_user_csv(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     target: str | None = None,
     *,
+    users: int | None = None,
     template: Template | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """A CSV folder of as many test users as the source has."""
-    users = read_table(spark, source, "app_users").count()
-    return generate_csv(spark, template or USER_TEMPLATE, users, target, seed=seed)
+    """A CSV folder of test users, by default as many as the source has."""
+    return generate_csv(spark, template or USER_TEMPLATE, size_of(spark, source, USER, users), target, seed=seed)
 
 
 def generate_list_csv(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     target: str | None = None,
     *,
+    users: int | None = None,
+    lists: int | None = None,
     template: Template | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """A CSV folder of as many test lists as the source has, owned by the users of the matching user file."""
-    users, lists = (read_table(spark, source, name).count() for name in ("app_users", "app_lists"))
+    """A CSV folder of test lists that fits a file of that many ``users``; both sizes default to the source's."""
+    lists = size_of(spark, source, LIST, lists)
     if template is None:
+        users = size_of(spark, source, USER, users)
         require_parents(lists, users=users)
-    return generate_csv(spark, template or list_template(users), lists, target, seed=seed)
+        template = list_template(users)
+    return generate_csv(spark, template, lists, target, seed=seed)

@@ -1,4 +1,4 @@
-"""Appending to several plain Parquet tables exactly once.
+"""Appending to several unpartitioned Parquet tables exactly once.
 
 A load is first written beside the tables. A marker then declares it complete, and its files are
 moved in, table by table. A run that stops before the marker has changed no table; one that
@@ -33,6 +33,8 @@ def append_once(
     attempt = f"_loads/attempts/{uuid4().hex}"
     with scratch_scope():
         tables = prepare()
+        if partitioned := [name for name in tables if files.is_partitioned(table_path(target, name))]:
+            raise ValueError(f"cannot append to the partitioned {', '.join(partitioned)} in {target}")
         write_tables(spark, f"{target}/{attempt}", tables)
     files.create_json(f"{target}/_loads/pending/{marker}", {"attempt": attempt, "tables": list(tables)})
     _publish(spark, target, marker)

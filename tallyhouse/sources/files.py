@@ -23,6 +23,9 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_partitioned(self, folder: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(f"{folder}/*=*")))
+
     def size(self, folder: str) -> int:
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 

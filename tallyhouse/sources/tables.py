@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import before_day
+from tallyhouse.functions.dates import before_day, days_before
 from tallyhouse.schemas import TABLES, Entity
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import FileSystem
@@ -15,6 +15,9 @@ from tallyhouse.sources.files import FileSystem
 Source = str | Mapping[str, DataFrame]
 """Where a job finds its tables: a folder with one ``NAME.parquet`` each, or DataFrames by name."""
 
+# An app table may be partitioned by this column: the first day of the month in which a record came to be.
+MONTH_PARTITION = "created_month"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -34,9 +37,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_table(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> DataFrame:
     """One table of a source. Tables that ``schemas.TABLES`` doesn't declare need their ``schema``."""
     schema = schema or TABLES[name]
-    if isinstance(source, Mapping):
-        return conform(source[name], schema)
-    return conform(spark.read.schema(schema).parquet(table_path(source, name)), schema)
+    return conform(_with_partition_columns(spark, source, name, schema), schema)
 
 
 def read_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,18 +47,39 @@ def read_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return no_rows(spark, TABLES[name])
 
 
-def read_before(spark: SparkSession, source: Source, entity: Entity, day: date) -> DataFrame:
-    """The users, lists or todos that came to be before a day."""
-    return read_table(spark, source, entity.table).where(before_day(entity.created, day))
+def read_before(spark: SparkSession, source: Source, entity: Entity, day: date, days: int | None = None) -> DataFrame:
+    """The users, lists or todos that came to be before a day, or only in that many ``days`` before it.
+
+    Spark doesn't skip Parquet row groups by a zone-less time, so only month partitions spare the scan.
+    """
+    rows = _with_partition_columns(spark, source, entity.table, entity.schema).where(before_day(entity.created, day))
+    if days is not None:
+        first_day = days_before(day, days)
+        rows = rows.where(~before_day(entity.created, first_day))
+        if MONTH_PARTITION in rows.columns:
+            rows = rows.where(F.col(MONTH_PARTITION).between(first_day.replace(day=1), days_before(day, 1)))
+    return conform(rows, entity.schema)
 
 
 def write_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFrame], *, replace: bool = False) -> None:
-    """Write tables into a folder that can then serve as a source. Existing ones need ``replace``."""
+    """Write tables into a folder that can then serve as a source. Existing ones need ``replace``.
+
+    A table that has the column ``MONTH_PARTITION`` is partitioned by it.
+    """
     files = FileSystem(spark, target)
     if not replace and (present := [name for name in tables if files.exists(table_path(target, name))]):
         raise FileExistsError(f"{target} already holds {', '.join(present)}")
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite" if replace else "error").parquet(table_path(target, name))
+        layout = MONTH_PARTITION if MONTH_PARTITION in tables[name].columns else None
+        tables[name].write.parquet(table_path(target, name), "overwrite" if replace else "error", partitionBy=layout)
 
     side_by_side(spark, write, tables)
+
+
+def _with_partition_columns(spark: SparkSession, source: Source, name: str, schema: StructType) -> DataFrame:
+    if source is None:
+        raise ValueError(f"this needs a source with the table {name}")
+    if isinstance(source, Mapping):
+        return source[name]
+    return spark.read.schema(schema).parquet(table_path(source, name))

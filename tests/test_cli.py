@@ -37,13 +37,26 @@ def test_a_result_is_written_or_printed(spark, small, target, capsys):
 
 def test_no_fixed_date_applies_on_the_command_line():
     assert arguments_of("dau --source x")["today"] == date.today()
-    assert arguments_of("refresh_from_changes --source x")["stops"] == ()
+    assert arguments_of("refresh_from_changes --source x --target y")["stops"] == ()
     with pytest.raises(SystemExit):
-        arguments_of("refresh_date_range --source x")
+        arguments_of("refresh_date_range --source x --namespace y")
+
+
+@pytest.mark.parametrize("name", ["refresh_warehouse", "merge_todo_changes"])
+def test_a_command_must_say_where_its_tables_go(name):
+    with pytest.raises(SystemExit):
+        arguments_of(f"{name} --source x")
+
+
+def test_sizes_stand_in_for_a_source_and_a_refusal_is_one_line(spark, target):
+    cli.main(["generate_list_csv", "--target", target, "--users", "3", "--lists", "10"])
+    assert spark.read.csv(target, header=True).count() == 10
+    with pytest.raises(SystemExit, match="generate_list_csv: this needs a source with the table app_users$"):
+        cli.main(["generate_list_csv", "--target", target, "--lists", "10"])
 
 
 def test_pace_and_database_are_put_together_from_flags(tmp_path):
-    assert arguments_of("stream_dim_user --source x --files-per-batch 3")["pace"] == Pace(files_per_batch=3)
+    assert arguments_of("stream_dim_user --source x --target y --files-per-batch 3")["pace"] == Pace(files_per_batch=3)
     (tmp_path / "login.json").write_text('{"user": "reports"}')
-    command = f"extract_app_tables --database jdbc:x --database-properties {tmp_path}/login.json"
+    command = f"extract_app_tables --target y --database jdbc:x --database-properties {tmp_path}/login.json"
     assert arguments_of(command)["database"] == Database("jdbc:x", {"user": "reports"})
