@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import find_hot_keys, lookup, lookup_all, with_every_salt, with_salt
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import materialize
 
 # With Arrow's default batches, a task holds a million edges at a time.
@@ -54,8 +55,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     )
     is_hot = find_hot_keys(edges, ["source"])
     is_hot = F.lit(False) if is_hot is None else is_hot
+    tasks = tasks_for(edges.sparkSession, edges.count())
     # Partitioned once for the join, so that iterations shuffle scores and never the edges.
-    shares = with_salt(shares, is_hot).repartition("source", "_salt").persist()
+    shares = with_salt(shares, is_hot).repartition(tasks, "source", "_salt").persist()
     try:
         base, received = 1 / node_count, totals.select("source", F.lit(0.0).alias("received")).limit(0)
         for _ in range(iterations):

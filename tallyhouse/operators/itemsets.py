@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import materialize
 
 MIN_BASKETS = 2
@@ -27,14 +27,14 @@ def frequent_sets(rows: DataFrame, support: float) -> DataFrame:
     Returns their sorted ``items``, their number of ``baskets`` and their ``support``.
     """
     contents = materialize(rows.select("basket", "item").distinct())
-    basket_count = contents.select("basket").distinct().count()
+    basket_count, entries = contents.agg(F.count_distinct("basket"), F.count("*")).first()
     needed = max(MIN_BASKETS, math.ceil(Fraction(str(support)) * basket_count))
 
     # There are at most (mean basket size / support) frequent items, which bounds even the largest basket.
     frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
     baskets = (
         lookup(contents, materialize(frequent), ["item"], "left_semi")
-        .repartition(shuffle_partitions(rows.sparkSession), "basket")
+        .repartition(tasks_for(rows.sparkSession, entries), "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
     )

@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.functions.dates import before_day, days_before, on_days, seconds
 from tallyhouse.operators.skew import lookup_all
 from tallyhouse.plans.models.fitting import fit_probability
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_table
 
@@ -34,9 +33,29 @@ def predict_todo_completion(
     whose week was over by ``first_day``. How much each counts is learned on the newest of those, with
     track records from the older ones, so that no todo vouches for itself.
     """
+    todos = _with_outcomes(read_table(spark, source, "app_todos"))
+    known_before = days_before(first_day, WEEK_DAYS)
+    known = todos.where(before_day("created_at", known_before))
+    is_older = before_day("created_at", days_before(known_before, TRAINING_DAYS))
+    counts = materialize(
+        known.select(is_older.alias("is_older"), "finished_in_week", F.posexplode(F.array(*TRAITS)))
+        .groupBy(F.col("pos").alias("trait"), F.col("col").alias("value"), "is_older")
+        .agg(F.count_if("finished_in_week").alias("finished"), F.count("*").alias("todos"))
+    )
+    finished, total = counts.where(F.col("trait") == 0).agg(F.sum("finished"), F.sum("todos")).fillna(0).first()
+    overall = (finished + 1) / (total + 2)
+
+    examples = _with_track_records(known.where(~is_older), counts.where("is_older"), overall)
+    features = {trait: F.coalesce(f"{trait}_record", F.lit(0)) for trait in TRAITS}
+    probability = fit_probability(examples, "finished_in_week", features)
+    scored = _with_track_records(todos.where(on_days("created_at", first_day, last_day)), counts, overall)
+    return scored.select("todo_id", "finished_in_week", probability.alias("probability"))
+
+
+def _with_outcomes(todos: DataFrame) -> DataFrame:
     duration = F.col("finished_at") - F.col("created_at")
     in_week = F.col("is_finished") & duration.between(seconds(0), seconds(WEEK_DAYS * 24 * 3600))
-    todos = read_table(spark, source, "app_todos").select(
+    return todos.select(
         F.col("id").alias("todo_id"),
         "created_at",
         "creator_id",
@@ -44,30 +63,14 @@ def predict_todo_completion(
         F.xxhash64(F.lower(F.trim("description"))).alias("task"),
         in_week.eqNullSafe(True).alias("finished_in_week"),
     )
-    known_before = days_before(first_day, WEEK_DAYS)
-    known = todos.where(before_day("created_at", known_before))
-    is_older = before_day("created_at", days_before(known_before, TRAINING_DAYS))
-    total, finished = known.agg(F.count("*"), F.count_if("finished_in_week")).first()
-    overall = (finished + 1) / (total + 2)
-
-    def track_records(trait: str) -> tuple[DataFrame, list[str]]:
-        older, whole = _log_odds_ratio(is_older, overall), _log_odds_ratio(F.lit(True), overall)
-        record = known.groupBy(trait).agg(older.alias(f"older_{trait}"), whole.alias(f"whole_{trait}"))
-        return materialize(record), [trait]
-
-    records = side_by_side(spark, track_records, TRAITS)
-    is_example = before_day("created_at", known_before)
-    features = {
-        trait: F.coalesce(F.when(is_example, F.col(f"older_{trait}")).otherwise(F.col(f"whole_{trait}")), F.lit(0))
-        for trait in TRAITS
-    }
-    probability = fit_probability(lookup_all(known.where(~is_older), records), "finished_in_week", features)
-    scored = lookup_all(todos.where(on_days("created_at", first_day, last_day)), records)
-    return scored.select("todo_id", "finished_in_week", probability.alias("probability"))
 
 
-def _log_odds_ratio(counts: Column, overall: float) -> Column:
-    """How much better than average the group's todos that meet ``counts`` did; 0 if there are none."""
-    finished = F.count_if(counts & F.col("finished_in_week"))
-    unfinished = F.count_if(counts) - finished
-    return F.log1p(finished / (PRIOR_TODOS * overall)) - F.log1p(unfinished / (PRIOR_TODOS * (1 - overall)))
+def _with_track_records(todos: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
+    """Add for each trait how much better than average its counted todos did, as a log odds ratio."""
+    finished, unfinished = F.sum("finished"), F.sum("todos") - F.sum("finished")
+    record = F.log1p(finished / (PRIOR_TODOS * overall)) - F.log1p(unfinished / (PRIOR_TODOS * (1 - overall)))
+    lookups = []
+    for position, trait in enumerate(TRAITS):
+        by_value = counts.where(F.col("trait") == position).groupBy(F.col("value").alias(trait))
+        lookups.append((by_value.agg(record.alias(f"{trait}_record")), [trait]))
+    return lookup_all(materialize(todos), lookups)

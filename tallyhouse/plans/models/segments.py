@@ -33,14 +33,16 @@ def segment_users(
     if not scaled:
         return users.withColumn("segment", F.lit(0))
 
-    points = users.select("*", vector(scaled))
-    with training_set(points.select("user_id", "features"), "user_id") as training:
-        starts = [KMeans(k=segments, seed=seed + start, maxIter=40, tol=0.01) for start in range(STARTS)]
-        models = side_by_side(spark, lambda start: start.fit(training), starts)
+    # Most users share their point with many others, so each point is fitted once, with a weight.
+    points = materialize(users.groupBy(*measures).count()).select("*", vector(scaled))
+    with training_set(points, *measures) as training:
+        settings = {"k": segments, "weightCol": "count", "maxIter": 40, "tol": 0.01}
+        models = side_by_side(spark, lambda start: KMeans(seed=seed + start, **settings).fit(training), range(STARTS))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select(*users.columns, F.get(numbers, "prediction").alias("segment"))
+    clustered = best.transform(users.select("*", vector(scaled)))
+    return clustered.select(*users.columns, F.get(numbers, "prediction").alias("segment"))
 
 
 def _usage(todos: DataFrame) -> DataFrame:

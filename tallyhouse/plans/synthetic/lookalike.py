@@ -63,7 +63,7 @@ def _numbered_kinds(profile: Profile, scale: float, seed: int) -> DataFrame:
     # The window runs over the kinds of users, of which the profile has a bounded number.
     earlier = Window.orderBy(*kind).rowsBetween(Window.unboundedPreceding, -1)
     first_ids = {name: 1 + F.coalesce(F.sum(size).over(earlier), F.lit(0)) for name, size in sizes.items()}
-    return profile.kinds.withColumns(scaled).withColumns(first_ids)
+    return materialize(profile.kinds.withColumns(scaled).withColumns(first_ids))
 
 
 def _people(kinds: DataFrame, seed: int, today: date) -> DataFrame:

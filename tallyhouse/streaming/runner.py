@@ -25,7 +25,8 @@ def arriving(spark: SparkSession, source: Source, name: str, pace: Pace) -> Data
     """A table as a stream: its files as they arrive, or the streaming DataFrame that ``source`` maps it to."""
     if isinstance(source, Mapping):
         return conform(source[name], TABLES[name])
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark silently skips a file that was written over a week before the newest one.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path must be a folder. As a pattern, it also matches a table that is a single file.

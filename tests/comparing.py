@@ -40,7 +40,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_is_close, got, wanted)), f"{exact_first}: {got} instead of {wanted}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, folder: str | Path) -> None:
     assert_same(result, run_sql(folder, sql_definitions()[name]))
 
 

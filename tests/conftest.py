@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import skew
 from tallyhouse.schemas import TABLES
-from tallyhouse.session import build_session, setting
+from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_source
+from tests.sizing import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -63,8 +63,6 @@ def target(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and hot keys are found and split."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark) -> Iterator[None]:
+    with treated_as_large(spark):
         yield

@@ -1,12 +1,14 @@
 """Every job that has a SQL definition returns exactly what the definition does."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
 from tests.comparing import assert_matches_definition
+from tests.sizing import treated_as_large
 
 DEFINED = sorted(sql_definitions())
 UNDEFINED = [
@@ -14,29 +16,53 @@ UNDEFINED = [
 ]
 
 
+def run_selected(spark, source: str, request) -> dict[str, Future]:
+    """Run the jobs that the selected tests need from a fixture. On tiny tables they mostly wait, so several at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def from_small(spark, small, request):
+    return run_selected(spark, small, request)
+
+
+@pytest.fixture(scope="module")
+def from_empty(spark, empty, request):
+    return run_selected(spark, empty, request)
+
+
+@pytest.fixture(scope="module")
+def from_awkward(spark, awkward, request):
+    with treated_as_large(spark):
+        return run_selected(spark, awkward, request)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small, name):
-    assert_matches_definition(JOBS[name](spark, small), name, small)
+def test_on_sample_tables(from_small, small, name):
+    assert_matches_definition(from_small[name].result(), name, small)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward, as_if_large, name):
-    assert_matches_definition(JOBS[name](spark, awkward), name, awkward)
+def test_on_awkward_tables_with_hot_keys_split(from_awkward, awkward, name):
+    assert_matches_definition(from_awkward[name].result(), name, awkward)
+    assert from_awkward[name].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_definition(JOBS[name](spark, empty), name, empty)
+def test_on_empty_tables(from_empty, empty, name):
+    assert_matches_definition(from_empty[name].result(), name, empty)
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_jobs_keep_their_columns_on_empty_and_awkward_tables(spark, empty, awkward, name):
-    without_rows = JOBS[name](spark, empty).toArrow()
+def test_other_jobs_keep_their_columns_on_empty_and_awkward_tables(from_empty, from_awkward, name):
+    without_rows = from_empty[name].result().schema
     if name == "gen_users":
         # One of the awkward users has the highest id there is.
         with pytest.raises(ValueError, match="ids of 64 bits"):
-            JOBS[name](spark, awkward)
+            from_awkward[name].result()
         return
-    with_rows = JOBS[name](spark, awkward).toArrow()
-    assert (without_rows.schema.names, without_rows.schema.types) == (with_rows.schema.names, with_rows.schema.types)
+    with_rows = from_awkward[name].result()
+    assert (without_rows.names, without_rows.types) == (with_rows.schema.names, with_rows.schema.types)
     assert with_rows.num_rows > 0

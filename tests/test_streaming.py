@@ -1,3 +1,4 @@
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -67,6 +68,14 @@ def test_a_single_late_day_is_fitted_between_near_and_far_neighbours(spark, targ
     assert_matches_definition(JOBS[name](spark, source, target, pace=FILE_BY_FILE), name, source)
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, target, tmp_path):
+    source = write_source(tmp_path, app_todos=[todo(1, 1)])
+    stream_user_lifecycle(spark, source, target)
+    write_source(source, app_todos=[todo(2, 2)])
+    os.utime(max(tmp_path.glob("app_todos.parquet/*")), (10**9, 10**9))
+    assert_matches_definition(stream_user_lifecycle(spark, source, target), "stream_user_lifecycle", source)
+
+
 def test_a_late_todo_unites_two_sessions(spark, target, tmp_path):
     times = ["2024-01-01 23:30", "2024-01-02 00:30", "2024-01-02 01:00:00.000001"]
     source = write_source(tmp_path, app_todos=[todo(id, created_at=at) for id, at in enumerate(times)])

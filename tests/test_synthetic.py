@@ -89,7 +89,7 @@ def check_todos(todos: pd.DataFrame, lists: pd.DataFrame, users: pd.DataFrame) -
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith(("gen", "sample"))])
 def test_rows_depend_on_the_seed_but_not_on_how_the_work_is_split(spark, small, name, monkeypatch):
     usual = JOBS[name](spark, small).toArrow()
-    monkeypatch.setattr(records, "ROWS_PER_TASK", 150)
+    monkeypatch.setattr("tallyhouse.session.ROWS_PER_TASK", 150)
     scattered = {entity.table: read_table(spark, small, entity.table).repartition(5) for entity in ENTITIES}
     with setting(spark, "spark.sql.shuffle.partitions", "7"):
         assert_same(JOBS[name](spark, scattered), usual)
