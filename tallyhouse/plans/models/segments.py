@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import SEED, TODAY
-from tallyhouse.plans.models.fitting import training_set, vector
+from tallyhouse.plans.models.fitting import k_means, training_set, vector
 from tallyhouse.schemas import TODO
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
@@ -36,8 +35,8 @@ def segment_users(
     # Most users share their point with many others, so each point is fitted once, with a weight.
     points = materialize(users.groupBy(*measures).count()).select("*", vector(scaled))
     with training_set(points, *measures) as training:
-        settings = {"k": segments, "weightCol": "count", "maxIter": 40, "tol": 0.01}
-        models = side_by_side(spark, lambda start: KMeans(seed=seed + start, **settings).fit(training), range(STARTS))
+        starts = [k_means(segments, seed + start, weightCol="count", maxIter=40, tol=0.01) for start in range(STARTS)]
+        models = side_by_side(spark, lambda start: start.fit(training), starts)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

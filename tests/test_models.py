@@ -111,7 +111,11 @@ def test_segments_are_a_tight_and_settled_clustering(spark, request, tables):
 
 @pytest.mark.parametrize(("todos_per_user", "segments"), [([1, 1, 1], [0, 0, 0]), ([1, 1, 3], [0, 0, 1])])
 def test_fewer_kinds_of_users_than_segments(spark, tmp_path, todos_per_user, segments):
-    todos = [todo(10 * id + number, id) for id, count in enumerate(todos_per_user) for number in range(count)]
+    todos = [
+        todo(10 * id + number, id, number, f"2024-01-0{number + 1}", is_finished=number > 0)
+        for id, count in enumerate(todos_per_user)
+        for number in range(count)
+    ]
     assert [row[-1] for row in rows_of(segment_users(spark, write_source(tmp_path, app_todos=todos)))] == segments
 
 
