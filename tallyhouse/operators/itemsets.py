@@ -32,11 +32,13 @@ def frequent_sets(rows: DataFrame, support: float) -> DataFrame:
 
     # There are at most (mean basket size / support) frequent items, which bounds even the largest basket.
     frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    baskets = (
+    baskets = materialize(
         lookup(contents, materialize(frequent), ["item"], "left_semi")
         .repartition(tasks_for(rows.sparkSession, entries), "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
+        .where(F.size("items") >= 2)
+        .select("items")
     )
     pairs = materialize(_frequent_pairs(baskets.select(F.lit("").alias("prefix"), "items"), needed))
 

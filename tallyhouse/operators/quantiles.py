@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, shares: Mapping[str, Fraction], bin_width: float
@@ -16,7 +18,7 @@ def exact_quantiles(
     values are sorted. ``bin_width`` trades the number of bins against the values in one; it has no
     effect on the result. Neither the groups nor the values may be null.
     """
-    values = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
+    values = materialize(rows.groupBy(group, value).agg(F.count("*").alias("copies")))
     values = values.withColumn("bin", F.floor(F.col(value) / bin_width))
     whole_group = Window.partitionBy(group)
     bins = (

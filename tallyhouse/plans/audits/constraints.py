@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import lookup
 from tallyhouse.schemas import APP_ID_RANGE, ENTITIES, USER, Entity
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_table
 
 
@@ -44,38 +43,22 @@ def audit_unique(spark: SparkSession, source: Source) -> DataFrame:
 def audit_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The stored and staged lists and todos whose creator or list doesn't exist.
 
-    A staged row may also refer to a staged parent. The missing ids are worked out first, from the
-    distinct references, so that the rows themselves only have to meet that short list.
+    A stored row is named by its id. A staged one is named by its ``row_no``, and may also refer to
+    any staged parent.
     """
-    references = stack(
-        read_table(spark, source, table)
-        .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), *entity.parents)
-        .unpivot(["table_name", "row_key"], list(entity.parents), "column_name", "missing_id")
-        .withColumn("is_staged", F.lit(table == entity.staged_table))
-        for entity in ENTITIES
-        if entity.parents
-        for table, key in ((entity.table, "id"), (entity.staged_table, "row_no"))
-    )
-    parent_of = {name: parent for entity in ENTITIES for name, parent in entity.parents.items()}
-    parents = stack(
-        _stored_and_staged(spark, source, parent).select(
-            F.lit(name).alias("column_name"), F.col("id").alias("missing_id"), F.col("is_staged").alias("only_staged")
-        )
-        for name, parent in parent_of.items()
-    )
-    keys = ["column_name", "missing_id"]
-    # only_staged stays null for an id that is referred to but is no parent at all.
-    unstored = (
-        stack([references.select(*keys, F.lit(True).alias("wanted")), parents])
-        .groupBy(*keys)
-        .agg(F.bool_or("wanted").alias("wanted"), F.bool_and("only_staged").alias("only_staged"))
-        .where(F.col("wanted") & ~F.col("only_staged").eqNullSafe(False))
-    )
-    return (
-        lookup(references, materialize(unstored), keys, "inner")
-        .where(~F.col("is_staged") | F.col("only_staged").isNull())
-        .select("table_name", "row_key", *keys)
-    )
+
+    def orphans(table: str, key: str, column: str, parents: DataFrame) -> DataFrame:
+        children = read_table(spark, source, table).select(key, column).toDF("row_key", "missing_id").dropna()
+        missing = lookup(children, parents.select(F.col("id").alias("missing_id")), ["missing_id"], "left_anti")
+        return missing.withColumns({"table_name": F.lit(table), "column_name": F.lit(column)})
+
+    reports = []
+    for entity in ENTITIES:
+        for column, parent in entity.parents.items():
+            any_parent = _stored_and_staged(spark, source, parent).select("id").distinct()
+            reports.append(orphans(entity.table, "id", column, read_table(spark, source, parent.table)))
+            reports.append(orphans(entity.staged_table, "row_no", column, any_parent))
+    return stack(reports).select("table_name", "row_key", "column_name", "missing_id")
 
 
 def audit_type_limits(spark: SparkSession, source: Source) -> DataFrame:

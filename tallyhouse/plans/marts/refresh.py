@@ -104,7 +104,7 @@ def _rebuild_daily_mart(spark: SparkSession, source: Source, namespace: str, by_
 
 def _stored_daily_mart(spark: SparkSession, source: Source, namespace: str, by_day: bool | None) -> CatalogTable:
     daily = _daily_table(spark, source, namespace, by_day)
-    return _rebuild_daily_mart(spark, source, namespace, by_day) if daily.read().isEmpty() else daily
+    return daily if daily.has_files() else _rebuild_daily_mart(spark, source, namespace, by_day)
 
 
 def _rebuild_dimension(daily: CatalogTable) -> CatalogTable:

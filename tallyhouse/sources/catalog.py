@@ -54,6 +54,9 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(str(self)).select(*self.schema.names)
 
+    def has_files(self) -> bool:
+        return bool(self.read().inputFiles())
+
     def ensure(self, partition_by: Sequence[str] = ()) -> "CatalogTable":
         """Create the table if it is absent.
 
@@ -78,8 +81,13 @@ class CatalogTable:
         return self
 
     def replace_rows(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._overwrite(rows, "static")
+        """Make ``rows`` the table's whole content.
+
+        An overwrite empties the table before it computes anything. So where there are rows to lose,
+        the new ones are computed first, and a failure in that leaves the table as it was.
+        """
+        with scratch_scope():
+            self._overwrite(materialize(rows) if self.has_files() else rows, "static")
 
     def replace_days(self, rows: DataFrame, column: str, first_day: date, last_day: date) -> None:
         """Give a range of days the rows that ``rows`` has for it, and keep all other days as they are.
@@ -88,11 +96,11 @@ class CatalogTable:
         partitions is written anew.
         """
         in_range = F.col(column).between(first_day, last_day)
+        if self._partition_columns() != [column]:
+            kept = self.read().where(~in_range | F.col(column).isNull())
+            self.replace_rows(kept.unionByName(rows.where(in_range)))
+            return
         with scratch_scope():
-            if self._partition_columns() != [column]:
-                kept = self.read().where(~in_range | F.col(column).isNull())
-                self.replace_rows(materialize(kept.unionByName(rows.where(in_range))))
-                return
             rebuilt = materialize(rows.where(in_range))
             stored_days = self.read().where(in_range).select(column).distinct()
             emptied = stored_days.subtract(rebuilt.select(column).distinct()).collect()

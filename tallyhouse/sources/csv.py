@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import FileSystem
 
-# Spark's defaults would trim values, escape with backslashes, lose a NUL beside a quote and cut times short.
+# Spark's defaults would trim values, escape with backslashes and lose a NUL beside a quote.
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,9 +16,11 @@ DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Only for writing, where the default keeps milliseconds. The reader is faster without a pattern.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # A file whose values may hold line breaks is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
@@ -32,8 +34,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if foreign:
         raise FileExistsError(f"{folder} holds files that are not a CSV export, such as {foreign[0]}")
     spelt = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
-    writer = rows.withColumns(spelt).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    options = {**DIALECT, "timestampNTZFormat": TIME_FORMAT, "maxRecordsPerFile": ROWS_PER_FILE}
+    rows.withColumns(spelt).write.options(**options).mode("overwrite").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

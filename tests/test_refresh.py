@@ -50,6 +50,16 @@ def test_a_failed_step_stops_the_next_and_a_rerun_completes_both(spark, small, w
     assert_matches_definition(refresh.refresh_warehouse(spark, small, **warehouse), "refresh_warehouse", small)
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_an_unreadable_source_leaves_yesterdays_marts_in_place(spark, four_days, warehouse, by_day):
+    refresh.refresh_warehouse(spark, four_days, by_day=by_day, **warehouse)
+    Path(four_days, "app_todos.parquet", "broken.parquet").write_text("Made unreadable for the test.")
+    with pytest.raises(Exception, match="broken.parquet"):
+        refresh.refresh_warehouse(spark, four_days, **warehouse)
+    marts = (f"{warehouse['namespace']}.{name}" for name in (refresh.DAILY_TABLE, refresh.DIMENSION_TABLE))
+    assert [spark.table(mart).count() for mart in marts] == [4, 1]
+
+
 def test_the_dimension_comes_from_the_stored_mart(spark, small, four_days, warehouse):
     refresh.agg_daily_user_todo(spark, four_days, **warehouse)
     assert_matches_definition(refresh.dim_user(spark, small, **warehouse), "dim_user", four_days)
