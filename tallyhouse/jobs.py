@@ -96,6 +96,7 @@ _JOBS = (
     segments.segment_users,
     suggestions.recommend_tasks,
     automation.detect_automated_accounts,
+    automation.kpi_report_without_automated,
     marts.stream_daily_user_todo,
     marts.stream_dim_user,
     engagement.stream_active_users,

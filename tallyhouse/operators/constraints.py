@@ -44,7 +44,7 @@ def with_outcome(
     - 'too_long': a text exceeds its limit, counted in code points.
     - 'duplicate': its id or another unique value is in ``taken``, or in a row that is earlier by the
       unique column ``order``, whatever that row's own outcome.
-    - 'no_parent': a reference matches neither an ``id`` in ``parents`` nor, where ``batch_parents``
+    - 'no_parent': a foreign key matches neither an ``id`` in ``parents`` nor, where ``batch_parents``
       are given, the ``id`` of one of those with the row's own ``batch_id``.
     """
     lookups, duplicates, orphans = [], [], []

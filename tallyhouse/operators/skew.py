@@ -30,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would fill over half a task by themselves, or None if there are none.
 
-    It is judged on a sample of the key columns. That decides where rows go, never what is computed.
+    They are found in a sample of the key columns. That decides where rows go, never what is computed.
     """
     key_hash = F.xxhash64(*keys)
     sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
@@ -54,9 +54,13 @@ def lookup_all(
     joined = rows
     for parents, keys in lookups:
         keys = list(keys)
+        wanted = rows.select(*keys)
+        if wanted.dtypes != parents.select(*keys).dtypes:
+            # Equal numbers of different types hash differently, so the two sides would disagree on what is hot.
+            raise TypeError(f"the keys {keys} must have the same types on both sides")
         if fits_broadcast(parents):
             joined = joined.join(parents, keys, how)
-        elif fits_broadcast(wanted := rows.select(*keys)):
+        elif fits_broadcast(wanted):
             # Few rows against many parents: filter the parents as they are scanned, don't shuffle them.
             joined = joined.join(parents.join(wanted, keys, "left_semi"), keys, how)
         elif (is_hot := find_hot_keys(rows, keys)) is not None:

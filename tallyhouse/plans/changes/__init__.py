@@ -1,5 +1,5 @@
 """Batch jobs that apply the change feeds to stored tables.
 
 Each keeps its tables in a ``target`` folder, which starts from the source's app tables. A run writes
-only what its changes touch, and repeats, lateness and the order of the runs make no difference.
+only what its changes touch, and changes that are repeated or overtaken make no difference.
 """

@@ -1,7 +1,7 @@
 """The todo table and the corrected daily mart, kept current from the todo feed."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 from tallyhouse.sources.store import Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 
+# Files of the feed may land this much out of order. Reading changes again is harmless: the replica knows them.
+FEED_OVERLAP = timedelta(hours=1)
+
 
 def merge_todo_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the stored todo table, and return that table."""
@@ -52,8 +55,7 @@ def refresh_from_changes(
 @scratch_scope()
 def _apply_arrivals(mart: Summary, store: Store, feed: DataFrame, users: DataFrame) -> None:
     if applied_up_to := store.progress.get("applied_up_to"):
-        # That very moment is read again in case more arrived in it; the replica knows what it has seen.
-        feed = feed.where(F.col("arrived_at") >= moment(datetime.fromisoformat(applied_up_to)))
+        feed = feed.where(F.col("arrived_at") >= moment(datetime.fromisoformat(applied_up_to) - FEED_OVERLAP))
     (last_arrival,) = feed.agg(F.max("arrived_at").cast("string")).first()
     if last_arrival is not None:
         # The replica keeps the time by which a todo was counted, so that it is taken back from the same day.

@@ -17,12 +17,12 @@ from tallyhouse.operators.calendars import daily_totals
 from tallyhouse.operators.frames import stack
 from tallyhouse.schemas import DATE, TODO, columns
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import Source, read_before, read_table, write_tables
+from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.tables import Source, read_before
 
 # A sketch keeps 2**14 hashes at most: 128 KB, for a standard error of 0.8%.
 LOG_ENTRIES = 14
-SKETCH_TABLE = "daily_user_sketches"
-SKETCHES = columns(date=DATE, sketch=BinaryType())
+SKETCHES = Table(columns(date=DATE, sketch=BinaryType()), key=("date",))
 
 # Each day's users are sketched in this many parts, so that a busy day doesn't fall to one task.
 PARTS_PER_DAY = 16
@@ -35,11 +35,19 @@ def approx_active_users(
     *,
     first_day: date = LAUNCH_DAY,
     today: date = TODAY,
+    refresh_days: int | None = None,
 ) -> DataFrame:
-    """Store a sketch of each day's users, then estimate 1-, 30- and 90-day active users from the sketches."""
-    target = target or scratch_folder(spark, "sketches")
-    write_tables(spark, target, {SKETCH_TABLE: daily_sketches(read_before(spark, source, TODO, today))}, replace=True)
-    return estimate_active_users(read_table(spark, target, SKETCH_TABLE, SKETCHES), first_day, days_before(today, 1))
+    """Store a sketch of each day's users, then estimate 1-, 30- and 90-day active users from the sketches.
+
+    Once the history is stored, ``refresh_days`` limits a run to the todos of that many recent days.
+    """
+    store = Store(spark, target or scratch_folder(spark, "sketches"), {"sketches": SKETCHES})
+    outdated, days = store.read("sketches"), None if store.is_new else refresh_days
+    if days is not None:
+        outdated = outdated.where(F.col("date") >= days_before(today, days))
+    sketches = daily_sketches(read_before(spark, source, TODO, today, days))
+    store.commit({"sketches": Patch(sketches, drop=outdated.where(F.col("date") < today))})
+    return estimate_active_users(store.read("sketches"), first_day, days_before(today, 1))
 
 
 def daily_sketches(todos: DataFrame) -> DataFrame:

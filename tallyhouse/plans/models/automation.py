@@ -1,10 +1,14 @@
 """Accounts that behave like a program, and tables without them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import TODAY
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.skew import lookup
+from tallyhouse.plans.kpis.report import kpi_report
 from tallyhouse.schemas import ENTITIES, USER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_table
@@ -20,8 +24,11 @@ SIGNS = {
 # The score is halved for an account with this many todos, since a few can look like anything.
 DOUBT_TODOS = 30
 
+# The score from which an account counts as automated: about two signs in full.
+THRESHOLD = 0.4
+
 
-def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold: float = 0.4) -> DataFrame:
+def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold: float = THRESHOLD) -> DataFrame:
     """A ``score`` from 0 to 1 for every account and unknown creator, with the signs that it is the mean of.
 
     - ``volume_ratio``: todos per active day, as a multiple of the median account's.
@@ -29,8 +36,6 @@ def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold:
     - ``clockwork_share``: times that fall on the account's commonest second of the minute, as timers' do.
     - ``sleepless_share``: activity in the quietest six hours of the clock, where an even spread gives 1.
       Each account's own quietest hours are taken, so night workers and other time zones aren't suspect.
-
-    With the default ``threshold``, ``is_automated`` takes about two signs in full.
     """
     writers = materialize(_timing(read_table(spark, source, "app_todos")))
     per_day = F.col("todos") / F.col("active_days")
@@ -47,9 +52,17 @@ def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold:
     )
 
 
-def without_automated_accounts(spark: SparkSession, source: Source, **options: float) -> dict[str, DataFrame]:
+def kpi_report_without_automated(
+    spark: SparkSession, source: Source, *, today: date = TODAY, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The KPI report for people only: automated accounts and all they created are left out."""
+    return kpi_report(spark, without_automated_accounts(spark, source, threshold), today=today)
+
+
+def without_automated_accounts(spark: SparkSession, source: Source, threshold: float = THRESHOLD) -> Source:
     """The app tables without automated accounts and all they created, as a source for any other job."""
-    machines = materialize(detect_automated_accounts(spark, source, **options).where("is_automated").select("user_id"))
+    accounts = detect_automated_accounts(spark, source, threshold=threshold)
+    machines = materialize(accounts.where("is_automated").select("user_id"))
     tables = {}
     for entity in ENTITIES:
         rows, account = read_table(spark, source, entity.table), "id" if entity is USER else "creator_id"

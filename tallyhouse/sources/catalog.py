@@ -120,6 +120,6 @@ class CatalogTable:
             rows.select(*self.spark.table(str(self)).columns).write.insertInto(str(self), overwrite=True)
 
     def _partition_columns(self) -> list[str]:
-        """They are described last, under a heading. ``listColumns`` would take a Spark job per column."""
+        # They are described last, under a heading. catalog.listColumns would take a Spark job per column.
         lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect()]
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []

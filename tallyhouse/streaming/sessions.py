@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_seconds, seconds
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ordered import accumulate, split_hot_keys
 from tallyhouse.operators.skew import restrict
 from tallyhouse.schemas import LONG, TIME, columns
@@ -38,7 +39,7 @@ def stream_user_sessions(
         added = materialize(_first_stretches(todos))
         reached = materialize(_within_reach(store.read("sessions"), added))
         reopened = materialize(restrict(store.read("stretches"), reached))
-        stretches = materialize(_merged(added.unionByName(reopened.drop("session_start"))))
+        stretches = materialize(_merged(stack([added, reopened])))
         sessions = stretches.groupBy(*SESSION_KEY).agg(
             F.max("last_at").alias("session_end"), F.sum("todos").alias("todos"), F.count("list_id").alias("lists")
         )
@@ -69,7 +70,8 @@ def _within_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
 
 def _merged(stretches: DataFrame) -> DataFrame:
     """Assign stretches to sessions, and combine those of one session and list."""
-    user, order = ["user_id"], ["first_at", "last_at", "list_id"]
+    # A new stretch has no session_start yet, which tells it from a stored one with the same time and list.
+    user, order = ["user_id"], ["first_at", "list_id", "session_start"]
     ordered = accumulate(
         split_hot_keys(stretches, user, epoch_seconds("first_at")), user, order, busy_until=(F.max, F.col("last_at"))
     )

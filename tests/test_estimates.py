@@ -11,7 +11,7 @@ from tallyhouse.plans.engagement.sketches import LOG_ENTRIES, approx_active_user
 from tallyhouse.plans.tasks.durations import approx_time_to_finish
 from tallyhouse.plans.tasks.names import approx_frequent_tasks
 from tallyhouse.sources.tables import read_table
-from tests.building import read_rows
+from tests.building import read_rows, todo, write_source
 from tests.comparing import rows_of
 
 
@@ -31,6 +31,14 @@ def test_small_audiences_are_counted_exactly(spark, source):
         assert counts == [len(users) for users in exact]
 
 
+def test_a_later_run_sketches_only_recent_days_and_takes_the_rest_from_the_store(spark, target, tmp_path):
+    first = [todo(1, 1, created_at="2024-02-10"), todo(2, 2, created_at="2024-02-28")]
+    approx_active_users(spark, write_source(tmp_path / "first", app_todos=first), target, refresh_days=2)
+    later = write_source(tmp_path / "later", app_todos=[todo(3, 3, created_at="2024-02-29")])
+    estimates = rows_of(approx_active_users(spark, later, target, first_day=date(2024, 2, 28), refresh_days=2))
+    assert estimates == [(date(2024, 2, 28), 0, 1, 1), (date(2024, 2, 29), 1, 2, 2)]
+
+
 def test_large_audiences_are_estimated_from_bounded_sketches_whatever_the_order_and_repeats(spark):
     first_day, last_day = date(2024, 1, 1), date(2024, 1, 10)
     day = F.date_add(F.lit(first_day), (F.col("id") / 100_000).cast("int"))

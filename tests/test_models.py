@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.kpis.usage import avg_todos_per_user
-from tallyhouse.plans.models.automation import detect_automated_accounts, without_automated_accounts
+from tallyhouse.plans.models.automation import detect_automated_accounts, kpi_report_without_automated
 from tallyhouse.plans.models.churn import predict_churn
 from tallyhouse.plans.models.completion import predict_todo_completion
 from tallyhouse.plans.models.forecast import forecast_active_users
@@ -16,7 +15,7 @@ from tallyhouse.plans.models.segments import segment_users
 from tallyhouse.plans.models.suggestions import recommend_tasks
 from tallyhouse.sources.tables import read_table
 from tests.building import todo, user, write_source
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_matches_definition, assert_same, rows_of, run_sql
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -168,5 +167,10 @@ def test_an_importer_and_a_timer_are_flagged_but_not_busy_or_nocturnal_people(sp
     accounts = detect_automated_accounts(spark, source).toArrow().to_pandas()
     assert sorted(accounts.user_id) == list(range(1, 30)) and accounts.score.between(0, 1).all()
     assert sorted(accounts[accounts.is_automated].user_id) == [1, 2]
-    people = avg_todos_per_user(spark, without_automated_accounts(spark, source)).first()
-    assert (people.users, people.todos) == (27, len(todos) - 2000)
+    people = write_source(
+        tmp_path / "people",
+        app_users=[user(id) for id in range(3, 30)],
+        app_lists=[],
+        app_todos=[row for row in todos if row["creator_id"] > 2],
+    )
+    assert_matches_definition(kpi_report_without_automated(spark, source), "kpi_report", people)

@@ -55,6 +55,11 @@ def test_few_rows_are_looked_up_among_many_parents(spark):
     assert rows_of(lookup(rows.union(rows), parents, ["key"])) == sorted(2 * [(-1, None), (0, 0), (1, -1)])
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark, lopsided):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(lopsided, spark.range(9).select(F.col("id").cast("int").alias("key")), ["key"])
+
+
 def test_restrict_matches_null_with_null(spark, lopsided, fixed_tasks):
     assert restrict(lopsided, spark.createDataFrame([(None,)], "key bigint")).count() == 30_000
 
