@@ -77,8 +77,8 @@ def require_loadable(new: Mapping[Entity, DataFrame], stored: Mapping[Entity, Da
     checks = []
 
     def check(rows: DataFrame, is_faulty: Column, fault: str) -> None:
-        # Counted, not filtered: a filter is pushed below computed columns and works them out many times over.
-        checks.append(rows.agg(F.lit(fault).alias("fault"), F.count_if(is_faulty).alias("count")))
+        # Marked, not filtered: a filter is pushed below computed columns and works them out many times over.
+        checks.append(rows.select(F.when(is_faulty, fault).alias("fault")))
 
     for entity, rows in new.items():
         check(rows, lacks_value(entity) | is_too_long(entity), f"{entity.table} lacks a value or has too long a text")
@@ -88,7 +88,8 @@ def require_loadable(new: Mapping[Entity, DataFrame], stored: Mapping[Entity, Da
         for name, parent in entity.parents.items():
             ids = stack(parents[parent].select(F.col("id").alias(name)) for parents in (new, stored))
             check(_counted(rows, ids, name), F.col("others") == 0, f"{entity.table}.{name} has no parent")
-    if faults := [f"{fault} ({count} times)" for fault, count in stack(checks).collect() if count]:
+    counts = stack(checks).groupBy("fault").count().collect()
+    if faults := sorted(f"{fault} ({count} times)" for fault, count in counts if fault):
         raise ConstraintError("; ".join(faults))
 
 
