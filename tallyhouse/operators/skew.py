@@ -72,8 +72,12 @@ def lookup_all(
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all its columns, where null is a value like any other."""
-    key = F.struct(*keys.columns).alias("_key")
-    return lookup(rows.select("*", key), keys.select(key), ["_key"], "left_semi").drop("_key")
+    return _filter_by_keys(rows, keys, "left_semi")
+
+
+def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``restrict`` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
@@ -91,6 +95,11 @@ def with_every_salt(parents: DataFrame, is_hot: Column) -> DataFrame:
     return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    key = F.struct(*keys.columns).alias("_key")
+    return lookup(rows.select("*", key), keys.select(key), ["_key"], how).drop("_key")
+
+
 def _salt_count(rows: DataFrame) -> int:
     return max(64, shuffle_partitions(rows.sparkSession))
 

@@ -7,41 +7,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import as_replica, newer_versions, replica_schema, signed_rows
+from tallyhouse.operators.skew import exclude, restrict
 from tallyhouse.operators.tallies import TALLIED, TALLIES, tally, updated_tallies, without_cancelled
 from tallyhouse.schemas import LONG, columns
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Patch, Store, Table
 
+TALLY_TABLES = {
+    "todos": Table(replica_schema(columns(columns(id=LONG), TALLIED)), key=("id",)),
+    "tallies": Table(TALLIES),
+}
+
 
 @dataclass(frozen=True)
 class Summary:
-    """A table that ``roll_up`` makes from tallies, keyed by some of the tallies' own columns.
+    """A table that ``roll_up`` makes from tallies, or from a finer ``base`` summary, keyed by part of their key.
 
-    Two tables are stored beside it: a narrow replica of the todos, which tells what a change takes
-    back, and the tallies, from which the rows that a change touches are rolled up again.
+    Stored beside it are a narrow replica of the todos, which tells what a change takes back, and the
+    finer tables, from which just the rows that a change touches are rolled up again.
     """
 
     name: str
     table: Table
     roll_up: Callable[[DataFrame], DataFrame]
+    base: "Summary | None" = None
 
     def open(self, spark: SparkSession, folder: str, snapshot: Callable[[], DataFrame]) -> Store:
         """The summary's store. A new one is first built from the todos that ``snapshot`` returns."""
-        replica = Table(replica_schema(columns(columns(id=LONG), TALLIED)), key=("id",))
-        store = Store(spark, folder, {"todos": replica, "tallies": Table(TALLIES), self.name: self.table})
+        store = Store(spark, folder, self._tables())
         if store.is_new:
             with scratch_scope():
-                todos = snapshot()
-                tallies = materialize(tally(todos))
-                rows = {"todos": as_replica(todos), "tallies": tallies, self.name: self.roll_up(tallies)}
-                store.commit({name: Patch(table) for name, table in rows.items()})
+                store.commit(self._first_patches(snapshot()))
         return store
 
     def patches(self, store: Store, feed: DataFrame) -> dict[str, Patch]:
         """What these changes do to the store. Rows of the summary that lose all their todos are removed."""
-        replica = store.read("todos")
-        versions = materialize(newer_versions(replica, feed))
-        changes = materialize(without_cancelled(tally(signed_rows(replica, versions), F.col("sign"))))
-        touched = changes.select(*self.table.key).distinct()
-        rows = self.roll_up(updated_tallies(store.read("tallies"), changes, touched))
-        return {"todos": Patch(versions), "tallies": Patch(changes), self.name: Patch(rows, drop=touched)}
+        patches = self.base.patches(store, feed) if self.base else _tally_patches(store, feed)
+        finer = self._materialize_finer(patches)
+        if self.base:
+            touched = finer.drop.select(*self.table.key).distinct()
+            current = exclude(restrict(store.read(self.base.name), touched), finer.drop).unionByName(finer.rows)
+        else:
+            touched = finer.rows.select(*self.table.key).distinct()
+            current = updated_tallies(store.read("tallies"), finer.rows, touched)
+        return patches | {self.name: Patch(self.roll_up(current), drop=touched)}
+
+    def _tables(self) -> dict[str, Table]:
+        return (self.base._tables() if self.base else TALLY_TABLES) | {self.name: self.table}
+
+    def _first_patches(self, todos: DataFrame) -> dict[str, Patch]:
+        patches = self.base._first_patches(todos) if self.base else _first_tally_patches(todos)
+        finer = self._materialize_finer(patches)
+        return patches | {self.name: Patch(self.roll_up(finer.rows))}
+
+    def _materialize_finer(self, patches: dict[str, Patch]) -> Patch:
+        """The patch of the next finer table, computed once since it is both stored and rolled up."""
+        name = self.base.name if self.base else "tallies"
+        patches[name] = Patch(materialize(patches[name].rows), patches[name].drop)
+        return patches[name]
+
+
+def _first_tally_patches(todos: DataFrame) -> dict[str, Patch]:
+    return {"todos": Patch(as_replica(todos)), "tallies": Patch(tally(todos))}
+
+
+def _tally_patches(store: Store, feed: DataFrame) -> dict[str, Patch]:
+    replica = store.read("todos")
+    versions = materialize(newer_versions(replica, feed))
+    changes = without_cancelled(tally(signed_rows(replica, versions), F.col("sign")))
+    return {"todos": Patch(versions), "tallies": Patch(changes)}

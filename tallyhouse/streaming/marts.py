@@ -15,6 +15,7 @@ from tallyhouse.sources.store import Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
 
+LIST_TOTALS = columns(user_id=LONG, list_id=LONG, last_date=DATE, todos=LONG, finished=LONG)
 USER_TOTALS = columns(user_id=LONG, last_active_date=DATE, total_todo=LONG, total_list=LONG, total_finished_todo=LONG)
 
 
@@ -40,22 +41,33 @@ def stream_daily_user_todo(
 def stream_dim_user(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each user's totals current from the todo feed, taking back what updates and deletes undo."""
-    totals = Summary("totals", Table(USER_TOTALS, key=("user_id",)), _totals)
+    """Keep each user's totals current from the todo feed, taking back what updates and deletes undo.
+
+    Totals are put together from one row per user and list, so a change by a very active user regroups
+    the days of one list and not their whole history.
+    """
+    by_list = Summary("list_totals", Table(LIST_TOTALS, key=("user_id", "list_id")), _list_totals)
+    totals = Summary("totals", Table(USER_TOTALS, key=("user_id",)), _user_totals, base=by_list)
     target = target or scratch_folder(spark, "totals")
     store = totals.open(spark, target, lambda: read_table(spark, source, "app_todos"))
     run_stream(arriving(spark, source, "todo_changes", pace), store, lambda feed: totals.patches(store, feed), pace)
     return store.read(totals.name)
 
 
-def _totals(tallies: DataFrame) -> DataFrame:
+def _list_totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("user_id", "list_id").agg(
+        F.max("date").alias("last_date"), F.sum("todos").alias("todos"), F.sum("finished").alias("finished")
+    )
+
+
+def _user_totals(list_totals: DataFrame) -> DataFrame:
     return (
-        tallies.where(F.col("user_id").isNotNull())
+        list_totals.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.max("date").alias("last_active_date"),
+            F.max("last_date").alias("last_active_date"),
             F.sum("todos").alias("total_todo"),
-            F.count_distinct("list_id").alias("total_list"),
+            F.count("list_id").alias("total_list"),
             F.sum("finished").alias("total_finished_todo"),
         )
     )

@@ -131,7 +131,9 @@ def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, target, tmp_path
             write_source(tmp_path / "next", app_todos=[todo(2, 2)])
             (file,) = (tmp_path / "next").glob("*/*")
             file.rename(tmp_path / "app_todos.parquet" / "next.parquet")
-            query.processAllAvailable()
+            # The first wait may end with a trigger that had looked for files just before this one came.
+            for _ in range(2):
+                query.processAllAvailable()
         finally:
             query.stop()
     assert rows_of(job.result().where("event = 'started'").select("user_id")) == [(1,), (2,)]
