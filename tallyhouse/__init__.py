@@ -1,3 +1,10 @@
 """Tallyhouse: a product-analytics warehouse for to-do apps, built on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

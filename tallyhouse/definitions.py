@@ -5,10 +5,11 @@ DuckDB over views named after the input tables. The files say what a job returns
 the work that makes it scale, and the tests hold each job to its file.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 
 
-def sql_definitions() -> dict[str, str]:
-    """The SQL text of each job that has one, by job name."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
+def sql_definitions(packages: Sequence[str] = ("plans", "streaming")) -> dict[str, str]:
+    """The SQL text of each job in these subpackages that has one, by job name."""
+    files = sorted(file for package in packages for file in (Path(__file__).parent / package).rglob("*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

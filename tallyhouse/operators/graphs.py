@@ -5,7 +5,7 @@ costs part of one iteration.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import find_hot_keys, lookup, lookup_all, with_every_salt, with_salt
 from tallyhouse.session import tasks_for
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_result
 
-# With Arrow's default batches, a task holds a million edges at a time.
-BATCHES_IN_MEMORY = 100
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge from ``source`` to ``target``, a node that stands for its ``component``.
+    """For each ``node`` on an edge from ``source`` to ``target``, the smallest node of its ``component``.
 
     Nodes get random priorities, each merges into the best node that it can be seen to reach, and the
     edges between the merged nodes make the next, smaller graph. A constant share of the nodes goes
     each time, so even a long chain takes a logarithmic number of steps (Boegeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    edges, steps = materialize(_simple_edges(edges, "source", "target")), []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        ends = [(leaders.toDF(end, f"{end}_leader"), [end]) for end in edges.columns]
-        edges = materialize(_simple_edges(lookup_all(edges, ends, "inner"), "source_leader", "target_leader"))
 
-    components = (steps.pop() if steps else edges).toDF("node", "component")
-    for leaders in reversed(steps):
-        followed = lookup(leaders, components.toDF("leader", "component"), ["leader"])
-        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
-    return components
+    def named_by_smallest() -> DataFrame:
+        leaders = _contract(edges)
+        names = materialize(leaders.groupBy("leader").agg(F.min("node").alias("component")))
+        return lookup(leaders, names, ["leader"], "inner").select("node", "component")
+
+    return materialize_result(edges.sparkSession, named_by_smallest)
+
+
+def local_roots(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: the smallest node that each of 0 to ``nodes - 1`` reaches by edges given as two rows of ends."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return root
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -48,6 +53,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     Scores sum to 1, so whatever isn't passed along an edge is spread evenly. A score is thus one
     common base plus what the node receives, and iterations need not touch nodes without edges.
     """
+    return materialize_result(edges.sparkSession, lambda: _iterated_scores(nodes, edges, damping, iterations))
+
+
+def _iterated_scores(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     node_count = max(nodes.count(), 1)
     totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
     shares = lookup(edges, totals, ["source"], "inner").select(
@@ -77,29 +86,53 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     return scored.select("node", (base + F.coalesce("received", F.lit(0.0))).alias("score"))
 
 
-def _simple_edges(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
-    ends = (F.least(one_end, other_end).alias("source"), F.greatest(one_end, other_end).alias("target"))
-    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
+    ends = (F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+
+
+def _contract(edges: DataFrame, step: int = 0) -> DataFrame:
+    """Each ``node`` with the ``leader`` that its whole component ends up merged into."""
+    edges = materialize(_simple_edges(edges))
+    tasks = ceil(edges.count() / EDGES_PER_TASK) or 1
+    leaders = materialize(_leaders(edges.coalesce(tasks), seed=step))
+    if tasks == 1:
+        return leaders
+    ends = [(leaders.toDF(end, f"{end}_leader"), [end]) for end in edges.columns]
+    merged = lookup_all(edges, ends, "inner").select("source_leader", "target_leader").toDF("source", "target")
+
+    def followed() -> DataFrame:
+        later = _contract(merged, step + 1).toDF("leader", "last")
+        return lookup(leaders, later, ["leader"]).select("node", F.coalesce("last", "leader").alias("leader"))
+
+    return materialize_result(edges.sparkSession, followed)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node``'s ``leader``: the node of lowest priority that the edges of any one task connect it to."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, BATCHES_IN_MEMORY):
-            source, target, *priorities = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        for chunk in _chunks(batches):
+            source, target, *priorities = (column.to_numpy() for column in chunk.columns)
             priority, seen_at, ends = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
             node = np.concatenate([source, target])[seen_at]
-            ends, root = ends.reshape(2, -1), np.arange(len(node))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                ends = root[ends]
+            root = local_roots(len(node), ends.reshape(2, -1))
             yield pa.record_batch({"node": node, "leader": node[root], "priority": priority[root]})
 
     # For one seed, xxhash64 maps different bigints to different ones, so priorities never tie.
     ranked = edges.select("source", "target", *(F.xxhash64(F.lit(seed), end) for end in ("source", "target")))
     proposals = ranked.mapInArrow(propose, "node bigint, leader bigint, priority bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= EDGES_PER_TASK:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -48,11 +48,14 @@ class FileSystem:
             stream.close()
 
     def create_json(self, path: str, content: dict) -> None:
+        self.create(path, json.dumps(content, indent=1).encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file, which appears whole or not at all. Fails if the file exists."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path):

@@ -5,15 +5,16 @@ a few tasks and never a job.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, setting
 from tallyhouse.sources.files import FileSystem, TemporaryFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_in_scope", default=None)
 
 
@@ -34,12 +35,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells Spark their true size."""
-    folder = _new_folder(rows.sparkSession, "rows")
-    scope = _folders_in_scope.get()
-    if scope is not None:
-        scope.append(folder)
-    rows.write.mode("append").parquet(folder.location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    return _written(rows, _folder_in_scope(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the tables and shuffle files that it made on the way."""
+    folder = _folder_in_scope(spark)
+    with scratch_scope(), setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return _written(build(), folder)
 
 
 @contextmanager
@@ -55,6 +58,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+
+
+def _folder_in_scope(spark: SparkSession) -> TemporaryFolder:
+    folder, scope = _new_folder(spark, "rows"), _folders_in_scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     root = shared_root(spark)
     return FileSystem(spark, root).temporary_folder(root, label)

@@ -105,7 +105,7 @@ def test_components_of_a_long_chain_and_a_star_when_no_task_sees_much_of_them(sp
     nodes = random.Random(0).sample(range(-(10**12), 10**12), 4000)
     chain, star, pairs = nodes[:2000], nodes[2000:3800], list(itertools.batched(nodes[3800:], 2))
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
-    monkeypatch.setattr(graphs, "BATCHES_IN_MEMORY", 1)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 50)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
         found = rows_of(graphs.connected_components(spark.createDataFrame(edges, "source bigint, target bigint")))
     groups = {}
