@@ -1,8 +1,8 @@
 """Exact frequent pairs and triples of items, level by level.
 
-No basket is ever expanded into its pairs. Tasks count them for many baskets at once, as a product of
-the basket-by-item matrix with itself, and only those counts are shuffled. Triples are counted the
-same way: as pairs within the baskets that hold a given first item.
+Only frequent items are paired. Tasks count the pairs of many baskets at once, a bounded number at a
+time, and only those counts are shuffled. Triples are counted the same way: as pairs within the baskets
+that hold a given first item.
 """
 
 import math
@@ -19,6 +19,7 @@ from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import materialize
 
 MIN_BASKETS = 2
+PAIRS_IN_MEMORY = 2_000_000
 
 
 def frequent_sets(rows: DataFrame, support: float) -> DataFrame:
@@ -38,13 +39,13 @@ def frequent_sets(rows: DataFrame, support: float) -> DataFrame:
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") >= 2)
-        .select("items")
     )
     pairs = materialize(_frequent_pairs(baskets.select(F.lit("").alias("prefix"), "items"), needed))
 
     # The other two items of a frequent triple are both frequent partners of its first.
     partners = pairs.groupBy(F.col("low").alias("prefix")).agg(F.collect_list("high").alias("partners"))
-    by_first_item = baskets.where(F.size("items") >= 3).select(F.explode("items").alias("prefix"), "items")
+    # The basket stays in the row, so that equal baskets get different salts.
+    by_first_item = baskets.where(F.size("items") >= 3).select(F.explode("items").alias("prefix"), "items", "basket")
     projected = lookup(by_first_item, partners, ["prefix"], "inner").select(
         "prefix", F.array_intersect("partners", "items").alias("items")
     )
@@ -66,18 +67,16 @@ def _frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
             for start, end in zip(starts, [*starts[1:], len(prefixes)]):
                 baskets = batch["items"][start:end]
                 items = baskets.flatten().dictionary_encode()
-                holds = np.zeros((len(baskets), len(items.dictionary)), np.float32)
-                holds[np.repeat(np.arange(len(baskets)), baskets.value_lengths()), items.indices] = 1
-                together = np.triu(holds.T @ holds, 1)
-                left, right = np.nonzero(together)
-                yield pa.record_batch(
-                    {
-                        "prefix": pa.repeat(batch["prefix"][start], len(left)),
-                        "left": items.dictionary.take(left),
-                        "right": items.dictionary.take(right),
-                        "baskets": together[left, right].astype(np.int64),
-                    }
-                )
+                for pairs in _numbered_pairs(items.indices.to_numpy(), baskets.value_lengths().to_numpy()):
+                    pairs, counts = np.unique(pairs, return_counts=True)
+                    yield pa.record_batch(
+                        {
+                            "prefix": pa.repeat(batch["prefix"][start], len(pairs)),
+                            "left": items.dictionary.take(pairs >> 32),
+                            "right": items.dictionary.take(pairs & 0xFFFFFFFF),
+                            "baskets": counts,
+                        }
+                    )
 
     return (
         baskets.mapInArrow(count_pairs, "prefix string, left string, right string, baskets bigint")
@@ -85,3 +84,15 @@ def _frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= needed)
     )
+
+
+def _numbered_pairs(items: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs within consecutive baskets of these sizes, each as one number, by how far apart they stand."""
+    following = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items)) - 1
+    places, held, distance = np.flatnonzero(following), [], 1
+    while len(places):
+        held.append(items[places].astype(np.int64) << 32 | items[places + distance])
+        places, distance = places[following[places] > distance], distance + 1
+        if not len(places) or sum(map(len, held)) >= PAIRS_IN_MEMORY:
+            yield np.concatenate(held)
+            held = []

@@ -5,6 +5,7 @@ row cannot, so its hot keys are found first and their rows are spread over all t
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     They are found in a sample of the key columns. That decides where rows go, never what is computed.
     """
-    key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    # The rollup's grand total has the largest count, so it is among the rows taken.
-    counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    hits = dict(counts.collect())
-    limit = max(MIN_SAMPLE_HITS, hits.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession)))
-    hot = [key for key, count in hits.items() if count >= limit]
-    return key_hash.isin(hot) if hot else None
+    return _hot_key_tests(rows, [keys])[0]
 
 
 def lookup(rows: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,8 +45,8 @@ def lookup_all(
     rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left"
 ) -> DataFrame:
     """Several lookups by columns of ``rows``, each planned by the sizes of its two sides."""
-    joined = rows
-    for parents, keys in lookups:
+    joined, hot_key_tests = rows, cache(lambda: _hot_key_tests(rows, [keys for _, keys in lookups]))
+    for number, (parents, keys) in enumerate(lookups):
         keys = list(keys)
         wanted = rows.select(*keys)
         if wanted.dtypes != parents.select(*keys).dtypes:
@@ -63,7 +57,7 @@ def lookup_all(
         elif fits_broadcast(wanted):
             # Few rows against many parents: filter the parents as they are scanned, don't shuffle them.
             joined = joined.join(parents.join(wanted, keys, "left_semi"), keys, how)
-        elif (is_hot := find_hot_keys(rows, keys)) is not None:
+        elif (is_hot := hot_key_tests()[number]) is not None:
             joined = _salted_join(joined, parents, keys, is_hot, how)
         else:
             joined = joined.join(parents, keys, how)
@@ -95,6 +89,22 @@ def with_every_salt(parents: DataFrame, is_hot: Column) -> DataFrame:
     return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    """``find_hot_keys`` for several sets of key columns, in one pass over the rows."""
+    hashes = [F.xxhash64(*keys) for keys in key_sets]
+    sample = rows.select(F.array(*hashes).alias("hashes")).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.select(F.posexplode("hashes")).groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+    # Each set's total, which has no hash, has the largest count and so is among the rows taken.
+    hits = counts.orderBy(F.desc("count")).limit((MAX_HOT_KEYS + 1) * len(key_sets)).collect()
+    sampled = max((count for *_, count in hits), default=0)
+    limit = max(MIN_SAMPLE_HITS, sampled / (2 * shuffle_partitions(rows.sparkSession)))
+    hot = [[] for _ in key_sets]
+    for number, key_hash, count in hits:
+        if key_hash is not None and count >= limit:
+            hot[number].append(key_hash)
+    return [key_hash.isin(found) if found else None for key_hash, found in zip(hashes, hot)]
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key = F.struct(*keys.columns).alias("_key")
     return lookup(rows.select("*", key), keys.select(key), ["_key"], how).drop("_key")

@@ -15,13 +15,13 @@ def collaboration_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named after its lowest user id. A user without links is a group of one.
     """
     members = connected_components(contributions(spark, source))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return (
         _user_ids(spark, source, "node")
         .join(lookup(members, groups, ["component"], "inner"), "node", "left")
         .select(
             F.col("node").alias("user_id"),
-            F.coalesce("group_id", "node").alias("group_id"),
+            F.coalesce("component", "node").alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
