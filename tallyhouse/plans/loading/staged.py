@@ -112,6 +112,10 @@ def _load(
 
 def _fingerprint(staged: Tables) -> str:
     """A name for the staged rows that is the same in whatever order and files they lie."""
-    hashes = stack(rows.select(F.xxhash64(F.lit(entity.name), "*").alias("hash")) for entity, rows in staged.items())
+    # The hash skips nulls, so without the flags it would not notice a value that moves into a null neighbour.
+    hashes = stack(
+        rows.select(F.xxhash64(F.lit(entity.name), "*", *map(F.isnull, rows.columns)).alias("hash"))
+        for entity, rows in staged.items()
+    )
     totals = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
     return hashlib.sha256(repr(tuple(totals)).encode()).hexdigest()[:20]

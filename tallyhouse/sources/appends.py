@@ -1,4 +1,4 @@
-"""Appending to several unpartitioned Parquet tables exactly once.
+"""Appending to several Parquet tables, flat or partitioned by month, exactly once.
 
 A load is first written beside the tables. A marker then declares it complete, and its files are
 moved in, table by table. A run that stops before the marker has changed no table; one that
@@ -6,23 +6,27 @@ stops after it is finished by the next run. One load at a time may write to a fo
 """
 
 from collections.abc import Callable, Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.schemas import ENTITIES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.tables import table_path, write_tables
+from tallyhouse.sources.tables import table_path, with_month, write_tables
 
 
 def append_once(
-    spark: SparkSession, target: str, load: str, prepare: Callable[[], Mapping[str, DataFrame]]
+    spark: SparkSession,
+    target: str,
+    load: str,
+    prepare: Callable[[], Mapping[str, DataFrame]],
+    check: Callable[[str], None] = lambda written: None,
 ) -> None:
     """Append the tables that ``prepare`` returns, in its order, unless the named load is already in.
 
     ``prepare`` is only called for a new load, and sees every earlier load in the tables whole.
-    Tables that are absent are created.
+    Tables that are absent are created. ``check`` gets the folder of the written load, and refuses it by raising.
     """
     files = FileSystem(spark, target)
     for marker in files.names(f"{target}/_loads/pending"):
@@ -30,13 +34,21 @@ def append_once(
     marker = f"{load}.json"
     if files.exists(f"{target}/_loads/done/{marker}"):
         return
-    attempt = f"_loads/attempts/{uuid4().hex}"
-    with scratch_scope():
-        tables = prepare()
-        if partitioned := [name for name in tables if files.is_partitioned(table_path(target, name))]:
-            raise ValueError(f"cannot append to the partitioned {', '.join(partitioned)} in {target}")
-        write_tables(spark, f"{target}/{attempt}", tables)
-    files.create_json(f"{target}/_loads/pending/{marker}", {"attempt": attempt, "tables": list(tables)})
+    attempt = files.temporary_folder(f"{target}/_loads/attempts", "load")
+    try:
+        with scratch_scope():
+            tables = dict(prepare())
+            for entity in ENTITIES:
+                if entity.table in tables and files.is_partitioned(table_path(target, entity.table)):
+                    tables[entity.table] = with_month(tables[entity.table], entity)
+            write_tables(spark, attempt.location, tables)
+            check(attempt.location)
+    except BaseException:
+        attempt.remove()
+        raise
+    attempt.keep()
+    waiting = f"_loads/attempts/{attempt.location.rpartition('/')[2]}"
+    files.create_json(f"{target}/_loads/pending/{marker}", {"attempt": waiting, "tables": list(tables)})
     _publish(spark, target, marker)
 
 
@@ -45,8 +57,10 @@ def _publish(spark: SparkSession, target: str, marker: str) -> None:
     load = files.read_json(f"{target}/_loads/pending/{marker}")
     for name in load["tables"]:
         waiting, table = table_path(f"{target}/{load['attempt']}", name), table_path(target, name)
-        files.make_folder(table)
-        moves = [(f"{waiting}/{file}", f"{table}/{file}") for file in files.names(waiting)]
+        moves = []
+        for part in [f"/{month}" for month in files.names(waiting)] if files.is_partitioned(waiting) else [""]:
+            files.make_folder(table + part)
+            moves += ((f"{waiting}{part}/{file}", f"{table}{part}/{file}") for file in files.names(waiting + part))
         side_by_side(spark, lambda move: files.move(*move), moves)
     files.make_folder(f"{target}/_loads/done")
     files.move(f"{target}/_loads/pending/{marker}", f"{target}/_loads/done/{marker}")

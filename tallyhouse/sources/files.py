@@ -26,8 +26,8 @@ class FileSystem:
     def is_partitioned(self, folder: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(f"{folder}/*=*")))
 
-    def size(self, folder: str) -> int:
-        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
 
     def qualified(self, path: str) -> str:
         """The path as an absolute URI."""
@@ -75,6 +75,10 @@ class TemporaryFolder:
         self._hadoop.deleteOnExit(self._path)
         self.location: str = self._path.toString()
 
-    def remove(self) -> None:
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
         self._hadoop.cancelDeleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self.keep()
         self._hadoop.delete(self._path, True)

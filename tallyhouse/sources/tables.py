@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import before_day, days_before
+from tallyhouse.functions.dates import before_day, days_before, month_of
 from tallyhouse.schemas import TABLES, Entity
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import FileSystem
 
 Source = str | Mapping[str, DataFrame]
-"""Where a job finds its tables: a folder with one ``NAME.parquet`` each, or DataFrames by name."""
+"""Where a job finds its tables: a folder with one ``NAME.parquet`` each, ``catalog:NAMESPACE``, or DataFrames."""
+
+CATALOG = "catalog:"
 
 # An app table may be partitioned by this column: the first day of the month in which a record came to be.
 MONTH_PARTITION = "created_month"
@@ -23,6 +25,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def catalog_name(source: str, name: str) -> str | None:
+    """The table's name in the catalog, if the source is a namespace."""
+    return f"{source.removeprefix(CATALOG)}.{name}" if str(source).startswith(CATALOG) else None
+
+
+def with_month(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.withColumn(MONTH_PARTITION, month_of(entity.created))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
@@ -82,4 +93,6 @@ def _with_partition_columns(spark: SparkSession, source: Source, name: str, sche
         raise ValueError(f"this needs a source with the table {name}")
     if isinstance(source, Mapping):
         return source[name]
+    if table := catalog_name(source, name):
+        return spark.table(table)
     return spark.read.schema(schema).parquet(table_path(source, name))

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.schemas import TABLES, TIME
+from tallyhouse.schemas import ENTITIES, TABLES, TIME
+from tallyhouse.sources.tables import read_table, with_month, write_tables
 
 
 def user(id, registration_dt="2024-01-01", last_login_dt="2024-02-29", **others) -> dict:
@@ -47,6 +48,14 @@ def write_source(folder: str | Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_by_month(spark, source: str, folder: str | Path) -> str:
+    """A copy of a source in which the app tables are partitioned by month."""
+    tables = {table.stem: read_table(spark, source, table.stem) for table in Path(source).glob("*.parquet")}
+    tables |= {entity.table: with_month(tables[entity.table], entity) for entity in ENTITIES if entity.table in tables}
+    write_tables(spark, str(folder), tables)
+    return str(folder)
+
+
 def read_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 

@@ -6,7 +6,7 @@ from tallyhouse.plans.loading.staged import load_app_tables, load_with_quarantin
 from tallyhouse.schemas import ENTITIES
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.tables import read_table
-from tests.building import read_rows, staged, todo, todo_list, user, write_source
+from tests.building import read_rows, staged, todo, todo_list, user, write_by_month, write_source
 from tests.comparing import rows_of
 from tests.stopping import stopped_at
 
@@ -67,3 +67,19 @@ def test_a_later_load_is_checked_against_the_earlier_one(spark, source, target,
     )
     assert rows_of(load_app_tables(spark, later, target).select("batch_id", "loaded")) == [(1, False), (2, True)]
     assert stored_ids(target) == [[1, 2], [1, 2], [1, 2, 4]]
+
+
+@pytest.mark.parametrize("load", [load_app_tables, load_with_quarantine])
+def test_a_corrected_upload_is_loaded_once_into_month_partitions(spark, tmp_path, load):
+    def upload(name: str, **times) -> str:
+        rows = [staged(1, 1, todo(2, **times))]
+        return write_source(tmp_path / name, staged_users=[], staged_lists=[], staged_todos=rows)
+
+    app = write_source(tmp_path / "app", app_users=[user(1)], app_lists=[todo_list(1)], app_todos=[todo(1)])
+    target = write_by_month(spark, app, tmp_path / "months")
+    load(spark, upload("slipped", created_at=None, finished_at="2024-02-03"), target)
+    corrected = upload("corrected", created_at="2024-02-03", finished_at=None)
+    for _ in range(2):
+        load(spark, corrected, target)
+        months = {row["id"]: row["created_month"] for row in read_rows(target, "app_todos")}
+        assert stored_ids(target)[2] == [1, 2] and months == {1: "2024-01-01", 2: "2024-02-01"}

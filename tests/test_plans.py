@@ -9,6 +9,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.plans.marts.tables import daily_mart
 from tallyhouse.plans.synthetic.dataset import Recipe, related_tables
 from tallyhouse.sources.tables import read_table
+from tests.building import todo, write_by_month, write_source
 
 QUERY_MODULES = re.compile(r"plans\.(kpis|engagement|audits|marts\.tables)")
 QUERIES = [name for name, job in JOBS.items() if QUERY_MODULES.search(job.__module__)]
@@ -41,9 +42,10 @@ def test_the_daily_mart_reads_five_columns_and_joins_only_after_it_has_aggregate
 
 
 @pytest.mark.parametrize("name", ["dau", "mau", "stickiness", "active_users_series", "tasks_by_name_series"])
-def test_recent_kpis_hand_their_range_to_the_scan(spark, small, plan_of, name):
-    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(JOBS[name](spark, small)))
-    assert "GreaterThanOrEqual(created_at" in pushed and "LessThan(created_at" in pushed
+def test_recent_kpis_skip_old_months(spark, tmp_path, plan_of, name):
+    source = write_by_month(spark, write_source(tmp_path / "flat", app_todos=[todo(1)]), tmp_path / "months")
+    (pruned,) = re.findall("PartitionFilters: (.*)", plan_of(JOBS[name](spark, source)))
+    assert re.search(r"created_month#\d+ >= 2024-0[12]-01", pruned)
 
 
 @pytest.mark.parametrize("name", ["churned_users", "returned_users"])
