@@ -1,7 +1,7 @@
 """Keeping any roll-up of the todo tallies current from the todo feed, in batch or as a stream."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import as_replica, newer_versions, replica_schema, signed_rows
 from tallyhouse.operators.skew import exclude, restrict
 from tallyhouse.operators.tallies import TALLIED, TALLIES, tally, updated_tallies, without_cancelled
-from tallyhouse.schemas import LONG, columns
+from tallyhouse.schemas import DAILY_MART, LONG, columns
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 
-TALLY_TABLES = {
-    "todos": Table(replica_schema(columns(columns(id=LONG), TALLIED)), key=("id",)),
-    "tallies": Table(TALLIES),
-}
+REPLICA = Table(replica_schema(columns(columns(id=LONG), TALLIED)), ("id",), id_ranges("id"))
+STORED_DAILY_MART = Table(DAILY_MART, ("user_id", "date"), part="date")
 
 
 @dataclass(frozen=True)
@@ -42,21 +40,30 @@ class Summary:
 
     def patches(self, store: Store, feed: DataFrame) -> dict[str, Patch]:
         """What these changes do to the store. Rows of the summary that lose all their todos are removed."""
-        patches = self.base.patches(store, feed) if self.base else _tally_patches(store, feed)
-        finer = self._materialize_finer(patches)
         if self.base:
+            patches = self.base.patches(store, feed)
+            finer = self._materialize_finer(patches)
             touched = finer.drop.select(*self.table.key).distinct()
-            current = exclude(restrict(store.read(self.base.name), touched), finer.drop).unionByName(finer.rows)
+            stored = restrict(store.read(self.base.name, near=touched), touched)
+            current = exclude(stored, finer.drop).unionByName(finer.rows)
         else:
-            touched = finer.rows.select(*self.table.key).distinct()
-            current = updated_tallies(store.read("tallies"), finer.rows, touched)
+            replica = store.read("todos", near=feed)
+            versions = materialize(newer_versions(replica, feed))
+            changes = materialize(without_cancelled(tally(signed_rows(replica, versions), F.col("sign"))))
+            touched = changes.select(*self.table.key).distinct()
+            current = materialize(updated_tallies(store.read("tallies", near=changes), changes, touched))
+            patches = {"todos": Patch(versions), "tallies": Patch(current, drop=touched)}
         return patches | {self.name: Patch(self.roll_up(current), drop=touched)}
 
     def _tables(self) -> dict[str, Table]:
-        return (self.base._tables() if self.base else TALLY_TABLES) | {self.name: self.table}
+        finer = self.base._tables() if self.base else {"todos": REPLICA, "tallies": tallies_beside(self.table)}
+        return finer | {self.name: self.table}
 
     def _first_patches(self, todos: DataFrame) -> dict[str, Patch]:
-        patches = self.base._first_patches(todos) if self.base else _first_tally_patches(todos)
+        if self.base:
+            patches = self.base._first_patches(todos)
+        else:
+            patches = {"todos": Patch(as_replica(todos)), "tallies": Patch(tally(todos))}
         finer = self._materialize_finer(patches)
         return patches | {self.name: Patch(self.roll_up(finer.rows))}
 
@@ -67,12 +74,6 @@ class Summary:
         return patches[name]
 
 
-def _first_tally_patches(todos: DataFrame) -> dict[str, Patch]:
-    return {"todos": Patch(as_replica(todos)), "tallies": Patch(tally(todos))}
-
-
-def _tally_patches(store: Store, feed: DataFrame) -> dict[str, Patch]:
-    replica = store.read("todos")
-    versions = materialize(newer_versions(replica, feed))
-    changes = without_cancelled(tally(signed_rows(replica, versions), F.col("sign")))
-    return {"todos": Patch(versions), "tallies": Patch(changes)}
+def tallies_beside(summary: Table) -> Table:
+    """Tallies stored by their summary's key and parts, so that a change touches the same parts of both."""
+    return replace(summary, schema=TALLIES)

@@ -1,32 +1,30 @@
 """The todo table and the corrected daily mart, kept current from the todo feed."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import before_day, moment
+from tallyhouse.functions.dates import before_day
 from tallyhouse.operators.changes import as_replica, live_rows, newer_versions, replica_schema
 from tallyhouse.operators.tallies import daily_rows, date_by_registration
-from tallyhouse.plans.changes.summaries import Summary
-from tallyhouse.schemas import DAILY_MART, TODO
+from tallyhouse.plans.changes.summaries import STORED_DAILY_MART, Summary
+from tallyhouse.schemas import TODO
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 from tallyhouse.sources.tables import Source, read_table
 
-# Files of the feed may land this much out of order. Reading changes again is harmless: the replica knows them.
-FEED_OVERLAP = timedelta(hours=1)
-
 
 def merge_todo_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the stored todo table, and return that table."""
-    tables = {"todos": Table(replica_schema(TODO.schema), key=("id",))}
+    tables = {"todos": Table(replica_schema(TODO.schema), ("id",), id_ranges("id"))}
     store = Store(spark, target or scratch_folder(spark, "todos"), tables)
     if store.is_new:
         store.commit({"todos": Patch(as_replica(read_table(spark, source, "app_todos")))})
-    store.commit({"todos": Patch(newer_versions(store.read("todos"), read_table(spark, source, "todo_changes")))})
+    feed = read_table(spark, source, "todo_changes")
+    store.commit({"todos": Patch(newer_versions(store.read("todos", near=feed), feed))})
     return live_rows(store.read("todos"))
 
 
@@ -40,11 +38,12 @@ def refresh_from_changes(
     """Bring the corrected daily mart up to date with the feed, without a full rebuild; returns the mart.
 
     A backlog is worked off in several runs: one for what arrived before each day in ``stops``, and
-    one for the rest. A run replaces only the users' days that its changes touch, old ones included,
-    and records with them up to which time of arrival the feed has been applied.
+    one for the rest. A run replaces only the days that its changes touch, old ones included. It
+    records with them each todo's last applied change, by which the next run tells what is new whenever
+    it arrived, and the latest time of arrival that it has seen.
     """
     users, feed = read_table(spark, source, "app_users"), read_table(spark, source, "todo_changes")
-    mart = Summary("daily", Table(DAILY_MART, ("user_id", "date")), partial(daily_rows, users=users, corrected=True))
+    mart = Summary("daily", STORED_DAILY_MART, partial(daily_rows, users=users, corrected=True))
     store = mart.open(spark, target or scratch_folder(spark, "daily"), lambda: read_table(spark, source, "app_todos"))
     for stop in sorted(stops):
         _apply_arrivals(mart, store, feed.where(before_day("arrived_at", stop)), users)
@@ -54,9 +53,8 @@ def refresh_from_changes(
 
 @scratch_scope()
 def _apply_arrivals(mart: Summary, store: Store, feed: DataFrame, users: DataFrame) -> None:
-    if applied_up_to := store.progress.get("applied_up_to"):
-        feed = feed.where(F.col("arrived_at") >= moment(datetime.fromisoformat(applied_up_to) - FEED_OVERLAP))
     (last_arrival,) = feed.agg(F.max("arrived_at").cast("string")).first()
     if last_arrival is not None:
+        last_arrival = max(last_arrival, store.progress.get("applied_up_to", ""))
         # The replica keeps the time by which a todo was counted, so that it is taken back from the same day.
         store.commit(mart.patches(store, date_by_registration(feed, users)), applied_up_to=last_arrival)

@@ -7,7 +7,7 @@ from tallyhouse.operators.ordered import accumulate, split_hot_keys
 from tallyhouse.operators.skew import restrict
 from tallyhouse.schemas import BOOL, INT, LONG, TEXT, TIME, columns
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import USER_RANGES, Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 
 TRACKED = columns(user_name=TEXT, email=TEXT, is_admin=BOOL)
@@ -24,7 +24,7 @@ def merge_user_history(spark: SparkSession, source: Source, target: str | None =
     Every state is stored beside the versions, mere logins too: a late change that falls just before
     a login turns that login into a version. Only users with new states are worked out again.
     """
-    tables = {"states": Table(STATES), "history": Table(HISTORY, key=("user_id", "version"))}
+    tables = {"states": Table(STATES, part=USER_RANGES), "history": Table(HISTORY, ("user_id",), USER_RANGES)}
     store = Store(spark, target or scratch_folder(spark, "history"), tables)
     user_id = F.col("id").alias("user_id")
     arrived = read_table(spark, source, "user_changes").select(user_id, "change_id", *TRACKED.names, "changed_at")
@@ -32,11 +32,11 @@ def merge_user_history(spark: SparkSession, source: Source, target: str | None =
         users = read_table(spark, source, "app_users")
         arrived = arrived.union(users.select(user_id, F.lit(SNAPSHOT), *TRACKED.names, "registration_dt"))
     with scratch_scope():
-        known = store.read("states")
+        known = store.read("states", near=arrived)
         new = materialize(arrived.toDF(*STATES.names).distinct().join(known, ["user_id", "change_id"], "left_anti"))
         touched = new.select("user_id").distinct()
         history = versions(new.unionByName(restrict(known, touched)))
-        store.commit({"states": Patch(new), "history": Patch(history, drop=restrict(store.read("history"), touched))})
+        store.commit({"states": Patch(new), "history": Patch(history)})
     return store.read("history")
 
 

@@ -22,7 +22,7 @@ from tallyhouse.sources.tables import Source, read_before
 
 # A sketch keeps 2**14 hashes at most: 128 KB, for a standard error of 0.8%.
 LOG_ENTRIES = 14
-SKETCHES = Table(columns(date=DATE, sketch=BinaryType()), key=("date",))
+SKETCHES = Table(columns(date=DATE, sketch=BinaryType()), ("date",), part="year(date)")
 
 # Each day's users are sketched in this many parts, so that a busy day doesn't fall to one task.
 PARTS_PER_DAY = 16

@@ -1,49 +1,54 @@
 """Upserts on plain Parquet, for the jobs that keep tables current from changes.
 
-A run writes only the rows that changed, as one new folder (a layer) per table, and a key's newest
-layer wins on reading. A small JSON file then names the layers in use and says how far the input
-has been applied. It is written last, so all tables and the progress change together or not at all,
-and a run repeated after a stop starts from exactly the same state. One job at a time may write.
+A table is cut into parts, such as days or ranges of ids. A run writes the parts that it touches to new
+folders, so each folder holds exactly its part's current rows and reading is a plain scan. A small JSON
+file then names each part's folder and says how far the input has been applied. It is written last, so
+all tables and the progress change together or not at all. One job at a time may write.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import BOOL, LONG, columns
-from tallyhouse.session import side_by_side
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.skew import exclude
+from tallyhouse.session import shuffle_partitions, side_by_side
 from tallyhouse.sources.files import FileSystem
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import conform, no_rows
 
-MAX_LAYERS = 12
+
+def id_ranges(column: str, ids: int = 2**22) -> str:
+    """Parts of so many consecutive ids. They wrap around, so scattered ids cannot make parts without end."""
+    return f"pmod({column} div {ids}, 16384)"
+
+
+USER_RANGES = id_ranges("user_id", 2**17)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Without a key it only grows; in a key, null is a value like any other."""
+    """A stored table, cut by the SQL expression ``part``. Without a key it only grows; a key may hold nulls."""
 
     schema: StructType
     key: tuple[str, ...] = ()
+    part: str | None = None
 
     @property
-    def layer_schema(self) -> StructType:
-        return columns(self.schema, _version=LONG, _dropped=BOOL)
-
-    def to_json(self) -> dict:
-        return {"schema": self.schema.simpleString(), "key": list(self.key)}
-
-    @staticmethod
-    def from_json(content: dict) -> "Table":
-        return Table(StructType.fromDDL(content["schema"]), tuple(content["key"]))
+    def part_name(self) -> Column:
+        return F.coalesce(F.expr(self.part or "'all'").cast("string"), F.lit("none")).alias("part")
 
 
 @dataclass(frozen=True)
 class Patch:
-    """Remove the keys in ``drop``, then put ``rows`` in place of the stored rows with their keys."""
+    """Remove the keys in ``drop``, then put ``rows`` in place of the stored rows with their keys.
+
+    A key is looked for in the part of the row that names it, so a row that changes parts must be dropped.
+    """
 
     rows: DataFrame
     drop: DataFrame | None = None
@@ -58,16 +63,17 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table] | None = None):
         self.spark, self.folder = spark, folder
         self._files = FileSystem(spark, folder)
-        declared = {name: table.to_json() for name, table in (tables or {}).items()}
-        if version := self._latest_version():
-            self._state = self._files.read_json(self._commit_file(version))
+        declared = {name: [t.schema.simpleString(), list(t.key), t.part] for name, t in (tables or {}).items()}
+        if commits := self._files.names(f"{folder}/_commits"):
+            self._state = self._files.read_json(f"{folder}/_commits/{commits[-1]}")
         elif tables:
-            self._state = {"version": 0, "progress": {}, "tables": declared, "layers": {name: [] for name in tables}}
+            self._state = {"version": 0, "progress": {}, "tables": declared, "parts": {name: {} for name in tables}}
         else:
             raise FileNotFoundError(f"nothing has been stored in {folder}")
         if tables and declared != self._state["tables"]:
             raise ValueError(f"{folder} holds another job's tables: {sorted(self._state['tables'])}")
-        self.tables = tables or {name: Table.from_json(table) for name, table in self._state["tables"].items()}
+        stored = self._state["tables"].items()
+        self.tables = {name: Table(StructType.fromDDL(ddl), tuple(key), part) for name, (ddl, key, part) in stored}
 
     @property
     def is_new(self) -> bool:
@@ -77,73 +83,53 @@ class Store:
     def progress(self) -> dict:
         return self._state["progress"]
 
-    def read(self, name: str) -> DataFrame:
-        rows = self._newest(name, self._state["layers"][name])
-        return rows.where(~F.col("_dropped")).select(*self.tables[name].schema.names)
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table, or only those of its parts in which the rows ``near`` would lie."""
+        return self._read_parts(name, self._state["parts"][name] if near is None else self._parts_of(name, [near]))
 
+    @scratch_scope()
     def commit(self, patches: Mapping[str, Patch], **progress: str | int | None) -> None:
         """Apply one patch per table and record ``progress``, all or nothing."""
         version = self._state["version"] + 1
-        patched = side_by_side(self.spark, lambda name: self._add_layer(name, patches[name], version), patches)
+        patched = side_by_side(self.spark, lambda name: self._rewrite(name, patches[name], version), patches)
         state = self._state | {
             "version": version,
-            "progress": {**self.progress, **progress},
-            "layers": {**self._state["layers"], **dict(zip(patches, patched))},
+            "progress": self.progress | progress,
+            "parts": self._state["parts"] | dict(zip(patches, patched)),
         }
-        self._files.create_json(self._commit_file(version), state)
+        self._files.create_json(f"{self.folder}/_commits/{version:010d}.json", state)
         self._state = state
 
     def unused_folders(self) -> list[str]:
-        """Layers that were folded or never committed. They may be deleted while no job uses the store."""
-        used = {layer["folder"] for layers in self._state["layers"].values() for layer in layers}
-        found = (f"{name}/{layer}" for name in self.tables for layer in self._files.names(f"{self.folder}/{name}"))
-        return [f"{self.folder}/{layer}" for layer in found if layer not in used]
-
-    def _newest(self, name: str, layers: list[dict]) -> DataFrame:
-        """Each key's rows from the newest layer that has the key. The large, oldest layer isn't grouped."""
-        table = self.tables[name]
-        if not layers:
-            return no_rows(self.spark, table.layer_schema)
-        paths = [f"{self.folder}/{layer['folder']}" for layer in layers]
-        rows = self.spark.read.schema(table.layer_schema).parquet(*paths)
-        if not table.key or len(layers) == 1:
-            return rows
-        patched = self.spark.read.schema(table.layer_schema).parquet(*paths[1:])
-        patched = patched.groupBy(*(F.col(key).alias(f"_patched_{key}") for key in table.key))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_patched_{key}")) for key in table.key]
-        return (
-            rows.join(patched.agg(F.max("_version").alias("_newest")), same_key, "left")
-            .where(F.col("_version") == F.coalesce("_newest", "_version"))
-            .select(*rows.columns)
-        )
-
-    def _add_layer(self, name: str, patch: Patch, version: int) -> list[dict]:
-        table, layers = self.tables[name], self._state["layers"][name]
-        rows = patch.rows.select(*table.schema.names, F.lit(False).alias("_dropped"))
-        if patch.drop is not None and layers:
-            dropped = patch.drop.select(*table.key, F.lit(True).alias("_dropped"))
-            rows = rows.unionByName(dropped, allowMissingColumns=True)
-        layers = [*layers, self._write_layer(name, rows.withColumn("_version", F.lit(version)), version)]
-        return self._fold(name, layers, version) if len(layers) > MAX_LAYERS else layers
-
-    def _fold(self, name: str, layers: list[dict], version: int) -> list[dict]:
-        """Merge the newest layers. An older one is rewritten only once they reach half its size."""
-        start = len(layers) - 2
-        while start and layers[start - 1]["bytes"] <= 2 * sum(layer["bytes"] for layer in layers[start:]):
-            start -= 1
-        rows = self._newest(name, layers[start:])
-        if start == 0:
-            rows = rows.where(~F.col("_dropped"))
-        return [*layers[:start], self._write_layer(name, rows, version)]
-
-    def _write_layer(self, name: str, rows: DataFrame, version: int) -> dict:
-        layer = f"{name}/{version:010d}-{uuid4().hex[:12]}"
-        conform(rows, self.tables[name].layer_schema).write.parquet(f"{self.folder}/{layer}")
-        return {"folder": layer, "bytes": self._files.size(f"{self.folder}/{layer}")}
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.folder}/_commits/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        commits = self._files.names(f"{self.folder}/_commits")
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        """Parts that were replaced or never committed. They may be deleted while no job uses the store."""
+        used = {folder for parts in self._state["parts"].values() for folder in parts.values()}
+        runs = (f"{name}/{run}" for name in self.tables for run in self._files.names(f"{self.folder}/{name}"))
+        found = (f"{run}/{part}" for run in runs for part in self._files.names(f"{self.folder}/{run}"))
+        return [f"{self.folder}/{folder}" for folder in found if folder not in used]
+
+    def _parts_of(self, name: str, frames: list[DataFrame]) -> set[str]:
+        if not (stored := self._state["parts"][name]):
+            return set()
+        parts = stack(rows.select(self.tables[name].part_name) for rows in frames).distinct()
+        return {part for (part,) in parts.collect() if part in stored}
+
+    def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
+        schema, folders = self.tables[name].schema, self._state["parts"][name]
+        paths = [f"{self.folder}/{folders[part]}" for part in sorted(parts)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _rewrite(self, name: str, patch: Patch, version: int) -> dict[str, str]:
+        """Write the parts that a patch touches; returns the folders of all parts that then have rows."""
+        table, parts = self.tables[name], self._state["parts"][name]
+        rows = materialize(conform(patch.rows, table.schema)) if parts else conform(patch.rows, table.schema)
+        named = [rows] if patch.drop is None else [rows, patch.drop]
+        if touched := self._parts_of(name, named):
+            kept = self._read_parts(name, touched)
+            kept = exclude(kept, stack(each.select(*table.key) for each in named).distinct()) if table.key else kept
+            rows = kept.unionByName(rows)
+        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", shuffle_partitions(self.spark) if table.part else 1
+        # Each task writes a few neighbouring parts, and a large part is shared by several tasks.
+        rows = rows.select("*", table.part_name).repartitionByRange(tasks, "part", *table.schema.names[:3])
+        rows.write.parquet(f"{self.folder}/{run}", partitionBy="part")
+        written = {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
+        return {part: folder for part, folder in parts.items() if part not in touched} | written

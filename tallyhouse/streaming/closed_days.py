@@ -9,15 +9,15 @@ from tallyhouse.functions.dates import day_of, seconds
 from tallyhouse.operators.frames import stack
 from tallyhouse.schemas import DATE, LONG, TABLES, TEXT, columns
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 from tallyhouse.sources.tables import Source
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
 
 CLOSED_DAY_TABLES = {
     "clock": Table(columns(first_open_day=DATE)),
-    "on_time": Table(columns(change_id=LONG, date=DATE, description=TEXT)),
-    "late": Table(TABLES["todo_changes"]),
-    "task_days": Table(columns(date=DATE, description=TEXT, tasks=LONG)),
+    "on_time": Table(columns(change_id=LONG, date=DATE, description=TEXT), part=id_ranges("change_id")),
+    "late": Table(TABLES["todo_changes"], part=id_ranges("change_id")),
+    "task_days": Table(columns(date=DATE, description=TEXT, tasks=LONG), part="trunc(date, 'month')"),
 }
 
 

@@ -4,7 +4,7 @@ Where Spark keeps the state, it is a user's set of active days. Sets are built b
 cannot outgrow the calendar, so a user with very many todos costs no more than a daily visitor.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tallyhouse.operators.calendars import to_date_total
 from tallyhouse.operators.frames import stack
 from tallyhouse.schemas import BOOL, DATE, DOUBLE, LONG, TEXT, columns
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import USER_RANGES, Patch, Store, Table
 from tallyhouse.sources.tables import Source
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
 
@@ -31,23 +31,21 @@ def stream_active_users(
     """Exact daily and monthly active users and stickiness for every day with activity.
 
     The series is the running total of stored steps. A batch corrects the steps by what its users
-    contribute with their new days, less what they did without. Days that lie over a month from all
-    new ones contribute the same either way and are not read.
+    contribute with their new days, less what they did without. Months that lie over 30 days from all
+    new days contribute the same either way and are not read.
     """
     tables = {
-        "days": Table(columns(user_id=LONG, date=DATE)),
+        "days": Table(columns(user_id=LONG, date=DATE), part="trunc(date, 'month')"),
         "steps": Table(columns(date=DATE, dau=LONG, mau=LONG), key=("date",)),
         "series": Table(SERIES, key=("date",)),
     }
     store = Store(spark, target or scratch_folder(spark, "audience"), tables)
-    spans, reach = {"dau": 1, "mau": ACTIVE_DAYS}, timedelta(days=ACTIVE_DAYS)
+    spans = {"dau": 1, "mau": ACTIVE_DAYS}
+    within_reach = F.transform(F.sequence(F.lit(-ACTIVE_DAYS), F.lit(ACTIVE_DAYS)), lambda by: F.date_add("date", by))
 
     def step(todos: DataFrame) -> dict[str, Patch]:
         seen = materialize(active_days(todos))
-        first_day, last_day = seen.agg(F.min("date"), F.max("date")).first()
-        if first_day is None:
-            return {}
-        nearby = store.read("days").where(F.col("date").between(first_day - reach, last_day + reach))
+        nearby = store.read("days", near=seen.select("date").distinct().select(F.explode(within_reach).alias("date")))
         known = nearby.join(seen.select("user_id").distinct(), "user_id", "left_semi")
         new = seen.join(known, ["user_id", "date"], "left_anti")
         without = audience_changes(known, spans).withColumns({count: -F.col(count) for count in spans})
@@ -72,7 +70,8 @@ def stream_user_lifecycle(
     A late todo can undo a churn or move a start, so each batch replaces all events of its users. The
     churn after a user's last day is stored ahead of time, and so takes effect without a further todo.
     """
-    store = Store(spark, target or scratch_folder(spark, "lifecycle"), {"events": Table(EVENTS, key=("user_id",))})
+    tables = {"events": Table(EVENTS, ("user_id",), USER_RANGES)}
+    store = Store(spark, target or scratch_folder(spark, "lifecycle"), tables)
     calendars = (
         arriving(spark, source, "app_todos", pace)
         .groupBy(F.col("creator_id").alias("user_id"))
@@ -91,7 +90,7 @@ def stream_new_user_4oo7(
 
     Sign-ups and todos meet in one aggregation by user rather than in a join, so either may come first.
     """
-    tables = {"activation": Table(ACTIVATION, key=("user_id",))}
+    tables = {"activation": Table(ACTIVATION, ("user_id",), USER_RANGES)}
     store = Store(spark, target or scratch_folder(spark, "activation"), tables)
     is_insert = F.col("op") == "insert"
     sign_ups = (

@@ -7,11 +7,14 @@ from tallyhouse.operators.constraints import LOADED, with_outcome
 from tallyhouse.operators.frames import stack
 from tallyhouse.schemas import TABLES, TODO
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 from tallyhouse.sources.tables import Source, read_table
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
 
-LOAD_TABLES = {"todos": Table(TABLES[TODO.staged_table]), "quarantine": Table(TABLES[TODO.quarantine_table])}
+LOAD_TABLES = {
+    "todos": Table(TABLES[TODO.staged_table], part=id_ranges("row_no")),
+    "quarantine": Table(TABLES[TODO.quarantine_table], part=id_ranges("row_no")),
+}
 
 
 def stream_load_todos(

@@ -7,11 +7,11 @@ active user in one value of one task, so they are stored as tallies, one row eac
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.tallies import TALLIED, TALLIES, daily_rows, tally, updated_tallies
-from tallyhouse.plans.changes.summaries import Summary
-from tallyhouse.schemas import DAILY_MART, DATE, LONG, columns
+from tallyhouse.operators.tallies import TALLIED, daily_rows, tally, updated_tallies
+from tallyhouse.plans.changes.summaries import STORED_DAILY_MART, Summary, tallies_beside
+from tallyhouse.schemas import DATE, LONG, columns
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import USER_RANGES, Patch, Store, Table
 from tallyhouse.sources.tables import Source, read_table
 from tallyhouse.streaming.runner import Pace, arriving, run_stream
 
@@ -23,16 +23,15 @@ def stream_daily_user_todo(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the daily activity mart current from arriving todos; it always equals the nightly mart of them."""
-    tables = {"tallies": Table(TALLIES), "daily": Table(DAILY_MART, key=("user_id", "date"))}
+    tables = {"tallies": tallies_beside(STORED_DAILY_MART), "daily": STORED_DAILY_MART}
     store = Store(spark, target or scratch_folder(spark, "daily"), tables)
 
     def step(todos: DataFrame) -> dict[str, Patch]:
         added = materialize(tally(todos))
-        first_day, last_day = added.agg(F.min("date"), F.max("date")).first()
-        nearby = store.read("tallies").where(F.col("date").between(first_day, last_day))
-        tallies = updated_tallies(nearby, added, added.select("user_id", "date").distinct())
+        touched = added.select("user_id", "date").distinct()
+        tallies = materialize(updated_tallies(store.read("tallies", near=added), added, touched))
         daily = daily_rows(tallies, read_table(spark, source, "app_users"), corrected=False)
-        return {"tallies": Patch(added), "daily": Patch(daily)}
+        return {"tallies": Patch(tallies), "daily": Patch(daily)}
 
     run_stream(arriving(spark, source, "app_todos", pace).select(*TALLIED.names), store, step, pace)
     return store.read("daily")
@@ -46,8 +45,8 @@ def stream_dim_user(
     Totals are put together from one row per user and list, so a change by a very active user regroups
     the days of one list and not their whole history.
     """
-    by_list = Summary("list_totals", Table(LIST_TOTALS, key=("user_id", "list_id")), _list_totals)
-    totals = Summary("totals", Table(USER_TOTALS, key=("user_id",)), _user_totals, base=by_list)
+    by_list = Summary("list_totals", Table(LIST_TOTALS, ("user_id", "list_id"), USER_RANGES), _list_totals)
+    totals = Summary("totals", Table(USER_TOTALS, ("user_id",), USER_RANGES), _user_totals, base=by_list)
     target = target or scratch_folder(spark, "totals")
     store = totals.open(spark, target, lambda: read_table(spark, source, "app_todos"))
     run_stream(arriving(spark, source, "todo_changes", pace), store, lambda feed: totals.patches(store, feed), pace)

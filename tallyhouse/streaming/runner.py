@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLES
+from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Patch, Store
-from tallyhouse.sources.tables import Source, conform, table_path
+from tallyhouse.sources.tables import Source, catalog_name, conform, table_path
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,17 @@ def arriving(spark: SparkSession, source: Source, name: str, pace: Pace) -> Data
     if isinstance(source, Mapping):
         return conform(source[name], TABLES[name])
     # By default Spark silently skips a file that was written over a week before the newest one.
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # A plain path must be a folder. As a pattern, it also matches a table that is a single file.
-    folder, _, table = table_path(source, name).rpartition("/")
-    return reader.parquet(f"{folder}/{{{table}}}")
+    if table := catalog_name(source, name):
+        return conform(reader.table(table), TABLES[name])
+    path = table_path(source, name)
+    if FileSystem(spark, path).is_file(path):
+        # A stream's path must be a folder or a pattern.
+        folder, _, file = path.rpartition("/")
+        path = f"{folder}/{{{file}}}"
+    return conform(reader.schema(TABLES[name]).parquet(path), TABLES[name])
 
 
 def run_stream(stream: DataFrame, store: Store, step: Callable[[DataFrame], Mapping[str, Patch]], pace: Pace) -> None:

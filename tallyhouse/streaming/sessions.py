@@ -32,18 +32,19 @@ def stream_user_sessions(
 
     A late todo can lengthen a session or unite two; the sessions it supersedes are removed.
     """
-    tables = {"stretches": Table(STRETCHES, key=(*SESSION_KEY, "list_id")), "sessions": Table(SESSIONS, SESSION_KEY)}
+    month = "trunc(date(session_start), 'month')"
+    tables = {"stretches": Table(STRETCHES, SESSION_KEY, month), "sessions": Table(SESSIONS, SESSION_KEY, month)}
     store = Store(spark, target or scratch_folder(spark, "sessions"), tables)
 
     def step(todos: DataFrame) -> dict[str, Patch]:
         added = materialize(_first_stretches(todos))
         reached = materialize(_within_reach(store.read("sessions"), added))
-        reopened = materialize(restrict(store.read("stretches"), reached))
+        reopened = materialize(restrict(store.read("stretches", near=reached), reached))
         stretches = materialize(_merged(stack([added, reopened])))
         sessions = stretches.groupBy(*SESSION_KEY).agg(
             F.max("last_at").alias("session_end"), F.sum("todos").alias("todos"), F.count("list_id").alias("lists")
         )
-        return {"stretches": Patch(stretches, drop=reopened), "sessions": Patch(sessions, drop=reached)}
+        return {"stretches": Patch(stretches, drop=reached), "sessions": Patch(sessions, drop=reached)}
 
     todos = arriving(spark, source, "app_todos", pace).select("creator_id", "created_at", "list_id")
     run_stream(todos, store, step, pace)

@@ -1,4 +1,6 @@
 import random
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,16 +15,19 @@ from tests.stopping import stopped_at
 
 
 @pytest.mark.parametrize(
-    ("name", "snapshot", "feed"),
-    [("merge_todo_changes", "app_todos", "todo_changes"), ("merge_user_history", "app_users", "user_changes")],
+    ("name", "feed"),
+    [
+        ("merge_todo_changes", "todo_changes"),
+        ("refresh_from_changes", "todo_changes"),
+        ("merge_user_history", "user_changes"),
+    ],
 )
-def test_merging_in_shuffled_pieces_with_a_stop_and_a_rerun(spark, awkward, target, tmp_path, name, snapshot, feed):
+def test_merging_in_shuffled_pieces_with_a_stop_and_a_rerun(spark, awkward, target, tmp_path, name, feed):
     changes = read_rows(awkward, feed)
     random.Random(0).shuffle(changes)
-    pieces = [
-        write_source(tmp_path / str(number), **{snapshot: read_rows(awkward, snapshot), feed: changes[number::3]})
-        for number in range(3)
-    ]
+    changes[0]["arrived_at"] = datetime(2999, 1, 1)
+    snapshot = {table: read_rows(awkward, table) for table in ("app_users", "app_todos")}
+    pieces = [write_source(tmp_path / str(number), **snapshot, **{feed: changes[number::3]}) for number in range(3)]
     JOBS[name](spark, pieces[0], target)
     with stopped_at(FileSystem, "create_json"):
         JOBS[name](spark, pieces[1], target)
@@ -58,13 +63,20 @@ def test_the_mart_follows_a_growing_feed_through_stops(spark, awkward, target, t
     assert_matches_definition(refresh_from_changes(spark, source, target), "refresh_from_changes", source)
 
 
-def test_a_run_writes_only_the_days_that_its_changes_touch(spark, target, tmp_path):
+def test_a_run_reads_and_writes_only_the_days_that_its_changes_touch(spark, target, tmp_path):
     todos = [todo(number, created_at=f"2024-01-{number:02d}") for number in range(1, 21)]
     source = write_source(tmp_path, app_users=[user(1)], app_todos=todos, todo_changes=[])
     files_before = set(refresh_from_changes(spark, source, target).inputFiles())
     write_source(source, todo_changes=[change(1, "update", todo(3, created_at="2024-01-05"))])
-    mart = refresh_from_changes(spark, source, target)
+    other_days = {file: file.read_bytes() for file in Path(target).glob("*/*/part=2024-01-1?/*.parquet")}
+    assert len(other_days) == 20
+    for file in other_days:
+        file.write_text("Made unreadable for the test.")
+    refresh_from_changes(spark, source, target)
+    for file, content in other_days.items():
+        file.write_bytes(content)
+    mart = Store(spark, target).read("daily")
     assert mart.count() == 19
-    assert files_before < set(mart.inputFiles())
+    assert len(files_before & set(mart.inputFiles())) == 18
     written = spark.read.parquet(*(set(mart.inputFiles()) - files_before))
-    assert [day.day for (day,) in rows_of(written.select("date").distinct())] == [3, 5]
+    assert [day.day for (day,) in rows_of(written.select("date").distinct())] == [5]

@@ -3,14 +3,13 @@ import random
 import pytest
 
 from tallyhouse.schemas import LONG, columns
-from tallyhouse.sources import store as stores
 from tallyhouse.sources.files import FileSystem
-from tallyhouse.sources.store import Patch, Store, Table
+from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 from tests.comparing import rows_of
 from tests.stopping import stopped_at
 
 PAIRS = columns(key=LONG, value=LONG)
-TABLES = {"keyed": Table(PAIRS, key=("key",)), "log": Table(PAIRS)}
+TABLES = {"keyed": Table(PAIRS, ("key",), id_ranges("key", 100)), "log": Table(PAIRS)}
 
 
 @pytest.fixture
@@ -18,8 +17,7 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), PAIRS).coalesce(1)
 
 
-def test_random_patches_behave_like_a_dictionary_while_layers_are_folded(spark, target, pairs, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_LAYERS", 3)
+def test_random_patches_behave_like_a_dictionary(spark, target, pairs):
     dice, store = random.Random(0), Store(spark, target, TABLES)
     expected, logged = {key: dice.getrandbits(60) for key in range(400)}, 0
     store.commit({"keyed": Patch(pairs(*expected.items()))})
@@ -55,3 +53,15 @@ def test_a_second_writer_and_another_job_are_refused(spark, target, pairs):
         Store(spark, target, {"log": Table(PAIRS)})
     with pytest.raises(FileNotFoundError):
         Store(spark, f"{target}/elsewhere")
+
+
+def test_only_touched_parts_are_rewritten_and_reading_is_a_plain_scan(spark, target, pairs, as_if_large, capsys):
+    store = Store(spark, target, TABLES)
+    store.commit({"keyed": Patch(pairs((1, 1), (101, 1), (201, 1)))})
+    untouched = store.read("keyed", near=pairs((250, 0))).inputFiles()
+    store.commit({"keyed": Patch(pairs((1, 2)), drop=pairs((101, 0)))})
+    files = store.read("keyed").inputFiles()
+    assert len(files) == 2 and len(untouched) == 1 and set(untouched) < set(files)
+    assert rows_of(spark.read.parquet(*files)) == [(1, 2), (201, 1)]
+    store.read("keyed").explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -14,7 +14,7 @@ from tallyhouse.streaming.engagement import stream_user_lifecycle
 from tallyhouse.streaming.loading import stream_load_todos
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.sessions import stream_user_sessions
-from tests.building import change, read_rows, staged, todo, todo_list, user, write_source
+from tests.building import change, read_rows, staged, todo, todo_list, user, write_by_month, write_source
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import stopped_at
 
@@ -137,3 +137,12 @@ def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, target, tmp_path
         finally:
             query.stop()
     assert rows_of(job.result().where("event = 'started'").select("user_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("name", [name for name, (arriving, *_) in STREAMS.items() if arriving == ["app_todos"]])
+def test_month_partitions_and_placeholder_dates_give_the_rows_of_a_flat_table(spark, tmp_path, name):
+    days = ["0001-01-01", "2024-01-31", "2024-02-01", "9999-12-31"]
+    todos = [todo(id, created_at=day) for id, day in enumerate(days)]
+    flat = write_source(tmp_path / "flat", app_users=[user(1)], app_todos=todos)
+    by_month = JOBS[name](spark, write_by_month(spark, flat, tmp_path / "months"), pace=Pace(files_per_batch=2))
+    assert_matches_definition(by_month, name, flat)
