@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import ACTIVATION_DAYS, FIRST_WEEK_DAYS, TODAY
 from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import active_days, in_first_week
-from tallyhouse.schemas import TODO, USER
+from tallyhouse.plans.kpis.activity import read_activity
+from tallyhouse.schemas import USER
 from tallyhouse.sources.tables import Source, read_before
 
 NEW_USER_DAYS = 7
@@ -28,7 +29,7 @@ def new_registrations(
 
 
 def new_user_4oo7(
-    spark: SparkSession, source: Source, *, today: date = TODAY, cohort_days: int = COHORT_DAYS
+    spark: SparkSession, source: Source, *, today: date = TODAY, cohort_days: int = COHORT_DAYS, mart: str | None = None
 ) -> DataFrame:
     """Activation of new users: who was active on four out of their first seven days.
 
@@ -39,7 +40,7 @@ def new_user_4oo7(
         .select(F.col("id").alias("user_id"), day_of("registration_dt").alias("registration_date"))
         .where(F.col("registration_date") <= days_before(today, FIRST_WEEK_DAYS))
     )
-    todos = read_before(spark, source, TODO, today, cohort_days)
+    todos = read_activity(spark, source, mart, today, cohort_days)
     return (
         cohort.join(active_days(todos), "user_id", "left")
         .groupBy("user_id", "registration_date")

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import ACTIVE_DAYS, TODAY
 from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import has_churned, last_active
-from tallyhouse.schemas import TODO
-from tallyhouse.sources.tables import Source, read_before
+from tallyhouse.plans.kpis.activity import read_activity
+from tallyhouse.sources.tables import Source
 
 
-def dau(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
+def dau(spark: SparkSession, source: Source, *, today: date = TODAY, mart: str | None = None) -> DataFrame:
     """Daily active users: how many users wrote a todo yesterday."""
-    todos = read_before(spark, source, TODO, today, days=1)
+    todos = read_activity(spark, source, mart, today, days=1)
     return todos.agg(F.lit(days_before(today, 1)).alias("date"), F.count_distinct("creator_id").alias("dau"))
 
 
-def mau(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
+def mau(
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS, mart: str | None = None
+) -> DataFrame:
     """Monthly active users: how many users wrote a todo in the ``days`` days up to yesterday."""
-    todos = read_before(spark, source, TODO, today, days)
+    todos = read_activity(spark, source, mart, today, days)
     return todos.agg(
         F.lit(days_before(today, days)).alias("first_date"),
         F.lit(days_before(today, 1)).alias("last_date"),
@@ -28,28 +30,34 @@ def mau(spark: SparkSession, source: Source, *, today: date = TODAY, days: int =
     )
 
 
-def stickiness(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
+def stickiness(
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS, mart: str | None = None
+) -> DataFrame:
     """Daily active users as a share of monthly active users; null if there are none."""
-    todos = read_before(spark, source, TODO, today, days)
+    todos = read_activity(spark, source, mart, today, days)
     yesterday = F.col("last_active_date") == days_before(today, 1)
     counts = last_active(todos).agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau"))
     return counts.withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
-def churned_users(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
+def churned_users(
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS, mart: str | None = None
+) -> DataFrame:
     """Users who were once active but not in the last ``days`` days, with their last active day."""
-    users = last_active(read_before(spark, source, TODO, today))
+    users = last_active(read_activity(spark, source, mart, today))
     return users.where(has_churned(F.col("last_active_date"), today, days))
 
 
-def returned_users(spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS) -> DataFrame:
+def returned_users(
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = ACTIVE_DAYS, mart: str | None = None
+) -> DataFrame:
     """Users who came back in the last ``days`` days after at least as many idle ones."""
-    users = user_standing(read_before(spark, source, TODO, today), today, days)
+    users = user_standing(read_activity(spark, source, mart, today), today, days)
     return users.where("returned").select("user_id", F.col("first_recent_date").alias("return_date"), "gap_days")
 
 
 def user_standing(todos: DataFrame, today: date, days: int) -> DataFrame:
-    """Everything that the KPIs ask about a user, from one aggregation of the todos before today.
+    """Everything that the KPIs ask about a user, from one aggregation of the activity before today.
 
     The reporting period is as long as the pause that makes a return, so only a user's first day in
     the period can be one. That needs no window over their days.
@@ -59,8 +67,8 @@ def user_standing(todos: DataFrame, today: date, days: int) -> DataFrame:
     first_recent = F.min(F.when(is_recent, day))
     users = todos.groupBy(F.col("creator_id").alias("user_id"))
     return users.agg(
-        F.count("*").alias("todos"),
-        F.count_if("is_finished").alias("finished"),
+        F.sum("todos").alias("todos"),
+        F.sum("finished").alias("finished"),
         F.max(day).alias("last_active_date"),
         first_recent.alias("first_recent_date"),
         F.date_diff(first_recent, F.max(F.when(~is_recent, day))).alias("gap_days"),

@@ -9,6 +9,7 @@ from tallyhouse.defaults import LAUNCH_DAY, TODAY
 from tallyhouse.functions.dates import day_of, days_before
 from tallyhouse.operators.activity import active_days
 from tallyhouse.operators.calendars import daily_totals, to_date_total
+from tallyhouse.plans.kpis.activity import read_activity
 from tallyhouse.schemas import TODO
 from tallyhouse.sources.tables import Source, read_before
 
@@ -16,10 +17,10 @@ CHART_DAYS = 30
 
 
 def active_users_series(
-    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = CHART_DAYS
+    spark: SparkSession, source: Source, *, today: date = TODAY, days: int = CHART_DAYS, mart: str | None = None
 ) -> DataFrame:
     """Active users on each of the last ``days`` days, 0 on quiet ones."""
-    todos = read_before(spark, source, TODO, today, days)
+    todos = read_activity(spark, source, mart, today, days)
     visits = active_days(todos).select("date", F.lit(1).alias("active_users"))
     return daily_totals(visits, days_before(today, days), days_before(today, 1))
 

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ACTIVE_DAYS, TODAY
 from tallyhouse.functions.dates import days_before, in_last_days
 from tallyhouse.operators.activity import has_churned
 from tallyhouse.operators.frames import one_row
+from tallyhouse.plans.kpis.activity import read_activity
 from tallyhouse.plans.kpis.adoption import COHORT_DAYS, NEW_USER_DAYS, new_user_4oo7
 from tallyhouse.plans.kpis.audience import user_standing
 from tallyhouse.plans.kpis.usage import count_before
-from tallyhouse.schemas import LIST, TODO, USER
+from tallyhouse.schemas import LIST, USER
 from tallyhouse.sources.tables import Source, read_before
 
 
@@ -24,13 +25,15 @@ def kpi_report(
     active_days: int = ACTIVE_DAYS,
     new_user_days: int = NEW_USER_DAYS,
     cohort_days: int = COHORT_DAYS,
+    mart: str | None = None,
 ) -> DataFrame:
     """All ten main product KPIs for one day, in one row.
 
-    The history of todos is aggregated once for all of them; activation reads the last weeks again.
+    The history of todos, or the stored ``mart`` in its place, is aggregated once for all of them;
+    activation reads the last weeks again. Of the marts, only the corrected one gives ``finished_pct``.
     """
     churned = has_churned(F.col("last_active_date"), today, active_days)
-    audience = user_standing(read_before(spark, source, TODO, today), today, active_days).agg(
+    audience = user_standing(read_activity(spark, source, mart, today), today, active_days).agg(
         F.count_if(F.col("last_active_date") == days_before(today, 1)).alias("dau"),
         F.count_if(~churned).alias("mau"),
         F.count_if(churned).alias("churned"),
@@ -42,10 +45,15 @@ def kpi_report(
         F.count("*").alias("users"),
         F.count_if(in_last_days("registration_dt", today, new_user_days)).alias("new_users"),
     )
-    activation = new_user_4oo7(spark, source, today=today, cohort_days=cohort_days).agg(
+    activation = new_user_4oo7(spark, source, today=today, cohort_days=cohort_days, mart=mart).agg(
         F.count("*").alias("cohort_users"), F.count_if("activated").alias("activated_users")
     )
-    return one_row(audience, accounts, activation, count_before(spark, source, LIST, today)).select(
+    return one_row(audience, accounts, activation, count_before(spark, source, LIST, today)).select(report_columns())
+
+
+def report_columns() -> list[Column | str]:
+    """The KPIs, from the counts that they are made of."""
+    return [
         "dau",
         "mau",
         "new_users",
@@ -57,4 +65,4 @@ def kpi_report(
         F.try_divide(100 * F.col("finished"), "todos").alias("finished_pct"),
         "cohort_users",
         "activated_users",
-    )
+    ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.operators.frames import one_row
+from tallyhouse.plans.kpis.activity import read_activity
 from tallyhouse.schemas import LIST, TODO, USER, Entity
 from tallyhouse.sources.tables import Source, read_before
 
@@ -17,9 +18,12 @@ def avg_lists_per_user(spark: SparkSession, source: Source, *, today: date = TOD
     return counts.withColumn("avg_lists", F.try_divide("lists", "users"))
 
 
-def avg_todos_per_user(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
+def avg_todos_per_user(
+    spark: SparkSession, source: Source, *, today: date = TODAY, mart: str | None = None
+) -> DataFrame:
     """Todos per registered user, counting users without any."""
-    counts = one_row(count_before(spark, source, USER, today), count_before(spark, source, TODO, today))
+    todos = read_activity(spark, source, mart, today).agg(F.coalesce(F.sum("todos"), F.lit(0)).alias("todos"))
+    counts = one_row(count_before(spark, source, USER, today), todos)
     return counts.withColumn("avg_todos", F.try_divide("todos", "users"))
 
 

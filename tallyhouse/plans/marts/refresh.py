@@ -1,10 +1,10 @@
 """Keeping the stored marts up to date.
 
 Every job here takes the warehouse ``namespace`` and, should it have to be created, its
-``location``. Without a namespace the marts go to scratch space.
+``location``. Without a namespace the marts go to scratch space. A daily mart is partitioned by day.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +12,25 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import on_days
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import estimated_bytes
 from tallyhouse.operators.tallies import date_by_registration
 from tallyhouse.plans.marts.tables import daily_mart, user_dimension
-from tallyhouse.schemas import DAILY_MART, USER_DIMENSION
+from tallyhouse.schemas import DAILY_MART, TODO, USER_DIMENSION
 from tallyhouse.sources.catalog import CatalogTable, ensure_namespace
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.sources.tables import Source, read_before, read_table
 
 DAILY_TABLE = "agg_daily_user_todo"
+CORRECTED_TABLE = "agg_daily_user_todo_corrected"
 DIMENSION_TABLE = "dim_user"
 
-# Below this size of the todos, a partition per day would only make a thousand tiny files.
-PARTITION_FROM_BYTES = 16 * 2**30
-
 
 def refresh_warehouse(
-    spark: SparkSession,
-    source: Source,
-    namespace: str | None = None,
-    *,
-    location: str | None = None,
-    by_day: bool | None = None,
+    spark: SparkSession, source: Source, namespace: str | None = None, *, location: str | None = None
 ) -> DataFrame:
     """The nightly job: rebuild the daily mart, then the user dimension from it; returns both, stacked.
 
     Each step replaces all rows of its table, so the job can be run again after a stop at any point.
-    ``by_day`` says whether a new daily mart is partitioned by day; by default a large one is.
     """
-    daily = _rebuild_daily_mart(spark, source, ensure_namespace(spark, namespace, location), by_day)
+    daily = rebuild_daily_mart(spark, source, ensure_namespace(spark, namespace, location))
     dimension = _rebuild_dimension(daily)
     shared_names = ("mart", "user_id", "registration_dt", "date", "todos", "lists", "finished")
     return stack(mart.read().select(F.lit(mart.name), "*").toDF(*shared_names) for mart in (daily, dimension))
@@ -51,17 +42,17 @@ def agg_daily_user_todo(
     namespace: str | None = None,
     *,
     location: str | None = None,
-    by_day: bool | None = None,
+    corrected: bool = False,
 ) -> DataFrame:
-    """Rebuild the daily activity mart alone and return it as stored."""
-    return _rebuild_daily_mart(spark, source, ensure_namespace(spark, namespace, location), by_day).read()
+    """Rebuild the daily activity mart alone, or the ``corrected`` one beside it, and return it as stored."""
+    return rebuild_daily_mart(spark, source, ensure_namespace(spark, namespace, location), corrected=corrected).read()
 
 
 def dim_user(
     spark: SparkSession, source: Source, namespace: str | None = None, *, location: str | None = None
 ) -> DataFrame:
     """Rebuild the user dimension from the stored daily mart, which is built first if there is none."""
-    daily = _stored_daily_mart(spark, source, ensure_namespace(spark, namespace, location), by_day=None)
+    daily = _stored_daily_mart(spark, source, ensure_namespace(spark, namespace, location))
     return _rebuild_dimension(daily).read()
 
 
@@ -77,34 +68,33 @@ def refresh_date_range(
     """Rebuild chosen days of the stored daily mart from the todos and their change feed; returns the mart.
 
     Days of the range that have lost all their todos are cleared, and all other days keep their rows.
-    A mart that doesn't exist yet is first built whole, partitioned by day.
+    A mart that doesn't exist yet is first built whole.
     """
     if first_day > last_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
-    daily = _stored_daily_mart(spark, source, ensure_namespace(spark, namespace, location), by_day=True)
+    daily = _stored_daily_mart(spark, source, ensure_namespace(spark, namespace, location))
     users = read_table(spark, source, "app_users")
-    todos = apply_changes(read_table(spark, source, "app_todos"), read_table(spark, source, "todo_changes"))
-    in_range = date_by_registration(todos, users).where(on_days("created_at", first_day, last_day))
-    daily.replace_days(daily_mart(in_range, users), "date", first_day, last_day)
+    # Stored todos always have a time, so only the range's are read; a change brings all values of its own.
+    stored = read_before(spark, source, TODO, last_day + timedelta(days=1), (last_day - first_day).days + 1)
+    todos = apply_changes(stored, date_by_registration(read_table(spark, source, "todo_changes"), users))
+    daily.replace_days(daily_mart(todos.where(on_days("created_at", first_day, last_day)), users), first_day, last_day)
     return daily.read()
 
 
-def _daily_table(spark: SparkSession, source: Source, namespace: str, by_day: bool | None) -> CatalogTable:
-    if by_day is None:
-        by_day = estimated_bytes(read_table(spark, source, "app_todos")) >= PARTITION_FROM_BYTES
-    return CatalogTable(spark, namespace, DAILY_TABLE, DAILY_MART).ensure(["date"] if by_day else [])
+def daily_table(spark: SparkSession, namespace: str, *, corrected: bool = False) -> CatalogTable:
+    return CatalogTable(spark, namespace, CORRECTED_TABLE if corrected else DAILY_TABLE, DAILY_MART, day="date")
 
 
-def _rebuild_daily_mart(spark: SparkSession, source: Source, namespace: str, by_day: bool | None) -> CatalogTable:
-    rows = daily_mart(read_table(spark, source, "app_todos"), read_table(spark, source, "app_users"))
-    daily = _daily_table(spark, source, namespace, by_day)
-    daily.replace_rows(rows)
+def rebuild_daily_mart(spark: SparkSession, source: Source, namespace: str, *, corrected: bool = False) -> CatalogTable:
+    todos, users = read_table(spark, source, "app_todos"), read_table(spark, source, "app_users")
+    daily = daily_table(spark, namespace, corrected=corrected).ensure()
+    daily.replace_rows(daily_mart(todos, users, corrected=corrected))
     return daily
 
 
-def _stored_daily_mart(spark: SparkSession, source: Source, namespace: str, by_day: bool | None) -> CatalogTable:
-    daily = _daily_table(spark, source, namespace, by_day)
-    return daily if daily.has_files() else _rebuild_daily_mart(spark, source, namespace, by_day)
+def _stored_daily_mart(spark: SparkSession, source: Source, namespace: str) -> CatalogTable:
+    daily = daily_table(spark, namespace).ensure()
+    return daily if daily.has_files() else rebuild_daily_mart(spark, source, namespace)
 
 
 def _rebuild_dimension(daily: CatalogTable) -> CatalogTable:

@@ -1,7 +1,6 @@
 """Parquet tables in the session's catalog, where SQL users and reporting tools find the marts."""
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from threading import Lock
@@ -47,6 +46,8 @@ class CatalogTable:
     namespace: str
     name: str
     schema: StructType
+    day: str | None = None
+    """The date column by which the table is partitioned, if it is."""
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -57,26 +58,27 @@ class CatalogTable:
     def has_files(self) -> bool:
         return bool(self.read().inputFiles())
 
-    def ensure(self, partition_by: Sequence[str] = ()) -> "CatalogTable":
-        """Create the table if it is absent.
+    def ensure(self) -> "CatalogTable":
+        """Create the table if it is absent. One that is stored in another layout is refused.
 
-        Files that an earlier application left in the table's folder are taken over with the layout
-        they have, so the table outlives a catalog that is only kept in memory.
+        Files that an earlier application left in the table's folder are taken over, so the table
+        outlives a catalog that is only kept in memory.
         """
+        wanted = [self.day] if self.day else []
         if self.spark.catalog.tableExists(str(self)):
+            self._require_layout(self._partition_columns(), wanted)
             return self
         folder = f"{unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)}/{self.name}"
         files = FileSystem(self.spark, folder)
         files.make_folder(folder)
-        found = files.names(folder)
-        if found:
-            partition_by = sorted({name.partition("=")[0] for name in found if "=" in name})
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if found := files.names(folder):
+            self._require_layout(sorted({name.partition("=")[0] for name in found if "=" in name}), wanted)
+        layout = f"PARTITIONED BY ({self.day})" if self.day else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self} ({self.schema.toDDL()}) "
             f"USING parquet {layout} LOCATION '{self.name}'"
         )
-        if found and partition_by:
+        if found and self.day:
             self.spark.catalog.recoverPartitions(str(self))
         return self
 
@@ -89,36 +91,31 @@ class CatalogTable:
         with scratch_scope():
             self._overwrite(materialize(rows) if self.has_files() else rows, "static")
 
-    def replace_days(self, rows: DataFrame, column: str, first_day: date, last_day: date) -> None:
-        """Give a range of days the rows that ``rows`` has for it, and keep all other days as they are.
-
-        In a table partitioned by ``column`` the other days' files are not touched. A table without
-        partitions is written anew.
-        """
-        in_range = F.col(column).between(first_day, last_day)
-        if self._partition_columns() != [column]:
-            kept = self.read().where(~in_range | F.col(column).isNull())
-            self.replace_rows(kept.unionByName(rows.where(in_range)))
-            return
+    def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
+        """Give a range of days the rows that ``rows`` has for it. The other days' files are not touched."""
+        in_range = F.col(self.day).between(first_day, last_day)
         with scratch_scope():
             rebuilt = materialize(rows.where(in_range))
-            stored_days = self.read().where(in_range).select(column).distinct()
-            emptied = stored_days.subtract(rebuilt.select(column).distinct()).collect()
+            stored_days = self.read().where(in_range).select(self.day).distinct()
+            emptied = stored_days.subtract(rebuilt.select(self.day).distinct()).collect()
             self._overwrite(rebuilt, "dynamic")
             # A dynamic overwrite only reaches the days for which it has rows.
             nulls = ", ".join("NULL" for _ in self.schema.names[1:])
             for (day,) in emptied:
-                self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({column} = '{day}') SELECT {nulls} LIMIT 0")
+                self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({self.day} = '{day}') SELECT {nulls} LIMIT 0")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        partition_by = self._partition_columns()
-        if partition_by:
-            # Each task writes a few neighbouring partitions, and a large one is shared by several tasks.
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *partition_by, self.schema.names[0])
+        if self.day:
+            # Each task writes a few neighbouring days, and a large one is shared by several tasks.
+            rows = rows.repartitionByRange(shuffle_partitions(self.spark), self.day, self.schema.names[0])
         # insertInto matches columns by position, and takes the overwrite mode from the session only.
         with _overwrite_mode_in_use, setting(self.spark, _OVERWRITE_MODE, mode):
             rows.select(*self.spark.table(str(self)).columns).write.insertInto(str(self), overwrite=True)
 
+    def _require_layout(self, found: list[str], wanted: list[str]) -> None:
+        if found != wanted:
+            raise ValueError(f"{self} is partitioned by {found} instead of {wanted}; rebuild it in a new location")
+
     def _partition_columns(self) -> list[str]:
         # They are described last, under a heading. catalog.listColumns would take a Spark job per column.
         lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect()]

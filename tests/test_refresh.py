@@ -4,10 +4,13 @@ from uuid import uuid4
 
 import pytest
 
+from tallyhouse.plans.kpis.audience import dau
+from tallyhouse.plans.kpis.stored import refresh_kpi_history
 from tallyhouse.plans.marts import refresh
+from tallyhouse.plans.marts.reconcile import reconcile_daily_mart
 from tallyhouse.session import setting
 from tallyhouse.sources.catalog import CatalogTable
-from tests.building import change, todo, user, write_source
+from tests.building import change, todo, user, write_by_month, write_source
 from tests.comparing import assert_matches_definition, rows_of
 from tests.stopping import stopped_at
 
@@ -33,9 +36,8 @@ def four_days(tmp_path) -> str:
     )
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_nothing_of_an_earlier_refresh_survives(spark, awkward, four_days, warehouse, by_day):
-    refresh.refresh_warehouse(spark, awkward, by_day=by_day, **warehouse)
+def test_nothing_of_an_earlier_refresh_survives(spark, awkward, four_days, warehouse):
+    refresh.refresh_warehouse(spark, awkward, **warehouse)
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         marts = refresh.refresh_warehouse(spark, four_days, **warehouse)
     assert_matches_definition(marts, "refresh_warehouse", four_days)
@@ -50,9 +52,8 @@ def test_a_failed_step_stops_the_next_and_a_rerun_completes_both(spark, small, w
     assert_matches_definition(refresh.refresh_warehouse(spark, small, **warehouse), "refresh_warehouse", small)
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_an_unreadable_source_leaves_yesterdays_marts_in_place(spark, four_days, warehouse, by_day):
-    refresh.refresh_warehouse(spark, four_days, by_day=by_day, **warehouse)
+def test_an_unreadable_source_leaves_yesterdays_marts_in_place(spark, four_days, warehouse):
+    refresh.refresh_warehouse(spark, four_days, **warehouse)
     Path(four_days, "app_todos.parquet", "broken.parquet").write_text("Made unreadable for the test.")
     with pytest.raises(Exception, match="broken.parquet"):
         refresh.refresh_warehouse(spark, four_days, **warehouse)
@@ -65,17 +66,15 @@ def test_the_dimension_comes_from_the_stored_mart(spark, small, four_days, wareh
     assert_matches_definition(refresh.dim_user(spark, small, **warehouse), "dim_user", four_days)
 
 
-def test_a_large_mart_is_partitioned_by_day(spark, four_days, warehouse, monkeypatch):
-    monkeypatch.setattr(refresh, "PARTITION_FROM_BYTES", 1)
+def test_even_a_small_mart_is_partitioned_by_day(spark, four_days, warehouse):
     refresh.agg_daily_user_todo(spark, four_days, **warehouse)
     assert len(list(Path(warehouse["location"]).glob("*/date=*"))) == 4
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_range_refresh_clears_emptied_days_and_keeps_stale_ones_outside(spark, four_days, warehouse, by_day):
-    refresh.agg_daily_user_todo(spark, four_days, by_day=by_day, **warehouse)
+def test_range_refresh_clears_emptied_days_and_keeps_stale_ones_outside(spark, four_days, warehouse):
+    refresh.agg_daily_user_todo(spark, four_days, **warehouse)
     outside = sorted(Path(warehouse["location"]).glob("*/date=2024-01-0[14]/*.parquet"))
-    assert len(outside) == (2 if by_day else 0)
+    assert len(outside) == 2
     for _ in range(2):
         days = {"first_day": date(2024, 1, 2), "last_day": date(2024, 1, 3)}
         mart = refresh.refresh_date_range(spark, four_days, **days, **warehouse)
@@ -90,3 +89,59 @@ def test_bad_arguments_are_refused(spark, small):
         refresh.refresh_warehouse(spark, small, "marts; DROP TABLE x")
     with pytest.raises(ValueError, match="is empty"):
         refresh.refresh_date_range(spark, small, first_day=date(2024, 1, 2), last_day=date(2024, 1, 1))
+
+
+def make_unreadable(folder: str, pattern: str) -> None:
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        file.write_text("Made unreadable for the test: a job that opens this file fails.")
+
+
+def test_range_refresh_reads_only_the_months_of_its_range(spark, four_days, warehouse, tmp_path):
+    write_source(four_days, app_todos=[todo(9, created_at="2023-06-01")])
+    source = write_by_month(spark, four_days, tmp_path / "months")
+    refresh.refresh_warehouse(spark, source, **warehouse)
+    make_unreadable(source, "app_todos.parquet/created_month=2023-*/*.parquet")
+    mart = refresh.refresh_date_range(spark, source, first_day=date(2024, 1, 1), last_day=date(2024, 1, 3), **warehouse)
+    assert rows_of(mart.selectExpr("month(date)", "day(date)", "todo_count")) == [(1, 3, 2), (1, 4, 1), (6, 1, 1)]
+
+
+def test_a_mart_in_another_layout_is_refused_untouched(spark, four_days, warehouse):
+    folder = f"{warehouse['location']}/{refresh.DAILY_TABLE}"
+    spark.range(3).write.parquet(folder)
+    with pytest.raises(ValueError, match="partitioned by"):
+        refresh.refresh_warehouse(spark, four_days, **warehouse)
+    assert spark.read.parquet(folder).count() == 3
+
+
+def test_dau_reads_one_partition_of_the_mart(spark, four_days, warehouse):
+    refresh.agg_daily_user_todo(spark, four_days, **warehouse)
+    make_unreadable(warehouse["location"], "*/date=2024-01-0[124]/*.parquet")
+    mart = f"{warehouse['namespace']}.{refresh.DAILY_TABLE}"
+    assert rows_of(dau(spark, {}, today=date(2024, 1, 4), mart=mart)) == [(date(2024, 1, 3), 1)]
+
+
+def test_kpi_history_in_pieces_from_the_mart_as_it_stands(spark, four_days, warehouse):
+    def days(first: int, last: int) -> dict:
+        return {"first_day": date(2024, 1, first), "last_day": date(2024, 1, last)}
+
+    write_source(four_days, app_lists=[])
+    whole = rows_of(refresh_kpi_history(spark, four_days, **days(1, 9)))
+    assert len(whole) == 9 and rows_of(refresh_kpi_history(spark, four_days, **days(4, 9), **warehouse)) == whole[3:]
+    make_unreadable(four_days, "app_todos.parquet/*")
+    assert rows_of(refresh_kpi_history(spark, four_days, refresh_mart=False, **days(1, 5), **warehouse)) == whole
+
+
+def test_reconciling_takes_the_stored_counts_from_the_mart(spark, four_days, warehouse):
+    stored = rows_of(refresh.agg_daily_user_todo(spark, four_days, corrected=True, **warehouse))
+    write_source(four_days, app_todos=[todo(9, created_at="2024-01-09", is_finished=True)])
+    mart = f"{warehouse['namespace']}.{refresh.CORRECTED_TABLE}"
+    assert [(day.day, *rest) for _, day, *rest in rows_of(reconcile_daily_mart(spark, four_days, mart=mart))] == [
+        (1, "surplus", -1, -1, 0),
+        (2, "surplus", -1, -1, 0),
+        (3, "stale", 1, 0, 0),
+        (4, "stale", 1, 0, 0),
+        (9, "missing", 1, 1, 1),
+    ]
+    assert spark.table(mart).count() == len(stored)

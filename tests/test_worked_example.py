@@ -1,10 +1,14 @@
 """Five users whose marts and KPIs were worked out by hand, with a row on each edge of each date range."""
 
+import inspect
 from datetime import date
 
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.schemas import ENTITIES
+from tallyhouse.sources.catalog import ensure_namespace
+from tallyhouse.sources.tables import read_table
 from tests.building import todo, todo_list, user, write_source
 from tests.comparing import rows_of
 
@@ -46,11 +50,26 @@ def day(month: int, number: int) -> date:
 
 
 @pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
-    source = write_source(tmp_path_factory.mktemp("example"), app_users=USERS, app_lists=LISTS, app_todos=TODOS)
+def source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("example"), app_users=USERS, app_lists=LISTS, app_todos=TODOS)
+
+
+@pytest.fixture(scope="module")
+def run(spark, source):
     return lambda name, **options: rows_of(JOBS[name](spark, source, **options).drop("registration_dt"))
 
 
+@pytest.fixture(scope="module")
+def namespace(spark, source) -> str:
+    """A namespace with the app's tables and both daily marts."""
+    name = ensure_namespace(spark, None)
+    for entity in ENTITIES:
+        read_table(spark, source, entity.table).write.saveAsTable(f"{name}.{entity.table}")
+    for corrected in (False, True):
+        JOBS["agg_daily_user_todo"](spark, f"catalog:{name}", name, corrected=corrected)
+    return name
+
+
 def test_nightly_mart_counts_every_todo_as_finished_and_the_corrected_one_does_not(run):
     nightly = run("agg_daily_user_todo")
     assert nightly[0] == (1, day(1, 29), 3, 2, 3)
@@ -96,8 +115,21 @@ def test_corrected_dimension_does_what_its_names_say(run):
         ),
     ],
 )
-def test_kpi(run, name, expected):
-    assert run(name) == expected
+def test_kpi_from_files_catalog_tables_and_the_mart(spark, run, namespace, name, expected):
+    assert run(name) == rows_of(JOBS[name](spark, f"catalog:{namespace}")) == expected
+    if "mart" in inspect.signature(JOBS[name]).parameters:
+        without_todos = {table: spark.table(f"{namespace}.{table}") for table in ("app_users", "app_lists")}
+        assert rows_of(JOBS[name](spark, without_todos, mart=f"{namespace}.agg_daily_user_todo_corrected")) == expected
+
+
+def test_the_nightly_mart_answers_all_but_the_share_of_finished_todos(run, namespace):
+    mart = f"{namespace}.agg_daily_user_todo"
+    assert run("kpi_report", mart=mart) == [(2, 3, 2, 1, 1, 1.2, 2.6, 2 / 3, None, 2, 1)]
+    assert run("active_users_series", mart=mart) == run("active_users_series")
+
+
+def test_a_stream_reads_a_catalog_table(spark, run, namespace):
+    assert rows_of(JOBS["stream_user_lifecycle"](spark, f"catalog:{namespace}")) == run("stream_user_lifecycle")
 
 
 def test_charts_of_one_week(run):
