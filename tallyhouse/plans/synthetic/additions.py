@@ -26,9 +26,7 @@ def gen_users(
     them unique without comparing the two tables.
     """
     stored = read_table(spark, source, "app_users")
-    used = F.regexp_extract_all(F.concat_ws(" ", *USER.unique), F.lit(r"\.s([0-9]{1,12})(?=\.)")).cast("array<bigint>")
-    (last_series,) = stored.agg(F.max(F.array_max(used))).first()
-    suffix = F.concat_ws(".", F.lit(f"s{(last_series or 0) + 1}"), "id")
+    suffix = F.concat_ws(".", F.lit(f"s{_lowest_free_series(stored)}"), "id")
     return records.make_users(_next_ids(stored, count), seed, today, suffix)
 
 
@@ -68,6 +66,13 @@ def gen_capped_last_login(
     return users.withColumn("last_login_dt", F.least(login, moment(today)))
 
 
+def _lowest_free_series(users: DataFrame) -> int:
+    named = F.regexp_extract_all(F.concat_ws(" ", *USER.unique), F.lit(r"\.s([0-9]+)(?=\.)"))
+    used = users.select(F.explode(named).alias("series")).union(users.sparkSession.range(1).select(F.lit("0")))
+    following = used.select(F.try_add(F.col("series").try_cast("bigint"), F.lit(1)).cast("string").alias("series"))
+    return following.subtract(used).agg(F.min(F.col("series").cast("bigint"))).first()[0]
+
+
 def _next_ids(stored: DataFrame, count: int | None) -> DataFrame:
     rows, highest = stored.agg(F.count("*"), F.max("id")).first()
     return records.new_ids(stored.sparkSession, rows if count is None else count, after=highest or 0)

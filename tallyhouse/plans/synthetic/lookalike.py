@@ -13,8 +13,8 @@ from tallyhouse.functions.draws import Dice, element
 from tallyhouse.operators.numbering import expand
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.synthetic import records
-from tallyhouse.plans.synthetic.profile import Profile, Vocabulary, fit_profile
-from tallyhouse.schemas import LIST, TODO, USER
+from tallyhouse.plans.synthetic.profile import Profile, fit_profile
+from tallyhouse.schemas import LIST, TODO, USER, Entity
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import Source, conform, write_tables
 
@@ -92,16 +92,12 @@ def _people(kinds: DataFrame, seed: int, today: date) -> DataFrame:
 def _lists(people: DataFrame, profile: Profile, seed: int) -> DataFrame:
     """A user's lists are made at even steps of their time with the app, the first on registering."""
     stay = F.col("last_login_dt") - F.col("registration_dt")
-    return (
-        expand(people, F.col("lists"), "number")
-        .withColumn("id", F.col("first_list") + F.col("number"))
-        .select(
-            "id",
-            _text(Dice(seed, LIST.name), profile.titles, LIST.max_lengths["title"]).alias("title"),
-            (F.col("registration_dt") + stay * (F.col("number") / F.col("lists"))).alias("created_at"),
-            "creator_id",
-        )
+    lists = expand(people, F.col("lists"), "number").select(
+        (F.col("first_list") + F.col("number")).alias("id"),
+        (F.col("registration_dt") + stay * (F.col("number") / F.col("lists"))).alias("created_at"),
+        "creator_id",
     )
+    return _with_text(lists, LIST, profile.titles, seed)
 
 
 def _visits(people: DataFrame, profile: Profile, seed: int) -> DataFrame:
@@ -162,9 +158,8 @@ def _todos(timed: DataFrame, lists: DataFrame, profile: Profile, seed: int) -> D
     )
     shared = lists.where(F.col("id") <= sum(profile.shared_lists.values())).select("id", "created_at")
     list_id = F.when(F.col("shared_since") <= F.col("created_at"), F.col("shared_list")).otherwise(F.col("own_list"))
-    return lookup(materialize(drawn), shared.toDF("shared_list", "shared_since"), ["shared_list"]).withColumns(
-        {"list_id": list_id, "description": _text(dice, profile.descriptions, TODO.max_lengths["description"])}
-    )
+    placed = lookup(materialize(drawn), shared.toDF("shared_list", "shared_since"), ["shared_list"])
+    return _with_text(placed.withColumn("list_id", list_id), TODO, profile.descriptions, seed)
 
 
 def _own_list(dice: Dice) -> Column:
@@ -185,9 +180,12 @@ def _shared_list(dice: Dice, profile: Profile) -> Column:
     return element(list(accumulate(sizes, initial=1)), drawn) + dice.below("shared_list", element(sizes, drawn))
 
 
-def _text(dice: Dice, vocabulary: Vocabulary, max_length: int) -> Column:
+def _with_text(rows: DataFrame, entity: Entity, texts: DataFrame, seed: int) -> DataFrame:
+    """Give each row the text of a random real one, or an invented one in place of a private text.
+
+    Slots are drawn evenly, so the join has no hot key however common a text is.
+    """
+    dice = Dice(seed, entity.name)
     invented = F.concat(F.lit("Ask "), identities.full_name(dice, "invented"))
-    fitting = {text: weight for text, weight in vocabulary.weights.items() if len(text) <= max_length}
-    if not fitting:
-        return invented
-    return F.when(dice.chance("is_common", vocabulary.coverage), dice.weighted("text", fitting)).otherwise(invented)
+    drawn = rows.withColumn("slot", dice.below("text", max(texts.count(), 1))).join(texts, "slot", "left")
+    return drawn.select(*rows.columns, F.coalesce("text", invented).alias(entity.label))

@@ -1,7 +1,7 @@
 """A statistical outline of the real tables, from which look-alike data is made.
 
 It holds counts in coarse classes and words that many users share: no id, name, exact time or private
-text. Its size is bounded by the calendar and by the constants below, whatever the size of the tables.
+text. The texts stay in Spark; everything else is bounded by the calendar, whatever the size of the tables.
 """
 
 from dataclasses import dataclass
@@ -11,23 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, in_seconds, month_of
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.tallies import registrations, tally
-from tallyhouse.schemas import ENTITIES
+from tallyhouse.schemas import ENTITIES, LIST, TODO, Entity
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_before
 
 # A text is repeated in made data only if this many users wrote it. All others become invented text.
 MIN_WRITERS = 5
-VOCABULARY_SIZE = 2000
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    weights: dict[str, int]
-    coverage: float
-    """The share of all rows that have one of these texts."""
 
 
 @dataclass(frozen=True)
@@ -38,8 +31,9 @@ class Profile:
     Their ``lists``, ``visits``, ``finished_share``, ``guest_share`` (todos on others' lists) and
     ``favourite_share`` (of the rest, those on their busiest list) are means over the class of todos.
     """
-    titles: Vocabulary
-    descriptions: Vocabulary
+    titles: DataFrame
+    descriptions: DataFrame
+    """Like ``titles``, one ``slot`` from 0 for each real row, with its ``text`` if that is shared and fits."""
     hours: dict[int, int]
     weekdays: dict[int, int]
     finish_delays: dict[int, int]
@@ -57,8 +51,8 @@ def fit_profile(spark: SparkSession, source: Source, today: date) -> Profile:
     shared = tallies.where(F.col("guest_todos") > 0).groupBy("list_id").agg(F.sum("guest_todos").alias("todos"))
     parts = {
         "kinds": lambda: materialize(_kinds_of_users(users, lists, tallies)),
-        "titles": lambda: _vocabulary(lists, "title"),
-        "descriptions": lambda: _vocabulary(todos, "description"),
+        "titles": lambda: _texts(lists, LIST),
+        "descriptions": lambda: _texts(todos, TODO),
         "hours": lambda: _histogram(todos, F.hour("created_at")),
         "weekdays": lambda: _histogram(todos, F.weekday(day_of("created_at"))),
         "finish_delays": lambda: _histogram(todos.where(F.col("is_finished") & (delay >= 1)), F.floor(F.log2(delay))),
@@ -109,11 +103,12 @@ def _kinds_of_users(users: DataFrame, lists: DataFrame, tallies: DataFrame) -> D
     return kinds.drop(*totals).join(habits, "todo_class").withColumnRenamed("todo_class", "todos")
 
 
-def _vocabulary(rows: DataFrame, column: str) -> Vocabulary:
-    texts = rows.groupBy(column).agg(F.count("*").alias("rows"), F.count_distinct("creator_id").alias("writers"))
-    common = texts.where(F.col("writers") >= MIN_WRITERS).orderBy(F.desc("rows"), column).limit(VOCABULARY_SIZE)
-    weights = dict(common.select(column, "rows").collect())
-    return Vocabulary(weights, sum(weights.values()) / max(rows.count(), 1))
+def _texts(rows: DataFrame, entity: Entity) -> DataFrame:
+    label = entity.label
+    writers = rows.groupBy(label).agg(F.count_distinct("creator_id").alias("writers"))
+    shared = writers.where((F.col("writers") >= MIN_WRITERS) & (F.length(label) <= entity.max_lengths[label]))
+    texts = lookup(rows.select("id", label), materialize(shared.select(label, F.col(label).alias("text"))), [label])
+    return number_rows(texts.drop(label), "id", "slot").drop("id")
 
 
 def _histogram(rows: DataFrame, small_class: Column) -> dict[int, int]:

@@ -21,7 +21,7 @@ from tallyhouse.schemas import ENTITIES
 from tallyhouse.session import setting
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.tables import read_table
-from tests.building import todo_list, user, write_source
+from tests.building import todo, todo_list, user, write_source
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import stopped_at
 
@@ -245,3 +245,17 @@ def test_lookalike_tables_scale_and_are_clean_even_from_awkward_ones(spark, awkw
     made, nothing = ({entity: read_table(spark, at, entity.table) for entity in ENTITIES} for at in (target, empty))
     require_loadable(made, nothing)
     assert rows_of(audit_time_order(spark, target)) == []
+
+
+def test_new_users_take_the_lowest_series_that_no_stored_name_has(spark, tmp_path):
+    names = ["a.s1.b", "a.s2.s4.b", "a.s03.b", "a.s999999999999.b", "a.s1000000000000.6", f"a.s{'9' * 30}.b"]
+    source = write_source(tmp_path, app_users=[user(id, user_name=name) for id, name in enumerate(names)])
+    assert gen_users(spark, source, count=1).first().user_name.endswith(".s3.6")
+
+
+def test_lookalike_data_keeps_the_whole_tail_of_shared_texts(spark, tmp_path):
+    todos = [todo(id, 1 + id % 5, description=f"task {id // 5}") for id in range(15_000)]
+    source = write_source(tmp_path, app_users=list(map(user, range(1, 6))), app_lists=[todo_list(1)], app_todos=todos)
+    made = generate_lookalike_dataset(spark, source).where("entity = 'todo'").select("label").distinct()
+    texts = [text for (text,) in rows_of(made)]
+    assert len(texts) > 2900 and all(text.startswith("task ") for text in texts)
