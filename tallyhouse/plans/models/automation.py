@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.kpis.report import kpi_report
 from tallyhouse.schemas import ENTITIES, USER
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Source, read_table
+from tallyhouse.sources.tables import Source, read_before, read_table
 
 # For each sign of a machine, the values at which it starts to count and at which it counts in full.
 SIGNS = {
@@ -56,12 +56,18 @@ def kpi_report_without_automated(
     spark: SparkSession, source: Source, *, today: date = TODAY, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The KPI report for people only: automated accounts and all they created are left out."""
-    return kpi_report(spark, without_automated_accounts(spark, source, threshold), today=today)
+    return kpi_report(spark, without_automated_accounts(spark, source, threshold, today), today=today)
 
 
-def without_automated_accounts(spark: SparkSession, source: Source, threshold: float = THRESHOLD) -> Source:
-    """The app tables without automated accounts and all they created, as a source for any other job."""
-    accounts = detect_automated_accounts(spark, source, threshold=threshold)
+def without_automated_accounts(
+    spark: SparkSession, source: Source, threshold: float = THRESHOLD, today: date = date.max
+) -> Source:
+    """The app tables without automated accounts and all they created, as a source for any other job.
+
+    Accounts are judged by what they did before ``today``, so later todos don't change a backfilled report.
+    """
+    past = {entity.table: read_before(spark, source, entity, today) for entity in ENTITIES}
+    accounts = detect_automated_accounts(spark, past, threshold=threshold)
     machines = materialize(accounts.where("is_automated").select("user_id"))
     tables = {}
     for entity in ENTITIES:

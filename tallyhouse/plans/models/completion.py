@@ -26,17 +26,19 @@ def predict_todo_completion(
     *,
     first_day: date = days_before(TODAY, 37),
     last_day: date = days_before(TODAY, WEEK_DAYS + 1),
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """For each todo created from ``first_day`` to ``last_day``, the chance that it is finished within a week.
 
     The evidence is the track record of its creator, its list and its task name, taken only from todos
-    whose week was over by ``first_day``. How much each counts is learned on the newest of those, with
-    track records from the older ones, so that no todo vouches for itself.
+    whose week was over by ``first_day``. How much each counts is learned on the last ``training_days``
+    days of those, with track records from all older ones, so that no todo vouches for itself. If those
+    days hold no todo, nothing is learned and every chance is a half: widen them for a sparse history.
     """
     todos = _with_outcomes(read_table(spark, source, "app_todos"))
     known_before = days_before(first_day, WEEK_DAYS)
     known = todos.where(before_day("created_at", known_before))
-    is_older = before_day("created_at", days_before(known_before, TRAINING_DAYS))
+    is_older = before_day("created_at", days_before(known_before, training_days))
     counts = materialize(
         known.select(is_older.alias("is_older"), "finished_in_week", F.posexplode(F.array(*TRAITS)))
         .groupBy(F.col("pos").alias("trait"), F.col("col").alias("value"), "is_older")

@@ -2,23 +2,24 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.functions.dates import days_before
-from tallyhouse.operators.calendars import to_date_total
-from tallyhouse.plans.kpis.charts import active_users_series
-from tallyhouse.plans.models.fitting import linear_score, vector
+from tallyhouse.operators.activity import active_days
+from tallyhouse.operators.calendars import daily_totals
+from tallyhouse.plans.models.fitting import COEFFICIENT_DIGITS
+from tallyhouse.schemas import TODO
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Source
+from tallyhouse.sources.tables import Source, read_before
 
-HISTORY_DAYS = 168
 HALF_LIFE_DAYS = 28
 
-# With less history than this, a trend and seven weekdays cannot be told apart and the mean is used.
-MIN_HISTORY_DAYS = 21
+# Ridge penalties, in days of evidence. They keep the trend of a short history from running away.
+TREND_PENALTY = 0.1
+WEEKDAY_PENALTY = 0.001
 
 
 def forecast_active_users(
@@ -26,23 +27,29 @@ def forecast_active_users(
 ) -> DataFrame:
     """A forecast of daily active users for ``days`` days from ``first_day``, beside what really happened.
 
-    The logarithm of the daily number is fitted to a trend and a weekday effect, on the days before
-    ``first_day`` alone, with recent days weighing more.
+    The logarithm of the daily number is fitted to a trend and a weekday effect, on all days before
+    ``first_day`` and no others, with recent days weighing more.
     """
     end = first_day + timedelta(days=days)
-    series = materialize(active_users_series(spark, source, today=end, days=HISTORY_DAYS + days))
-    has_begun = to_date_total("active_users") > 0
-    history = series.where(F.col("date") < first_day).withColumn("has_begun", has_begun).where("has_begun")
-    known_days, mean = history.agg(F.count("*"), F.avg("active_users")).first()
-
-    forecast = F.lit(mean or 0.0)
-    if known_days >= MIN_HISTORY_DAYS:
-        ahead = F.date_diff("date", F.lit(first_day)) / HALF_LIFE_DAYS
-        features = {"trend": ahead, **{f"weekday_{day}": F.weekday("date") == day for day in range(1, 7)}}
-        examples = history.select(
-            F.log1p("active_users").alias("label"), vector(features), F.pow(2.0, ahead).alias("weight")
-        )
-        model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(examples)
-        forecast = F.greatest(F.expm1(linear_score(model, features)), F.lit(0.0))
+    counts = materialize(active_days(read_before(spark, source, TODO, end)).groupBy("date").count())
+    (start,) = counts.agg(F.least(F.min("date"), F.lit(first_day))).first()
+    series = daily_totals(counts, start, days_before(end, 1))
+
+    ahead = F.date_diff("date", F.lit(first_day)) / HALF_LIFE_DAYS
+    features = [F.lit(1.0), ahead, *((F.weekday("date") == day).cast("double") for day in range(7))]
+    history = series.where(F.col("date") < first_day)
+    penalties = [0, TREND_PENALTY, *[WEEKDAY_PENALTY] * 7]
+    coefficients = _ridge(history, features, penalties, F.log1p("count"), weight=F.pow(2.0, ahead))
+    forecast = F.expm1(sum(coefficient * feature for coefficient, feature in zip(coefficients, features)))
     coming = series.where(F.col("date") >= first_day)
-    return coming.select("date", F.col("active_users").alias("actual"), forecast.alias("forecast"))
+    return coming.select("date", F.col("count").alias("actual"), F.greatest(forecast, F.lit(0.0)).alias("forecast"))
+
+
+def _ridge(rows: DataFrame, features: list[Column], penalties: list[float], label: Column, weight: Column) -> list:
+    """Weighted least squares from sums of products; without rows, every coefficient is 0."""
+    values = rows.select(F.array(*features, label).alias("x"), weight.alias("weight"))
+    size = len(features)
+    products = (f"coalesce(sum(weight * x[{i}] * x[{j}]), 0)" for i in range(size) for j in range(size + 1))
+    sums = np.reshape(values.selectExpr(*products).first(), (size, size + 1))
+    coefficients, *_ = np.linalg.lstsq(sums[:, :-1] + np.diag(penalties), sums[:, -1], rcond=None)
+    return coefficients.round(COEFFICIENT_DIGITS).tolist()

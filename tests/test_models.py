@@ -88,6 +88,13 @@ def test_the_forecast_of_a_pure_rhythm_is_that_rhythm(spark, tmp_path, weekend_u
         assert forecast == pytest.approx(actual, abs=0.01)
 
 
+@pytest.mark.parametrize("history", [1, 3, 20])
+def test_a_short_steady_history_is_forecast_at_its_level(spark, tmp_path, history):
+    visits = [(id, datetime(2024, 2, 15) - timedelta(back)) for back in range(history) for id in range(6)]
+    source = write_source(tmp_path, app_todos=[todo(n, id, created_at=day) for n, (id, day) in enumerate(visits)])
+    assert [row[2] for row in rows_of(forecast_active_users(spark, source))] == pytest.approx([6] * 14, abs=0.01)
+
+
 @pytest.mark.parametrize("tables", ["small", "medium"])
 def test_segments_are_a_tight_and_settled_clustering(spark, request, tables):
     source = request.getfixturevalue(tables)
