@@ -9,9 +9,9 @@ from tallyhouse.plans.changes import todos, users
 from tallyhouse.plans.collaboration import network
 from tallyhouse.plans.engagement import cohorts, habits, history, sketches
 from tallyhouse.plans.exchange import csv_files, databases
-from tallyhouse.plans.kpis import adoption, audience, charts, report, usage
+from tallyhouse.plans.kpis import adoption, audience, charts, report, stored, usage
 from tallyhouse.plans.loading import staged
-from tallyhouse.plans.marts import refresh, tables
+from tallyhouse.plans.marts import reconcile, refresh, tables
 from tallyhouse.plans.models import automation, churn, completion, forecast, segments, suggestions
 from tallyhouse.plans.synthetic import additions, dataset, flat_files, lookalike, sample
 from tallyhouse.plans.tasks import durations, names, overview
@@ -22,10 +22,12 @@ _JOBS = (
     refresh.agg_daily_user_todo,
     refresh.dim_user,
     refresh.refresh_date_range,
+    reconcile.reconcile_daily_mart,
     tables.agg_daily_user_todo_corrected,
     tables.dim_user_corrected,
     tables.agg_daily_staged_todo,
     report.kpi_report,
+    stored.refresh_kpi_history,
     audience.dau,
     audience.mau,
     audience.stickiness,
@@ -79,6 +81,7 @@ _JOBS = (
     databases.control_totals,
     databases.database_publish_marts,
     databases.populate_app_database,
+    databases.append_to_app_database,
     dataset.generate_app_dataset,
     additions.gen_users,
     additions.gen_lists,
