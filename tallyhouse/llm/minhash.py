@@ -91,8 +91,8 @@ def _digest() -> Column:
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), _digest(), "text").where("doc_id IS NOT NULL")
     signed = materialize(_signatures(docs, similarity))
-    originals = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
-    distinct = signed.withColumnRenamed("doc_id", "node").join(originals, "node", "left_semi")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch"))
+    distinct = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
     prefixes = materialize(_prefixes(distinct, similarity).join(distinct.drop("signature"), "node"))
     texts = docs.withColumnRenamed("doc_id", "node").join(prefixes, ["node", "digest"], "left_semi")
     texts = materialize(texts.dropDuplicates(["node", "digest"]).drop("digest"))
@@ -102,7 +102,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     other_links = _links(unsettled, prefixes, texts, similarity, on_lists=True)
     components = connected_components(first_links.union(other_links))
 
-    classes = materialize(originals.join(components, "node", "left"))
+    classes = materialize(distinct.select("digest", "node").join(components, "node", "left"))
     component = F.coalesce("component", "node", "doc_id")
     return lookup(signed.select("doc_id", "n_shingles", "digest"), classes, ["digest"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "digest"
