@@ -55,6 +55,16 @@ class Codec:
 
         return decode.asNondeterministic()(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to, in one Python worker instead of one for each step."""
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in in_portions(map(self.encode_array, in_portions(batches, PORTION_BYTES)), PORTION_IDS):
+                yield pa.StructArray.from_arrays([ids, self.vocabulary.value.decode(ids)], ["ids", "decoded"])
+
+        return round_trip.asNondeterministic()(text)
+
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
         """``encode`` for code that already runs inside a task."""
         vocabulary = self.vocabulary.value

@@ -82,11 +82,12 @@ def token_digests(spark: SparkSession, source: Source, *, tokenizer: str | None
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs = read_corpus(spark, source, "documents")
     codec = with_lexicon(Codec.read(spark, tokenizer_file(tokenizer)), docs)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("tokens")).select("doc_id", "tokens.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
