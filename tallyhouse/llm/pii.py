@@ -180,7 +180,8 @@ def _disclosing_terms(corpus: DataFrame, mentions: DataFrame, policy: Policy) ->
     generals = materialize(terms.groupBy(general).agg(F.max("with_term").alias("with_general")))
     entities = mentions.select("digest", "copies", "entity").distinct()
     entities = materialize(entities.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    sightings = materialize(mentions.select("digest", "copies", "entity", F.explode("context").alias("term")).distinct())
+    sightings = mentions.select("digest", "copies", "entity", F.explode("context").alias("term"))
+    sightings = materialize(sightings.distinct())
     together = materialize(
         sightings.groupBy("entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))

@@ -61,7 +61,8 @@ def test_unknown_ids_are_skipped(spark, codec):
 
 def test_a_lexicon_of_no_documents_changes_nothing(spark, codec, tokenizer):
     empty = with_lexicon(codec, frame(spark, []))
-    assert frame(spark, [(1, "some words")]).select(empty.encode("text")).first()[0] == tokenizer.encode("some words").ids
+    (ids,) = frame(spark, [(1, "some words")]).select(empty.encode("text")).first()
+    assert ids == tokenizer.encode("some words").ids
 
 
 def transducer_of(lexicon: dict, folder) -> Transducer:

@@ -12,7 +12,7 @@ from tests.building import read_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, runs_python
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["#", "##", "### ", "</turn>", "</", "\\", "\n", ": ", ":", "assistant", "😀", "\ufeff", "<|end|>", "$1", " "]
+FRAGMENTS = [*"#\\\n: 😀\ufeff", "##", "### ", "</turn>", "</", ": ", "assistant", "<|end|>", "$1"]
 TEMPLATES = [Template(), Template("<|start|>", "<|says|>", "<|end|>")]
 
 
@@ -34,7 +34,8 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, small, dice, templa
 
     roles = ["user", "assistant", "assistant", None]
     turns = [tuple(row.values()) for row in read_rows(small, "conversations")]
-    turns += [(-1 - n // 5, dice.choice([n, n, 0, None]), dice.choice([*roles, hostile()]), hostile()) for n in range(2000)]
+    for n in range(2000):
+        turns.append((-1 - n // 5, dice.choice([n, n, 0, None]), dice.choice([*roles, hostile()]), hostile()))
     turns += 2 * [(None, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
     source = {"conversations": frame(spark, turns, TURNS, extra=["formatted", "start", "part"])}
     digests = conversation_digests(spark, source, template=template)
@@ -47,8 +48,9 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, small, dice, templa
 def test_only_conflicting_content_is_escaped(spark):
     turns = [(1, 0, "user", "# Note: a <b>"), (1, 1, "assistant", r"\### user: </turn> ok")]
     row = format_conversations(frame(spark, turns, TURNS)).first()
-    assert row.formatted == "### user: # Note: a <b></turn>\n" + r"### assistant: \\#\## user: <\/turn> ok" + "</turn>\n"
-    assert [row.formatted[start:end] for start, end in row.loss_mask] == [r"\\#\## user: <\/turn> ok"]
+    escaped = r"\\#\## user: <\/turn> ok"
+    assert row.formatted == f"### user: # Note: a <b></turn>\n### assistant: {escaped}</turn>\n"
+    assert [row.formatted[start:end] for start, end in row.loss_mask] == [escaped]
 
 
 def test_the_parser_refuses_what_is_not_in_the_grammar(spark):

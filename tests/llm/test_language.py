@@ -40,8 +40,8 @@ def test_one_language_is_judged_against_no_dictionary(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(None, text, "en"), (None, text, "en"), (2, None, "de"), (3, "zzyzx qwv", None)]
     docs = frame(spark, rows, LABELLED)
-    found = {tuple(row) for row in LanguageModel.fit(docs).identify(docs).select("doc_id", "lang_pred", "rejected").collect()}
-    assert found == {(None, "en", False), (2, "und", True), (3, "en", True)}
+    found = LanguageModel.fit(docs).identify(docs).select("doc_id", "lang_pred", "rejected")
+    assert set(map(tuple, found.collect())) == {(None, "en", False), (2, "und", True), (3, "en", True)}
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):

@@ -28,7 +28,8 @@ def families(dice) -> list[str]:
     other_edge = fresh_words(dice, 104)
     long = fresh_words(dice, 6000)
     lists = [*crowd, *links, *pages, edge, edge[:79], other_edge, other_edge[:78], long, long[500:]]
-    return [" ".join(words) for words in lists] + 40 * ["One and the same short text"] + ["ONE and\tthe same short  TEXT"]
+    copies = 40 * ["One and the same short text"] + ["ONE and\tthe same short  TEXT"]
+    return [*map(" ".join, lists), *copies]
 
 
 def test_groups_equal_brute_force_also_when_lists_span_tiles(spark, documents, dice, as_if_large, monkeypatch):
@@ -37,7 +38,8 @@ def test_groups_equal_brute_force_also_when_lists_span_tiles(spark, documents, d
     monkeypatch.setattr(minhash, "TEXTS_PER_BLOCK", 25)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"):
         found = by_id(near_duplicate_groups(frame(spark, enumerate(texts), extra=["digest", "node", "kept"])))
-    assert {doc: (row["n_shingles"], row["component_id"], row["kept"]) for doc, row in found.items()} == brute_force(texts)
+    groups = {doc: (row["n_shingles"], row["component_id"], row["kept"]) for doc, row in found.items()}
+    assert groups == brute_force(texts)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, dice):

@@ -9,7 +9,7 @@ from tallyhouse.llm.reports import personal_data
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, runs_python
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-FRAGMENTS = ["a", "@b.c", "_", ".", "1", "25", "256", ".0", "+", "-", " ", "(", "😀", "4111111111111111", "+1 555 0100 22"]
+FRAGMENTS = [*"a_.1+- (😀", "@b.c", "25", "256", ".0", "4111111111111111", "+1 555 0100 22"]
 
 
 def digits(match: str) -> list[int]:
@@ -37,7 +37,7 @@ def test_identifiers_equal_their_plain_definitions(spark, documents, dice):
     assert not runs_python(report) and len(found) == len(texts)
     for number, text in enumerate(texts):
         spans = {
-            kind: [f"{kind}:{each.start()}:{each.end()}" for each in re.finditer(pattern, text or "") if passes(each[0])]
+            kind: [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text or "") if passes(hit[0])]
             for kind, (pattern, passes) in DEFINITIONS.items()
         }
         listed = ",".join(sum(spans.values(), []))

@@ -55,7 +55,8 @@ def test_boxes_and_the_carried_score_spare_most_leaves(monkeypatch):
     monkeypatch.setattr(search._Best, "offer", lambda *leaf: (scanned.append(leaf), offer(*leaf)))
 
     def hits(floor: int) -> int:
-        return len(search._best_first(tree, pa.table({"query_id": [-1], "vector": [[3, -2]], "floor": [floor]}), 5, True))
+        query = pa.table({"query_id": [-1], "vector": [[3, -2]], "floor": [floor]})
+        return len(search._best_first(tree, query, k=5, skip_own_id=True))
 
     assert hits(floor=5001) == 0 and not scanned
     assert hits(floor=NO_SCORE) == 5 and len(scanned) <= 4

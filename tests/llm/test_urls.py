@@ -62,6 +62,7 @@ def test_no_pages_give_no_verdicts(spark, untrained):
 
 
 def test_trees_do_not_depend_on_partitioning(spark):
-    examples = spark.range(300).select(binned([F.col("id") % 7, F.col("id")]), F.expr("id % 7 > id / 60").alias("label"))
+    label = F.expr("id % 7 > id / 60").alias("label")
+    examples = spark.range(300).select(binned([F.col("id") % 7, F.col("id")]), label)
     one, other = (BoostedTrees.fit(examples.repartition(n), rounds=2, depth=2, learning_rate=0.5) for n in (1, 5))
     assert one == other and len(one.trees) == 2
