@@ -30,12 +30,17 @@ PORTION_IDS = 2**19
 class Codec:
     """A vocabulary that executors hold, and the name of its lexicon's file if it has one."""
 
-    vocabulary: Broadcast
+    shared: Broadcast
     lexicon: str | None = None
 
     @staticmethod
     def read(spark: SparkSession, path: str | Path) -> "Codec":
-        return Codec(spark.sparkContext.broadcast(Vocabulary.read(path)))
+        # Only the fields are broadcast, since an executor would have to import a class to unpickle it.
+        return Codec(spark.sparkContext.broadcast(vars(Vocabulary.read(path))))
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(**self.shared.value)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, none for a null or empty one. Special tokens in it count as such; none is added."""
@@ -51,7 +56,7 @@ class Codec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(self.vocabulary.value.decode, in_portions(batches, PORTION_IDS))
+            return map(self.vocabulary.decode, in_portions(batches, PORTION_IDS))
 
         return decode.asNondeterministic()(ids)
 
@@ -61,13 +66,13 @@ class Codec:
         @F.arrow_udf("ids array<int>, decoded string")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in in_portions(map(self.encode_array, in_portions(batches, PORTION_BYTES)), PORTION_IDS):
-                yield pa.StructArray.from_arrays([ids, self.vocabulary.value.decode(ids)], ["ids", "decoded"])
+                yield pa.StructArray.from_arrays([ids, self.vocabulary.decode(ids)], ["ids", "decoded"])
 
         return round_trip.asNondeterministic()(text)
 
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
         """``encode`` for code that already runs inside a task."""
-        vocabulary = self.vocabulary.value
+        vocabulary = self.vocabulary
         text_chunks, chunk_words, words = vocabulary.split(texts)
         is_known, parts = np.zeros(len(words), bool), []
         if self.lexicon:
@@ -83,7 +88,7 @@ def with_lexicon(codec: Codec, docs: DataFrame, size: int = 65_536) -> Codec:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in in_portions((batch["text"] for batch in batches), PORTION_BYTES):
-            text_chunks, chunk_words, words = codec.vocabulary.value.split(texts)
+            text_chunks, chunk_words, words = codec.vocabulary.split(texts)
             chunk_counts = np.bincount(text_chunks.flatten(), minlength=len(chunk_words))
             counts = np.bincount(chunk_words.flatten(), np.repeat(chunk_counts, sizes_of(chunk_words)), len(words))
             is_short = (sizes_of(words) > 0) & (sizes_of(words) <= SHORT_WORD_BYTES)
@@ -93,7 +98,7 @@ def with_lexicon(codec: Codec, docs: DataFrame, size: int = 65_536) -> Codec:
     counts = docs.select("text").mapInArrow(count, "word binary, count bigint")
     frequent = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(size)
     words = [bytes(row.word) for row in materialize_result(spark, lambda: frequent).collect()]
-    ids = codec.vocabulary.value.merge(pa.array(words, pa.binary())).to_pylist()
+    ids = codec.vocabulary.merge(pa.array(words, pa.binary())).to_pylist()
     # The file stays in the shared folder, from which an executor that joins later fetches it too.
     folder, name = scratch_folder(spark, "lexicon"), f"lexicon-{uuid4().hex}.fst"
     FileSystem(spark, folder).create(f"{folder}/{name}", compile_transducer(dict(zip(words, ids))))

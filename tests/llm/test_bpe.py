@@ -1,3 +1,4 @@
+import pickle
 from hashlib import sha256
 
 import pyarrow as pa
@@ -54,6 +55,10 @@ def test_any_text_is_encoded_as_the_library_does(codec, tokenizer, texts):
     assert codec.encode_array(pa.array(texts)).to_pylist() == expected
 
 
+def test_executors_can_load_the_vocabulary_without_the_package(codec):
+    assert b"tallyhouse." not in pickle.dumps(codec.shared.value)
+
+
 def test_unknown_ids_are_skipped(spark, codec):
     ids = frame(spark, [(0, None), (1, [0, None, 10**6, -1, 1])], "doc_id bigint, ids array<int>")
     assert sorted(text for (text,) in ids.select(codec.decode("ids")).collect()) == ["", '! "']
