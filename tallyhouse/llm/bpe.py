@@ -7,6 +7,7 @@ lexicon never changes a result. A task works out each distinct word of a portion
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from pathlib import Path
 from uuid import uuid4
 
@@ -84,7 +85,10 @@ class Codec:
 
 @scratch_scope()
 def with_lexicon(codec: Codec, docs: DataFrame, size: int = 65_536) -> Codec:
-    """The codec with the ``size`` most frequent words of all ``text`` compiled; ties go by byte order."""
+    """The codec with the most frequent words of all ``text`` compiled, at most ``size`` of them.
+
+    Words of equal count are all in the lexicon or all outside it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in in_portions((batch["text"] for batch in batches), PORTION_BYTES):
@@ -96,8 +100,8 @@ def with_lexicon(codec: Codec, docs: DataFrame, size: int = 65_536) -> Codec:
 
     spark = docs.sparkSession
     counts = docs.select("text").mapInArrow(count, "word binary, count bigint")
-    frequent = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(size)
-    words = [bytes(row.word) for row in materialize_result(spark, lambda: frequent).collect()]
+    totals = materialize_result(spark, lambda: counts.groupBy("word").agg(F.sum("count").alias("uses")))
+    words = _most_used(totals, size)
     ids = codec.vocabulary.merge(pa.array(words, pa.binary())).to_pylist()
     # The file stays in the shared folder, from which an executor that joins later fetches it too.
     folder, name = scratch_folder(spark, "lexicon"), f"lexicon-{uuid4().hex}.fst"
@@ -106,6 +110,19 @@ def with_lexicon(codec: Codec, docs: DataFrame, size: int = 65_536) -> Codec:
     return replace(codec, lexicon=name)
 
 
+def _most_used(totals: DataFrame, size: int) -> list[bytes]:
+    """Each ``word`` with at least the fewest ``uses`` that no more than ``size`` words reach.
+
+    That threshold comes from a histogram. Taking the top words directly would send ``size`` of them
+    from every partition to one task.
+    """
+    histogram = dict(totals.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).collect())
+    fitting = [uses for uses, words in zip(histogram, accumulate(histogram.values())) if words <= size]
+    if not fitting:
+        return []
+    return sorted(bytes(word) for (word,) in totals.where(F.col("uses") >= fitting[-1]).select("word").collect())
+
+
 def _spelled_out(numbers: pa.ListArray, entries: pa.ListArray) -> pa.ListArray:
     """Each list of numbers replaced by the items of the entries that they stand for."""
     chosen = entries.take(numbers.flatten())

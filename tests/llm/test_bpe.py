@@ -70,6 +70,13 @@ def test_a_lexicon_of_no_documents_changes_nothing(spark, codec, tokenizer):
     assert ids == tokenizer.encode("some words").ids
 
 
+@pytest.mark.parametrize(("size", "expected"), [(1, ""), (2, "ab"), (4, "abc"), (5, "abcde")])
+def test_the_lexicon_takes_the_most_frequent_words_and_never_splits_a_tie(spark, codec, size, expected):
+    lexicon = with_lexicon(codec, frame(spark, enumerate(["a b c d", "a b c e", "a b"])), size=size).lexicon
+    is_known, _ = Transducer(SparkFiles.get(lexicon)).look_up(pa.array(list("abcde"), pa.binary()))
+    assert is_known.tolist() == [word in expected for word in "abcde"]
+
+
 def transducer_of(lexicon: dict, folder) -> Transducer:
     (folder / "lexicon").write_bytes(compile_transducer(lexicon))
     return Transducer(folder / "lexicon")
