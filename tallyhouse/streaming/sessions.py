@@ -2,7 +2,8 @@
 
 Spark's own session windows can only be published once a watermark has closed them, and keep all of
 a user's todos in one task. Here a session is stored as one stretch of time per list that it used. A
-batch merges its own stretches with those of the sessions within its reach, and replaces these.
+batch merges its own stretches with those of the sessions within its reach, and replaces these. To
+find them it reads only its own months, and the few sessions that lie at the turn of a month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,14 @@ SESSION_KEY = ("user_id", "session_start")
 SESSIONS = columns(user_id=LONG, session_start=TIME, session_end=TIME, todos=LONG, lists=LONG)
 STRETCHES = columns(user_id=LONG, session_start=TIME, list_id=LONG, first_at=TIME, last_at=TIME, todos=LONG)
 
+# A session is stored under its month, or under none if a todo of another month could join it.
+_FIRST_MONTH = f"trunc(date(session_start - INTERVAL {GAP_SECONDS} SECONDS), 'month')"
+_LAST_MONTH = f"trunc(date(session_end + INTERVAL {GAP_SECONDS} SECONDS), 'month')"
+TABLES = {
+    "stretches": Table(STRETCHES, SESSION_KEY, "trunc(date(session_start), 'month')"),
+    "sessions": Table(SESSIONS, SESSION_KEY, f"if({_FIRST_MONTH} = {_LAST_MONTH}, {_FIRST_MONTH}, NULL)"),
+}
+
 
 def stream_user_sessions(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
@@ -32,14 +41,12 @@ def stream_user_sessions(
 
     A late todo can lengthen a session or unite two; the sessions it supersedes are removed.
     """
-    month = "trunc(date(session_start), 'month')"
-    tables = {"stretches": Table(STRETCHES, SESSION_KEY, month), "sessions": Table(SESSIONS, SESSION_KEY, month)}
-    store = Store(spark, target or scratch_folder(spark, "sessions"), tables)
+    store = Store(spark, target or scratch_folder(spark, "sessions"), TABLES)
 
     def step(todos: DataFrame) -> dict[str, Patch]:
         added = materialize(_first_stretches(todos))
-        reached = materialize(_within_reach(store.read("sessions"), added))
-        reopened = materialize(restrict(store.read("stretches", near=reached), reached))
+        reached = materialize(_within_reach(_sessions_near(store, added), added))
+        reopened = materialize(restrict(store.read("stretches", near=reached), reached.select(*SESSION_KEY)))
         stretches = materialize(_merged(stack([added, reopened])))
         sessions = stretches.groupBy(*SESSION_KEY).agg(
             F.max("last_at").alias("session_end"), F.sum("todos").alias("todos"), F.count("list_id").alias("lists")
@@ -61,12 +68,19 @@ def _first_stretches(todos: DataFrame) -> DataFrame:
     )
 
 
+def _sessions_near(store: Store, stretches: DataFrame) -> DataFrame:
+    """The stored sessions of the stretches' months, and those that belong to no single month."""
+    mid_month = F.date_add(F.trunc(F.col("first_at").cast("date"), "month"), 14).cast(TIME)
+    ends = F.explode(F.array(mid_month, F.lit(None)))
+    return store.read("sessions", near=stretches.select(mid_month.alias("session_start"), ends.alias("session_end")))
+
+
 def _within_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The keys of the sessions that lie in or next to the time which their user's new stretches cover."""
+    """The sessions that lie in or next to the time which their user's new stretches cover."""
     gap = seconds(GAP_SECONDS)
     reach = stretches.groupBy("user_id").agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"))
     overlaps = (F.col("session_end") >= F.col("start") - gap) & (F.col("session_start") <= F.col("end") + gap)
-    return sessions.join(reach, "user_id").where(overlaps).select(*SESSION_KEY)
+    return sessions.join(reach, "user_id").where(overlaps).select(*SESSION_KEY, "session_end")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:

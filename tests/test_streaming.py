@@ -3,6 +3,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -84,6 +85,20 @@ def test_a_late_todo_unites_two_sessions(spark, target, tmp_path):
     assert [row[3:] for row in rows_of(stream_user_sessions(spark, source, target))] == [(3, 2), (1, 1)]
 
 
+def test_sessions_unite_across_the_turn_of_a_month_without_reading_other_months(spark, target, tmp_path):
+    times = ["2023-06-15 12:00", "2024-01-31 23:10", "2024-02-01 00:05", "2024-02-29 23:50"]
+    source = write_source(tmp_path, app_todos=[todo(id, created_at=at) for id, at in enumerate(times)])
+    stream_user_sessions(spark, source, target)
+    (june,) = Path(target).glob("sessions/*/part=2023-06-01/*.parquet")
+    content = june.read_bytes()
+    june.write_text("Made unreadable for the test: a job that opens this file fails.")
+    late = ["2023-01-05 08:00", "2024-01-31 23:38", "2024-03-01 00:10"]
+    write_source(source, app_todos=[todo(id, created_at=at) for id, at in enumerate(late, start=10)])
+    stream_user_sessions(spark, source, target)
+    june.write_bytes(content)
+    assert_matches_definition(Store(spark, target).read("sessions"), "stream_user_sessions", source)
+
+
 def test_a_late_todo_undoes_a_churn_and_time_alone_brings_one(spark, target, tmp_path):
     def events(today: date) -> list[str]:
         return [event for *_, event in rows_of(stream_user_lifecycle(spark, source, target, today=today))]
