@@ -7,7 +7,7 @@ from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,29 +85,45 @@ class CatalogTable:
     def replace_rows(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content.
 
-        An overwrite empties the table before it computes anything. So where there are rows to lose,
-        the new ones are computed first, and a failure in that leaves the table as it was.
+        A static overwrite empties the table before it computes anything. So where there are rows to
+        lose, the new ones are computed first, and a failure in that leaves the table as it was.
         """
-        with scratch_scope():
-            self._overwrite(materialize(rows) if self.has_files() else rows, "static")
+        if self.day and (stored_days := self._stored_days()):
+            self._swap_days(rows, stored_days)
+        else:
+            with scratch_scope():
+                self._overwrite(self._dealt(materialize(rows) if self.has_files() else rows), "static")
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Give a range of days the rows that ``rows`` has for it. The other days' files are not touched."""
         in_range = F.col(self.day).between(first_day, last_day)
-        with scratch_scope():
-            rebuilt = materialize(rows.where(in_range))
-            stored_days = self.read().where(in_range).select(self.day).distinct()
-            emptied = stored_days.subtract(rebuilt.select(self.day).distinct()).collect()
-            self._overwrite(rebuilt, "dynamic")
-            # A dynamic overwrite only reaches the days for which it has rows.
-            nulls = ", ".join("NULL" for _ in self.schema.names[1:])
-            for (day,) in emptied:
-                self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({self.day} = '{day}') SELECT {nulls} LIMIT 0")
+        self._swap_days(rows.where(in_range), self._stored_days(in_range))
+
+    def _stored_days(self, condition: Column | str = "true") -> set[str]:
+        """The days that the catalog lists, as SQL literals. No file is opened."""
+        day = F.substring_index("partition", "=", -1).try_cast("date").alias(self.day)
+        days = self.spark.sql(f"SHOW PARTITIONS {self}").select(day).where(condition)
+        return {literal for (literal,) in days.select(self._day_literal()).collect()}
+
+    def _swap_days(self, rows: DataFrame, stored_days: set[str]) -> None:
+        """Write the rows once, beside the table. Spark then moves each day's files in place of the old ones."""
+        written = Observation()
+        self._overwrite(self._dealt(rows).observe(written, F.collect_set(self._day_literal()).alias("days")), "dynamic")
+        # A dynamic overwrite only reaches the days for which it has rows.
+        nulls = ", ".join("NULL" for _ in self.schema.names[1:])
+        for day in stored_days.difference(written.get.get("days", ())):
+            self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({self.day} = {day}) SELECT {nulls} LIMIT 0")
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({self.day} = {day})")
+
+    def _day_literal(self) -> Column:
+        return F.coalesce(F.quote(F.col(self.day).cast("string")), F.lit("NULL"))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Each task gets a few neighbouring days, and a large one is shared by several tasks."""
+        tasks = shuffle_partitions(self.spark)
+        return rows.repartitionByRange(tasks, self.day, self.schema.names[0]) if self.day else rows
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        if self.day:
-            # Each task writes a few neighbouring days, and a large one is shared by several tasks.
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), self.day, self.schema.names[0])
         # insertInto matches columns by position, and takes the overwrite mode from the session only.
         with _overwrite_mode_in_use, setting(self.spark, _OVERWRITE_MODE, mode):
             rows.select(*self.spark.table(str(self)).columns).write.insertInto(str(self), overwrite=True)

@@ -3,15 +3,18 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.kpis.audience import dau
 from tallyhouse.plans.kpis.stored import refresh_kpi_history
 from tallyhouse.plans.marts import refresh
 from tallyhouse.plans.marts.reconcile import reconcile_daily_mart
+from tallyhouse.schemas import DATE, LONG, columns
 from tallyhouse.session import setting
-from tallyhouse.sources.catalog import CatalogTable
+from tallyhouse.sources import catalog
+from tallyhouse.sources.catalog import CatalogTable, ensure_namespace
 from tests.building import change, todo, user, write_by_month, write_source
-from tests.comparing import assert_matches_definition, rows_of
+from tests.comparing import assert_matches_definition, assert_same, rows_of
 from tests.stopping import stopped_at
 
 
@@ -43,6 +46,20 @@ def test_nothing_of_an_earlier_refresh_survives(spark, awkward, four_days, wareh
     assert_matches_definition(marts, "refresh_warehouse", four_days)
 
 
+def test_stored_days_are_replaced_without_a_scratch_copy(spark, warehouse, monkeypatch):
+    schema = columns(night=LONG, day=DATE)
+    table = CatalogTable(spark, ensure_namespace(spark, **warehouse), "days", schema, "day").ensure()
+    odd_days = [None, "0001-01-01", "2024-01-02", "9999-12-31"]
+    monkeypatch.delattr(catalog, "materialize")
+    for night, days in enumerate([odd_days, odd_days, ["2024-01-02", "2024-01-03"], []]):
+        day = F.explode(F.lit(days).cast("array<date>"))
+        rows = spark.range(night, night + 1).select("id", day).toDF(*schema.names)
+        table.replace_rows(rows)
+        assert_same(table.read(), rows)
+        assert spark.sql(f"SHOW PARTITIONS {table}").count() == len(days)
+        assert len(list(Path(warehouse["location"]).glob("days/day=*/*.parquet"))) == len(days)
+
+
 def test_a_failed_step_stops_the_next_and_a_rerun_completes_both(spark, small, warehouse):
     with stopped_at(CatalogTable, "replace_rows"):
         refresh.refresh_warehouse(spark, small, **warehouse)
