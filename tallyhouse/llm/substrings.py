@@ -58,11 +58,6 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
-    def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(sizes_of(batch["text"]), TEXT_BYTES_PER_DISPATCH):
-                yield _hashed_windows(batch[part], window, buckets)
-
     def count(parcels: pa.Table) -> pa.Table:
         hashes, keys, starts, settled = _unpack(parcels)
         _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -73,10 +68,25 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     def merge(parcels: pa.Table) -> pa.Table:
         return _maximal_intervals(*_unpack(parcels), window)
 
-    repeats = texts.mapInArrow(dispatch, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS)
+    repeats = _window_parcels(texts, window, buckets).groupBy("bucket").applyInArrow(count, _PARCELS)
     return repeats.groupBy("bucket").applyInArrow(merge, _INTERVALS)
 
 
+def _window_parcels(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """All windows, on their way to the buckets.
+
+    Where a window goes depends on the texts beside it. So each partition is sorted first: a task that
+    is run again after the loss of an executor then sends every window the way it did before.
+    """
+
+    def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(sizes_of(batch["text"]), TEXT_BYTES_PER_DISPATCH):
+                yield _hashed_windows(batch[part], window, buckets)
+
+    return texts.sortWithinPartitions("key", "text").mapInArrow(dispatch, _PARCELS)
+
+
 def _hashed_windows(docs: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     """Parcels of each window's hash, document, start, and whether it is already known to repeat.
 
