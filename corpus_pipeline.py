@@ -5,7 +5,7 @@ last return the columns they were given. Null, empty and repeated rows are treat
 operator in ``tallyhouse.llm`` describes, and a table without rows gives one without rows.
 """
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written to shared scratch space and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a folder's ``documents``.
+
+    Each result is written to shared scratch space and read again. It is freed once the next one is
+    written, so the copies of the corpus don't pile up.
+    """
+
+    def result_of(stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+        if not stages:
+            return read_corpus(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
 
 
 def _carried(docs: DataFrame) -> DataFrame:
