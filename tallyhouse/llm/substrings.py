@@ -15,13 +15,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, portions, ranges, sizes_of
 from tallyhouse.llm.words import OTHER_BASE, PORTION_BYTES, Words, scramble, window_hashes
+from tallyhouse.operators.skew import lookup
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize_result
+from tallyhouse.sources.scratch import materialize, materialize_result
 
 WINDOW_WORDS = 35
 TEXT_BYTES_PER_BUCKET = 2**22
@@ -39,23 +40,38 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
     ``n_words`` (before), ``n_removed`` and ``removed``: intervals of words from 0, without their ends.
 
     A null text stays null and has no words, and one shorter than a window stays whole. Repeated rows
-    are occurrences like any other. A row without ``doc_id`` is treated like the others; different
-    texts under one ``doc_id`` each lose the intervals of all of them.
+    are occurrences like any other. Each row is judged by its own text, even if its ``doc_id`` is null
+    or is also that of another text.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("key")
-    intervals = materialize_result(docs.sparkSession, lambda: _repeated_intervals(docs.select(key, "text"), window))
+    rows, text_bytes = _keyed(docs)
+    texts = rows.select("key", "text")
+    intervals = materialize_result(docs.sparkSession, lambda: _repeated_intervals(texts, text_bytes, window))
     removed = F.coalesce("removed", F.array())
-    joined = docs.select(key, F.struct("*").alias("row")).join(intervals, "key", "left")
+    joined = rows.select("key", "row").join(intervals, "key", "left")
     row = F.col("row").withField("removed", removed)
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col("cut")[name])
     return joined.withColumn("cut", _cut(F.col("row.text"), removed)).select(row.alias("row")).select("row.*")
 
 
-def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``text`` and a ``key`` that only equal texts share, and the bytes of all texts.
+
+    The key is the id where that names a single text, since ids compress far better than hashes.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.struct("*").alias("row"))
+    text_hash, corpus = F.xxhash64("text"), Observation()
+    ids = rows.groupBy("doc_id").agg(
+        (F.min(text_hash) != F.max(text_hash)).alias("is_shared"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    shared = materialize(ids.observe(corpus, F.sum("bytes").alias("bytes")).where("is_shared").drop("bytes"))
+    key = F.when(F.col("is_shared") | F.isnull("doc_id"), text_hash).otherwise(F.col("doc_id"))
+    return lookup(rows, shared, ["doc_id"]).withColumn("key", key), corpus.get.get("bytes") or 0
+
+
+def _repeated_intervals(texts: DataFrame, text_bytes: int, window: int) -> DataFrame:
     buckets = max(shuffle_partitions(texts.sparkSession), ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
     def count(parcels: pa.Table) -> pa.Table:
@@ -159,7 +175,7 @@ def _without_intervals(texts: pa.Array, intervals: pa.Array) -> pa.StructArray:
         cuts = np.append(words.starts[words.first[row] : words.first[row + 1]], text_end)
         pieces = []
         for interval in intervals[row].as_py():
-            start, end = (min(bound, len(cuts) - 1) for bound in interval.values())
+            start, end = interval.values()
             pieces.append(words.data[resume : cuts[start]])
             resume = cuts[end]
             removed[row] += end - start
