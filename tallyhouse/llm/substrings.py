@@ -3,10 +3,10 @@
 Every window of consecutive words gets two Rabin-Karp hashes. One picks a bucket, Spark brings each
 bucket together, and there the other is counted. Repeated windows then go back to their documents and
 merge into maximal intervals. Buckets multiply with the corpus and hold about a million windows each,
-so at any size a window is mistaken for another with a chance of about 2**-44.
+so at any size a window is mistaken for another with a chance of about 2**-42 at most.
 
 There are as many windows as words, and a row for each would be several times the size of the corpus.
-So a task sends all its windows of a bucket as one row of compressed columns, about ten bytes a window.
+So they travel in ``parcels``, at little over ten bytes a window.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, portions, ranges, sizes_of
+from tallyhouse.llm.parcels import PARCELS, Buckets, Records
 from tallyhouse.llm.words import OTHER_BASE, PORTION_BYTES, Words, scramble, window_hashes
 from tallyhouse.operators.skew import lookup
 from tallyhouse.session import shuffle_partitions
@@ -28,7 +28,6 @@ WINDOW_WORDS = 35
 TEXT_BYTES_PER_BUCKET = 2**22
 TEXT_BYTES_PER_DISPATCH = 2**22
 
-_PARCELS = "bucket bigint, columns array<binary>"
 _INTERVALS = "key bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -72,23 +71,22 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _repeated_intervals(texts: DataFrame, text_bytes: int, window: int) -> DataFrame:
-    buckets = max(shuffle_partitions(texts.sparkSession), ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    buckets = Buckets.at_least(max(shuffle_partitions(texts.sparkSession), ceil(text_bytes / TEXT_BYTES_PER_BUCKET)))
 
-    def count(parcels: pa.Table) -> pa.Table:
-        hashes, keys, starts, settled = _unpack(parcels)
-        _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        repeated = (counts[group] > 1) | (settled == 1)
-        keys, starts = keys[repeated], starts[repeated]
-        return pa.Table.from_batches([_pack(scramble(keys.view(np.uint64)) % buckets, keys, starts)])
+    def count(windows: Records, bucket: int) -> pa.RecordBatch:
+        _, _, keys, starts, repeats = _counted(windows)
+        keys, starts = keys[repeats == 1], starts[repeats == 1]
+        return buckets.send((scramble(keys.view(np.uint64)), keys, starts), sender=bucket)
 
-    def merge(parcels: pa.Table) -> pa.Table:
-        return _maximal_intervals(*_unpack(parcels), window)
+    def merge(repeated: Records, bucket: int) -> pa.RecordBatch:
+        _, keys, starts = repeated
+        return _maximal_intervals(keys, starts, window)
 
-    repeats = _window_parcels(texts, window, buckets).groupBy("bucket").applyInArrow(count, _PARCELS)
-    return repeats.groupBy("bucket").applyInArrow(merge, _INTERVALS)
+    repeated = buckets.deliver(_window_parcels(texts, window, buckets), count, PARCELS, combine=_counted)
+    return buckets.deliver(repeated, merge, _INTERVALS)
 
 
-def _window_parcels(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+def _window_parcels(texts: DataFrame, window: int, buckets: Buckets) -> DataFrame:
     """All windows, on their way to the buckets.
 
     Where a window goes depends on the texts beside it. So each partition is sorted first: a task that
@@ -98,63 +96,57 @@ def _window_parcels(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(sizes_of(batch["text"]), TEXT_BYTES_PER_DISPATCH):
-                yield _hashed_windows(batch[part], window, buckets)
+                docs = batch[part]
+                parts = [_windows(docs[some], window) for some in portions(sizes_of(docs["text"]), PORTION_BYTES)]
+                sender = int(scramble(docs["key"].to_numpy().view(np.uint64)).sum())
+                yield buckets.send(_counted([np.concatenate(column) for column in zip(*parts)]), sender)
 
-    return texts.sortWithinPartitions("key", "text").mapInArrow(dispatch, _PARCELS)
+    return texts.sortWithinPartitions("key", "text").mapInArrow(dispatch, PARCELS)
 
 
-def _hashed_windows(docs: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """Parcels of each window's hash, document, start, and whether it is already known to repeat.
+def _windows(docs: pa.RecordBatch, window: int) -> Records:
+    """Each window's route, hash, document's key and start, and whether it is known to repeat."""
+    words = Words.of(docs["text"])
+    counts = np.maximum(words.counts - window + 1, 0)
+    word_hashes, at = words.hashes(), ranges(words.first[:-1], counts)
+    routes, hashes = window_hashes(word_hashes, at, window, OTHER_BASE), window_hashes(word_hashes, at, window)
+    return routes, hashes, np.repeat(docs["key"].to_numpy(), counts), ranges(0, counts), np.zeros(len(at), np.int64)
+
+
+def _counted(windows: Records) -> Records:
+    """The same windows, with those that have an equal among them marked as repeats.
 
-    Of equal windows here, only one goes to their bucket. The others are settled, and are spread
-    evenly without their hash, so a passage in a third of all documents fills no bucket.
+    Only the first of equal windows stays on their route. The others are settled, and are spread evenly
+    without their hash and once for each place. So neither a passage in a third of all documents nor a
+    row that is repeated as often fills a bucket.
     """
-    parts = [_windows(docs[part], window) for part in portions(sizes_of(docs["text"]), PORTION_BYTES)]
-    routes, hashes, keys, starts = map(np.concatenate, zip(*parts))
+    routes, hashes, keys, starts, repeats = (column.view(np.int64) for column in windows)
     order = np.argsort(hashes)
-    same = (np.diff(hashes[order]) == 0) & (np.diff(routes[order]) == 0)
-    earlier, later = order[:-1][same], order[1:][same]
-    settled = np.zeros(len(hashes), np.int64)
-    settled[earlier] = settled[later] = 1
-    routes[later] = scramble(keys[later].view(np.uint64)) + starts[later].view(np.uint64)
-    hashes[later] = 0
-    return _pack(routes % buckets, hashes, keys, starts, settled)
+    runs = np.flatnonzero(_differs_from_previous(hashes[order]))
+    first = np.minimum.reduceat(order, runs)
+    is_first, is_lone = np.zeros((2, len(order)), bool)
+    is_first[first], is_lone[first] = True, np.diff(runs, append=len(order)) == 1
 
+    settled = np.flatnonzero(~is_first)
+    settled = settled[np.lexsort((starts[settled], keys[settled]))]
+    settled = settled[_differs_from_previous(keys[settled]) | _differs_from_previous(starts[settled])]
+    places = scramble(keys[settled].view(np.uint64)) + starts[settled].view(np.uint64)
+    routes, goes_on = routes.astype(np.uint64), is_first.copy()
+    routes[settled], goes_on[settled] = scramble(scramble(places) + routes[settled]), True
+    return [column[goes_on] for column in (routes, hashes * is_first, keys, starts, repeats | ~is_lone)]
 
-def _windows(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    words = Words.of(docs["text"])
-    counts = np.maximum(words.counts - window + 1, 0)
-    hashes, at = words.hashes(), ranges(words.first[:-1], counts)
-    keys = np.repeat(docs["key"].to_numpy(), counts)
-    return window_hashes(hashes, at, window, OTHER_BASE), window_hashes(hashes, at, window), keys, ranges(0, counts)
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=~values[:1]) != 0
 
 
-def _maximal_intervals(keys: np.ndarray, starts: np.ndarray, window: int) -> pa.Table:
+def _maximal_intervals(keys: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
     order = np.lexsort((starts, keys))
     keys, starts = keys[order], starts[order]
-    opens = np.concatenate([[True], (keys[1:] != keys[:-1]) | (np.diff(starts) > window)])
+    opens = _differs_from_previous(keys) | (np.diff(starts, prepend=0) > window)
     intervals = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
     keys, counts = np.unique(keys[opens], return_counts=True)
-    return pa.table({"key": keys, "removed": as_lists(intervals, counts)})
-
-
-def _pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Each 64-bit column is stored byte by byte, so that its unused bytes cost nothing."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    members = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else []
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [
-        [compress(column[rows].view(np.uint8).reshape(-1, 8).T.tobytes()) for column in columns] for rows in members
-    ]
-    names = pa.array([int(buckets[rows[0]]) for rows in members], pa.int64())
-    return pa.record_batch({"bucket": names, "columns": pa.array(packed, pa.list_(pa.binary()))})
-
-
-def _unpack(parcels: pa.Table) -> Iterator[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for column in zip(*parcels["columns"].to_pylist()):
-        planes = np.hstack([np.frombuffer(decompress(packed), np.uint8).reshape(8, -1) for packed in column])
-        yield np.stack(planes, axis=1).view(np.int64).ravel()
+    return pa.record_batch({"key": keys, "removed": as_lists(intervals, counts)})
 
 
 def _cut(text: Column, removed: Column) -> Column:
