@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) ->
     texts = rows.select("key", "text")
     intervals = materialize_result(docs.sparkSession, lambda: _repeated_intervals(texts, text_bytes, window))
     removed = F.coalesce("removed", F.array())
-    joined = rows.select("key", "row").join(intervals, "key", "left")
+    # The intervals grow with the corpus and are far larger in memory than as files, so they are never broadcast.
+    joined = rows.select("key", "row").join(intervals.hint("merge"), "key", "left")
     row = F.col("row").withField("removed", removed)
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col("cut")[name])
