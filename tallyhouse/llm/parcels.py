@@ -15,7 +15,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-MAX_FAN_OUT = 1024
+# Up to here, the overhead of ever smaller parcels costs less than another shuffle would.
+MAX_FAN_OUT = 2**14
 
 PARCELS = "bucket bigint, columns array<binary>"
 

@@ -6,7 +6,7 @@ merge into maximal intervals. Buckets multiply with the corpus and hold about a
 so at any size a window is mistaken for another with a chance of about 2**-42 at most.
 
 There are as many windows as words, and a row for each would be several times the size of the corpus.
-So they travel in ``parcels``, at little over ten bytes a window.
+So they travel in ``parcels``, at ten to sixteen bytes a window.
 """
 
 from collections.abc import Iterator

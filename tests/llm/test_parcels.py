@@ -20,7 +20,7 @@ def test_every_record_arrives_once_and_equal_routes_meet(spark):
     assert {row.bucket for row in arrived} == set(range(27))
 
 
-@pytest.mark.parametrize(("wanted", "hops"), [(1, 1), (MAX_FAN_OUT, 1), (MAX_FAN_OUT + 1, 2), (25_000_000, 3)])
+@pytest.mark.parametrize(("wanted", "hops"), [(1, 1), (MAX_FAN_OUT, 1), (MAX_FAN_OUT + 1, 2), (MAX_FAN_OUT**2 + 1, 3)])
 def test_a_record_costs_few_bytes_however_many_buckets_there_are(wanted, hops):
     buckets, hashes = Buckets.at_least(wanted), scramble(np.arange(500_000, dtype=np.uint64))
     parcels = buckets.send((scramble(hashes), hashes), sender=1)
