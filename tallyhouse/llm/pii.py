@@ -1,7 +1,7 @@
 """Masking personal identifiers, and the words from which a reader could tell what was masked.
 
 Identifiers are found by pattern and are the protected entities. Naming an entity c gives away
-IC(c) = -log p(c), and a term t near it gives away PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that,
+IC(c) = -log p(c), and a term t in its text gives away PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that,
 with chances counted over all documents. A term whose share of IC(c) reaches a threshold is replaced
 by a more general form, or removed if that too could disclose as much (Sanchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", 2016).
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import excerpts, once, or_empty
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup, lookup_all
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize, materialize_result
 
 TERM = "term"
@@ -83,8 +83,6 @@ class Policy:
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     """The share of an entity's information from which a term is sanitised; at 1 it occurs with no other."""
-    context_terms: int = 20
-    """So many terms on either side of an identifier, up to its pattern's next match, occur with it."""
     min_texts: int = 2
     """The different texts in which a term must occur with an entity, since once may be chance."""
     generalise: Callable[[Column], Column] = stem
@@ -113,8 +111,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _spans(corpus: DataFrame, affected: DataFrame, policy: Policy) -> DataFrame:
     """The ``spans`` of each affected text's ``digest`` in order, each with the place where those before it end."""
     texts = materialize(affected.groupBy("digest", "row.text").agg(F.count("*").alias("copies")))
-    mentions = materialize(_located(stack(_candidates(texts, each, policy) for each in policy.identifiers)))
-    disclosing = materialize(_disclosing_terms(corpus, mentions, policy))
+    mentions = materialize(_located(stack(_candidates(texts, each) for each in policy.identifiers)))
+    disclosing = materialize(_disclosing_terms(corpus, texts, mentions, policy))
     words = _matches(texts.join(disclosing, "digest", "left_semi"), TERM, TERM_PATTERN)
     words = _located(words.withColumns({"term": F.lower("match"), "is_valid": F.lit(True)}))
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
@@ -133,26 +131,23 @@ def _spans(corpus: DataFrame, affected: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _matches(texts: DataFrame, kind: str, pattern: str) -> DataFrame:
-    """One row per ``match``, with its ``number`` and the text ``before`` and ``after`` it up to the next ones."""
+    """One row per ``match``, with its ``number`` and the text ``before`` it, back to the previous one."""
 
     def between(gaps: Column) -> Column:
-        count = F.size(gaps) - 1
-        columns = F.regexp_extract_all("text", F.lit(pattern), 0), F.slice(gaps, 1, count), F.slice(gaps, 2, count)
-        return F.arrays_zip(*columns).cast("array<struct<match: string, before: string, after: string>>")
+        columns = F.regexp_extract_all("text", F.lit(pattern), 0), F.slice(gaps, 1, F.size(gaps) - 1)
+        return F.arrays_zip(*columns).cast("array<struct<match: string, before: string>>")
 
     found = F.posexplode(once(F.split("text", pattern), between)).alias("number", "found")
     return texts.select("digest", "copies", F.lit(kind).alias("kind"), found).select("*", "found.*").drop("found")
 
 
-def _candidates(texts: DataFrame, identifier: Identifier, policy: Policy) -> DataFrame:
-    """A pattern's matches; the valid ones with their ``entity`` and the terms of their ``context``."""
-    sides = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
-    context = F.array_union(*(F.slice(terms, 1, policy.context_terms) for terms in sides))
+def _candidates(texts: DataFrame, identifier: Identifier) -> DataFrame:
+    """A pattern's matches; the valid ones with their ``entity``."""
     entity = F.xxhash64("kind", identifier.canonical(F.col("match")))
     return (
         _matches(texts, identifier.kind, identifier.pattern)
         .withColumn("is_valid", identifier.is_valid(F.col("match")))
-        .withColumns({"entity": F.when(F.col("is_valid"), entity), "context": F.when(F.col("is_valid"), context)})
+        .withColumn("entity", F.when(F.col("is_valid"), entity))
     )
 
 
@@ -163,41 +158,58 @@ def _located(matches: DataFrame) -> DataFrame:
         matches.withColumn("end", F.sum(F.length("before") + F.length("match")).over(so_far))
         .withColumn("start", F.col("end") - F.length("match"))
         .where("is_valid")
-        .drop("number", "match", "before", "after", "is_valid")
+        .drop("number", "match", "before", "is_valid")
     )
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+def _each_term(text: str) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))).alias("term")
 
 
-def _disclosing_terms(corpus: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` of the text ``digest``, and the number of documents ``with_entity``.
+
+    Entities that occur in exactly the same texts are disclosed by the same terms. They become one,
+    named by a hash of those texts, so that a long list of addresses doesn't cost its square.
+    """
+    named = mentions.select("digest", "copies", "entity").distinct()
+    counts = F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("texts_hash")
+    counted = lookup(named, materialize(named.groupBy("entity").agg(*counts)), ["entity"], "inner")
+    return counted.select("digest", F.col("texts_hash").alias("entity"), "with_entity").distinct()
+
+
+def _disclosing_terms(corpus: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each ``term`` that discloses too much about an entity in the text ``digest``, with its ``replacement``."""
     documents, general = float(corpus.count()), policy.generalise(F.col("term")).alias("general")
-    terms = corpus.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    terms = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+
+    def information(count: str) -> Column:
+        return F.log(documents / F.col(count))
+
+    def discloses(nats: Column) -> Column:
+        return F.round(F.try_divide(nats, information("with_entity")), 9) >= policy.max_disclosure
+
+    terms = materialize(corpus.select(_each_term("text")).groupBy("term").agg(F.count("*").alias("with_term")))
     # A general form is in at least as many documents as its most common term, which errs on the safe side.
     generals = materialize(terms.groupBy(general).agg(F.max("with_term").alias("with_general")))
-    entities = mentions.select("digest", "copies", "entity").distinct()
-    entities = materialize(entities.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    sightings = mentions.select("digest", "copies", "entity", F.explode("context").alias("term"))
-    sightings = materialize(sightings.distinct())
+    entities = materialize(_entities(mentions))
+
+    # PMI is at most the term's own information, so no pair that fails this test can reach the threshold.
+    could_disclose = discloses(information("with_term"))
+    # A text's most common entity is the easiest to disclose: a term that fails for it need not be paired at all.
+    easiest = entities.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
+    words = texts.join(easiest, "digest").select("digest", "copies", "with_entity", _each_term("text"))
+    rare = lookup(words, terms, ["term"], "inner").where(could_disclose).drop("with_entity")
+    sightings = materialize(rare.join(entities, "digest").where(could_disclose))
     together = materialize(
-        sightings.groupBy("entity", "term")
+        sightings.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
         .select("*", general)
     )
 
-    def information(count: str) -> Column:
-        return F.log(documents / F.col(count))
-
-    def discloses(nats: Column) -> Column:
-        return F.round(F.try_divide(nats, information("with_entity")), 9) >= policy.max_disclosure
-
-    mutual_information = information("with_entity") + information("with_term") - information("with_both")
+    mutual_information = information("with_term") - F.log(F.col("with_entity") / F.col("with_both"))
     risks = (
-        lookup_all(together, [(entities, ["entity"]), (terms, ["term"]), (generals, ["general"])])
+        lookup(together, generals, ["general"])
         .where(discloses(mutual_information))
         # No form can tell more about an entity than the information it has itself.
         .select("entity", "term", F.coalesce(~discloses(information("with_general")), F.lit(False)).alias("is_safe"))

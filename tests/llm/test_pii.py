@@ -62,6 +62,22 @@ def test_disclosing_terms_are_generalised_or_removed(spark, as_if_large):
     ]
 
 
+def test_terms_occur_with_an_entity_anywhere_in_its_text(spark):
+    filler = " to" * 30
+    expected = {
+        f"Zyxwa{filler} zy@example.org": f"[REDACTED]{filler} [EMAIL]",
+        f"zy@example.org{filler} Zyxwa": f"[EMAIL]{filler} [REDACTED]",
+        "4111 1111 1111 1111, exp 12/27, holder Vontry": "[CARD], exp 12/27, holder [REDACTED]",
+        "Vontry, exp 12/27, 4111111111111111": "[REDACTED], exp 12/27, [CARD]",
+        "Quorrel 10.0.0.1": "[REDACTED] [IP]",
+        "10.0.0.1 Quorrel": "[IP] [REDACTED]",
+        f"Quorrel{filler} 10.0.0.1": f"[REDACTED]{filler} [IP]",
+        **{text: text for text in (f"exp to holder {number}" for number in range(60))},
+    }
+    found = by_id(sanitise(frame(spark, enumerate(expected))))
+    assert [found[number]["text"] for number in sorted(found)] == list(expected.values())
+
+
 def test_odd_rows_overlaps_and_very_long_runs(spark):
     expected = {
         **{text: text for text in [*ODD_TEXTS, "7" * 200_000, "1 " * 100_000, "a." * 100_000, "+1" + "(" * 100_000]},
