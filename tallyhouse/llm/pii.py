@@ -83,8 +83,6 @@ class Policy:
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     """The share of an entity's information from which a term is sanitised; at 1 it occurs with no other."""
-    min_texts: int = 2
-    """The different texts in which a term must occur with an entity, since once may be chance."""
     generalise: Callable[[Column], Column] = stem
 
 
@@ -94,6 +92,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a ``kind``, its ``start`` and ``end`` in code points of the original text, and its
     ``replacement``. An identifier becomes ``[EMAIL]`` or the like; kinds may overlap, and all are
     listed. A disclosing term goes from the whole of each text in which it occurs with its entity.
+    An entity of a single text is judged like any other: a word found nowhere else singles that text
+    out, whether it is a name or not. The smaller the corpus, the more ordinary words are that rare.
 
     A null or empty text stays as it is, without spans. Rows are matched by their text alone, so ids
     may be null or repeated, and equal texts get equal results.
@@ -202,8 +202,7 @@ def _disclosing_terms(corpus: DataFrame, texts: DataFrame, mentions: DataFrame,
     sightings = materialize(rare.join(entities, "digest").where(could_disclose))
     together = materialize(
         sightings.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"))
         .select("*", general)
     )
 

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import product
+from math import log
 
 from tallyhouse.llm.pii import IDENTIFIERS, Identifier, Policy, sanitise
 from tallyhouse.llm.reports import personal_data
@@ -55,9 +57,9 @@ def test_disclosing_terms_are_generalised_or_removed(spark, as_if_large):
     repeated_only = 2 * ["Quorrel is at 10.0.0.1"]
     found = by_id(sanitise(frame(spark, enumerate([*revealing, *repeated_only, *clean]))))
     assert [found[number]["text"] for number in sorted(found)] == [
-        "[REDACTED] the tea* wrote from [EMAIL] once." + " to" * 30 + " [REDACTED]",
-        "Ask the tea* [REDACTED]: [EMAIL]",
-        *2 * ["Quorrel is at [IP]"],
+        "[REDACTED] the tea* wrote [REDACTED] [EMAIL] [REDACTED]." + " to" * 30 + " [REDACTED]",
+        "[REDACTED] the tea* [REDACTED]: [EMAIL]",
+        *2 * ["[REDACTED] [REDACTED] [REDACTED] [IP]"],
         *clean,
     ]
 
@@ -78,11 +80,51 @@ def test_terms_occur_with_an_entity_anywhere_in_its_text(spark):
     assert [found[number]["text"] for number in sorted(found)] == list(expected.values())
 
 
+def test_an_entity_of_a_single_text_is_judged_like_any_other(spark):
+    clean = [f"The office is at number {number}." for number in range(60)]
+    texts = [*2 * ["Quorrel is at 10.0.0.1"], "Zyxwa is at zy@example.org", *clean]
+    found = by_id(sanitise(frame(spark, enumerate(texts))))
+    expected = [*2 * ["[REDACTED] is at [IP]"], "[REDACTED] is at [EMAIL]", *clean]
+    assert [found[number]["text"] for number in sorted(found)] == expected
+
+
+def test_sanitised_terms_equal_those_found_by_judging_every_pair(spark, dice, as_if_large):
+    vocabulary, weights = list(map("".join, product("abcdefg", repeat=3))), [1 / rank for rank in range(1, 344)]
+    addresses = [f"10.0.0.{number}" for number in range(100)]
+    docs = [
+        (dice.choices(vocabulary, weights, k=30), dice.choices(addresses, weights[:100], k=dice.randrange(4)))
+        for _ in range(150)
+    ]
+    docs += dice.choices(docs, k=30)
+    with_term = Counter(term for terms, _ in docs for term in set(terms))
+    with_entity = Counter(entity for _, entities in docs for entity in set(entities))
+    with_both = Counter(pair for doc in docs for pair in set(product(*doc)))
+
+    def discloses(term: str, entity: str) -> bool:
+        mutual_information = log(len(docs) * with_both[term, entity] / (with_term[term] * with_entity[entity]))
+        return mutual_information / log(len(docs) / with_entity[entity]) >= Policy().max_disclosure
+
+    texts = [", ".join(terms + entities) for terms, entities in docs]
+    found = by_id(sanitise(frame(spark, enumerate(texts))))
+    expected = [[term for term in terms if any(discloses(term, each) for each in entities)] for terms, entities in docs]
+    assert any(expected) and expected == [
+        [text[span["start"] : span["end"]] for span in found[number]["spans"] if span["kind"] == "term"]
+        for number, text in enumerate(texts)
+    ]
+
+
+def test_a_long_list_of_names_and_addresses_is_masked_whole(spark):
+    names = list(map("".join, product("abcdefghijkl", repeat=4)))
+    texts = ["".join(f"{name} at {name}@example.org\n" for name in names), *9 * ["at home"]]
+    found = by_id(sanitise(frame(spark, enumerate(texts))))
+    assert Counter(found[0]["text"].splitlines()) == {"[REDACTED] at [EMAIL]": len(names)}
+
+
 def test_odd_rows_overlaps_and_very_long_runs(spark):
     expected = {
         **{text: text for text in [*ODD_TEXTS, "7" * 200_000, "1 " * 100_000, "a." * 100_000, "+1" + "(" * 100_000]},
         "\ufeff😀 +4222222222222 \ufeffé": "\ufeff😀 [PHONE] \ufeffé",
-        "me@10.0.0.1, case K-77": "[EMAIL], case [CASE]",
+        "me@10.0.0.1, case K-77": "[EMAIL], [REDACTED] [CASE]",
         "x@y.zz é " * 20_000: "[EMAIL] é " * 20_000,
         "a@" + "b." * 50_000: "[EMAIL].",
     }
