@@ -2,7 +2,7 @@
 
 Each distinct text is posted under every coordinate-value pair of its signature. Two texts are a
 candidate if they collide on at least ``Similarity.min_collisions`` lists, and linked if their full
-sets of shingles confirm it. Three things keep that from being quadratic:
+sets of shingles confirm it. Four things keep the pairs few:
 
 * Prefix. With a text's lists ordered from short to long, any partner is on one of the first few,
   so only those are merged. Most texts have these to themselves and are done at once.
@@ -11,6 +11,8 @@ sets of shingles confirm it. Three things keep that from being quadratic:
 * Skipping what is connected. Each text first meets only the most typical text of its lists, which
   connects a family of near copies in linear time. The lists are then merged for what is left, past
   all pairs that are connected already. No list is capped; long ones are shared out in tiles.
+* Pooling. A family fills dozens of lists with nearly the same texts. Those are read as one, so that
+  a pair which is too far apart to be linked meets once and not on each of them.
 """
 
 from collections.abc import Iterator
@@ -39,6 +41,9 @@ SHINGLES_PER_BLOCK = 500_000
 TEXTS_PER_BLOCK = 500
 PAIRS_AT_ONCE = 4096
 SHINGLES_AT_ONCE = 2048
+BITMAP_BYTES_AT_ONCE = 2**18
+
+BITS_SET = np.unpackbits(np.arange(2**16, dtype=np.uint16).view(np.uint8)).reshape(-1, 16).sum(axis=1, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -97,9 +102,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.withColumnRenamed("doc_id", "node").join(prefixes, ["node", "digest"], "left_semi")
     texts = materialize(texts.dropDuplicates(["node", "digest"]).drop("digest"))
 
-    first_links = materialize(_links(_around_typical_texts(prefixes), prefixes, texts, similarity, on_lists=False))
+    first_links = materialize(_links(_around_typical_texts(prefixes), prefixes, texts, similarity))
     unsettled = _unsettled_lists(prefixes, connected_components(first_links))
-    other_links = _links(unsettled, prefixes, texts, similarity, on_lists=True)
+    other_links = _links(unsettled, prefixes, texts, similarity)
     components = connected_components(first_links.union(other_links))
 
     classes = materialize(distinct.select("digest", "node").join(components, "node", "left"))
@@ -154,13 +159,18 @@ def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``prefix`` of each text that can have a partner: its shared lists but the ``min_collisions - 1`` longest."""
+    """The ``prefix`` of each text that can have a partner: its shared lists but the ``min_collisions - 1`` longest.
+
+    The more texts it meets on these, the more ``typical`` it is. A hash breaks ties.
+    """
     postings = signed.select("node", F.explode("signature").alias("posting"))
     shared = materialize(postings.groupBy("posting").count().where("count > 1"))
-    lists = F.sort_array(F.collect_list(F.struct("count", "posting"))).posting
+    lists = F.sort_array(F.collect_list(F.struct("count", "posting")))
     length = F.size("lists") - similarity.min_collisions + 1
     ordered = lookup(postings, shared, ["posting"], "inner").groupBy("node").agg(lists.alias("lists"))
-    return ordered.where(length > 0).select("node", F.slice("lists", 1, length).alias("prefix"))
+    prefix = F.slice("lists", 1, length)
+    typical = F.aggregate(prefix["count"], F.hash("node") / 2**32, lambda total, count: total + count)
+    return ordered.where(length > 0).select("node", prefix.posting.alias("prefix"), typical.alias("typical"))
 
 
 def _weight() -> Column:
@@ -168,9 +178,8 @@ def _weight() -> Column:
 
 
 def _around_typical_texts(prefixes: DataFrame) -> DataFrame:
-    """Groups in which each text meets just the one text of its lists that has the least of its own."""
-    typical = F.shiftleft(F.size("prefix").cast("bigint"), 32) + F.hash("node")
-    postings = prefixes.select("node", _weight(), typical.alias("typical"), F.explode("prefix").alias("posting"))
+    """Groups in which each text meets just the one text of its lists that is the most typical."""
+    postings = prefixes.select("node", _weight(), "typical", F.explode("prefix").alias("posting"))
     centres = postings.groupBy("posting").agg(
         F.max_by("node", "typical").alias("centre"), F.max("typical").alias("best")
     )
@@ -181,56 +190,76 @@ def _around_typical_texts(prefixes: DataFrame) -> DataFrame:
         .where("node != `group`")
     )
     leaders = followers.groupBy("group").agg(F.col("group").alias("node"), F.lit(1).alias("weight"))
-    return followers.unionByName(leaders).withColumns({"probe": F.expr("node = `group`"), "component": F.col("node")})
+    roles = {"probe": F.expr("node = `group`"), "component": F.col("node"), "is_list": F.lit(False)}
+    return followers.unionByName(leaders).withColumns(roles)
 
 
 def _unsettled_lists(prefixes: DataFrame, components: DataFrame) -> DataFrame:
-    """The lists that still hold several components. Only texts outside a list's largest one probe it."""
+    """The lists that still hold several components, pooled. Only texts outside a group's largest one probe it."""
     placed = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    postings = materialize(placed.select("node", "component", _weight(), F.explode("prefix").alias("group")))
-    largest = (
-        postings.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
+    placed = materialize(placed.select("node", "component", _weight(), "typical", "prefix"))
+    postings = placed.withColumn("posting", F.explode("prefix")).drop("prefix")
+    lists = postings.groupBy("posting").agg(
+        F.max_by("component", "typical").alias("centre"),
+        F.count("*").alias("length"),
+        (F.min("component") < F.max("component")).alias("unsettled"),
+    )
+    members = materialize(_pooled(lookup(postings, materialize(lists.where("unsettled")), ["posting"], "inner")))
+    sizes = members.groupBy("group", "component").count()
+    largest = materialize(sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest")))
+    probe = F.expr("component != largest").alias("probe")
+    return materialize(lookup(members, largest, ["group"], "inner").select(*members.columns, probe))
+
+
+def _pooled(postings: DataFrame) -> DataFrame:
+    """The lists of one ``centre`` become one ``group``, unless that has more pairs than they have apart.
+
+    A list's centre is the component of its most typical text.
+    """
+    texts = materialize(
+        postings.groupBy("centre", "node", "component", "weight").agg(
+            F.collect_list("posting").alias("lists"), F.sum("length").alias("meetings")
+        )
     )
-    members = lookup(postings, materialize(largest), ["group"], "inner")
-    return materialize(members.select(*postings.columns, F.expr("component != largest").alias("probe")))
+    saves_pairs = F.count("*") <= F.avg("meetings")
+    pools = texts.groupBy("centre").agg(F.when(saves_pairs, F.min(F.array_min("lists"))).alias("pool"))
+    is_list = F.col("pool").isNull()
+    group = F.explode(F.when(is_list, F.col("lists")).otherwise(F.array("pool")))
+    pooled = lookup(texts, materialize(pools), ["centre"], "inner")
+    return pooled.select("node", "component", "weight", is_list.alias("is_list"), group.alias("group"))
 
 
-def _links(
-    members: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity, *, on_lists: bool
-) -> DataFrame:
+def _links(members: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links between the components of each group. A text travels once per tile, not once per pair."""
+    tiles = tiled(members, SHINGLES_PER_BLOCK).join(prefixes.select("node", "sketch", "prefix"), "node")
     candidates = map_groups(
-        tiled(members, SHINGLES_PER_BLOCK).join(prefixes.select("node", "sketch", "prefix"), "node"),
+        tiles.withColumn("prefix", F.when(F.col("is_list"), F.col("prefix"))),
         TILE,
         TILE_ORDER,
-        partial(_colliding, similarity=similarity, on_lists=on_lists),
+        partial(_colliding, similarity=similarity),
         f"{TILE_SCHEMA}, component bigint, partners array<bigint>",
     )
     confirm = partial(_confirmed, similarity=similarity)
     return map_groups(candidates.join(texts, "node"), TILE, TILE_ORDER, confirm, "source bigint, target bigint")
 
 
-def _colliding(rows: pa.RecordBatch, similarity: Similarity, on_lists: bool) -> Iterator[pa.RecordBatch]:
+def _colliding(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """The rows that are in a candidate pair, the first of each pair with its ``partners``."""
     threshold, (first, counts) = similarity.min_collisions, opposites(rows)
     group, node, component = (rows[name].to_numpy() for name in ("group", "node", "component"))
     sketch = rows["sketch"].flatten().to_numpy().reshape(len(rows), -1)
     postings, prefix = rows["prefix"].flatten().to_numpy(), np.zeros(sketch.shape, np.int64)
     prefix[np.repeat(np.arange(len(rows)), sizes_of(rows["prefix"])), postings & COORDINATE] = postings
-    pairs = []
+    is_list, pairs = rows["is_list"].to_numpy(zero_copy_only=False), []
     for part in portions(counts, PAIRS_AT_ONCE):
         ends = np.stack([np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(first[part], counts[part])])
         ends = ends[:, component[ends[0]] != component[ends[1]]]
         ends = ends[:, (sketch[ends[0]] == sketch[ends[1]]).sum(axis=1, dtype=np.int16) >= threshold]
-        if on_lists:
-            # A pair meets on many lists; the one of the lowest coordinate reports it.
-            own = prefix[ends[0]]
-            ends = ends[:, ((own == prefix[ends[1]]) & (own != 0)).argmax(axis=1) == (group[ends[0]] & COORDINATE)]
-        pairs.append(ends)
+        # A pair may meet on many lists that are not pooled; the one of the lowest coordinate reports it.
+        listed = np.flatnonzero(is_list[ends[0]])
+        own = prefix[ends[0, listed]]
+        lowest = ((own == prefix[ends[1, listed]]) & (own != 0)).argmax(axis=1)
+        pairs.append(np.delete(ends, listed[lowest != (group[ends[0, listed]] & COORDINATE)], axis=1))
     one, other = np.hstack(pairs)
     partners, paired = as_lists(node[other], np.bincount(one, minlength=len(rows))), np.union1d(one, other)
     yield rows.select([*TILE, *TILE_ORDER, "component"]).append_column("partners", partners).take(paired)
@@ -241,20 +270,30 @@ def _confirmed(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.Reco
     tiles = group_offsets(rows, TILE)
     for part in portions(np.add.reduceat(sizes_of(rows["text"]), tiles[:-1]), PORTION_BYTES):
         some = rows[tiles[part.start] : tiles[part.stop]]
-        sets = _shingle_sets(some["text"], similarity.shingle_words)
-        row_of = {node: row for row, node in enumerate(some["node"].to_pylist())}
-        components, component = np.unique(some["component"].to_numpy(), return_inverse=True)
-        links = []
-        for row in np.flatnonzero(sizes_of(some["partners"])):
-            others = np.array([row_of[node] for node in some["partners"][row].values.to_numpy().tolist()])
-            others = others[_are_similar(sets[row], [sets[other] for other in others], similarity.percent)]
-            links.append(component[np.stack([np.full(len(others), row), others])])
-        roots = components[local_roots(len(components), np.hstack(links))]
+        nodes, seen_at, text = np.unique(some["node"].to_numpy(), return_index=True, return_inverse=True)
+        sets = _shingle_sets(some["text"].take(seen_at), similarity.shingle_words)
+        partners = np.searchsorted(nodes, some["partners"].flatten().to_numpy())
+        ends = np.stack([np.repeat(text, sizes_of(some["partners"])), partners])
+        components, component = np.unique(some["component"].to_numpy()[seen_at], return_inverse=True)
+        links = component[ends[:, _are_similar(sets, ends, similarity.percent)]]
+        roots = components[local_roots(len(components), links)]
         yield pa.record_batch({"source": components, "target": roots}).filter(components != roots)
 
 
-def _are_similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
-    sizes, shingles = np.array([len(other) for other in others]), np.concatenate(others)
-    is_shared = own.take(np.searchsorted(own, shingles), mode="clip") == shingles
-    shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1])
-    return 100 * shared >= percent * (len(own) + sizes - shared)
+def _are_similar(sets: list[np.ndarray], ends: np.ndarray, percent: int) -> np.ndarray:
+    """For pairs of sets, given as two rows of ends: whether their exact Jaccard similarity reaches ``percent``."""
+    sizes, bitmaps, shared = np.array([len(each) for each in sets]), _bitmaps(sets), np.zeros(ends.shape[1], np.int64)
+    for part in portions(np.full(len(shared), bitmaps[0].nbytes), BITMAP_BYTES_AT_ONCE):
+        shared[part] = BITS_SET.take(bitmaps[ends[0, part]] & bitmaps[ends[1, part]]).sum(axis=1, dtype=np.uint32)
+    return 100 * shared >= percent * (sizes[ends].sum(axis=0) - shared)
+
+
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each set, with one bit for every shingle that is in two or more of them."""
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = counts[shingle] > 1
+    row = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[is_shared]
+    bit = (np.cumsum(counts > 1) - 1)[shingle[is_shared]]
+    bitmaps = np.zeros((len(sets), bit.max(initial=0) // 16 + 1), np.uint16)
+    np.bitwise_or.at(bitmaps, (row, bit // 16), (1 << bit % 16).astype(np.uint16))
+    return bitmaps

@@ -1,9 +1,11 @@
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.llm import minhash
 from tallyhouse.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.tiles import tiled
 from tallyhouse.session import setting
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, fresh_words, smallest_reachable, words_of
 
@@ -42,6 +44,37 @@ def test_groups_equal_brute_force_also_when_lists_span_tiles(spark, documents, d
     assert groups == brute_force(texts)
 
 
+def tiled_members(spark, texts: list[str]) -> list:
+    """The members of the groups in which unsettled texts are compared. The result must equal brute force."""
+    members = []
+
+    def recorded(rows, capacity):
+        members[:] = rows.collect()
+        return tiled(rows, capacity)
+
+    with patch.object(minhash, "tiled", recorded):
+        found = by_id(near_duplicate_groups(frame(spark, enumerate(texts))))
+    groups = {doc: (row["n_shingles"], row["component_id"], row["kept"]) for doc, row in found.items()}
+    assert groups == brute_force(texts)
+    return members
+
+
+def test_a_family_around_the_threshold_is_compared_once_and_not_on_each_of_its_lists(spark, dice):
+    base = fresh_words(dice, 200)
+    edited = [[dice.choice([word] * 39 + fresh_words(dice, 1)) for word in base] for _ in range(200)]
+    members = tiled_members(spark, [" ".join(words) for words in (base, *edited)])
+    assert len(edited) / 2 < len(members) < 2 * len(edited)
+
+
+def test_lists_that_share_little_but_their_centre_are_not_pooled(spark, dice):
+    lines = [fresh_words(dice, 12) for _ in range(150)]
+    pages = [[word for line in dice.sample(lines, 12) for word in line] for _ in range(150)]
+    noise = [dice.choices(lines[0][:4], k=60) for _ in range(600)]
+    lists = [*pages, *noise, *(words[4:] for words in noise[:100])]
+    members = tiled_members(spark, [" ".join(words) for words in lists])
+    assert {member.is_list for member in members} == {True, False}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, dice):
     text = " ".join(fresh_words(dice, 50))
     rows = [(5, text), (2, text + " more"), (2, text + " more"), (None, text), (7, None), (8, None), (9, "a"), (9, "b")]
