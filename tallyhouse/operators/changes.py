@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import restrict
 from tallyhouse.schemas import BOOL, LONG, columns
 
 
@@ -53,5 +54,5 @@ def newer_versions(replica: DataFrame, changes: DataFrame) -> DataFrame:
 
 def signed_rows(replica: DataFrame, versions: DataFrame) -> DataFrame:
     """What new versions do to a replica: rows that they replace with ``sign`` -1, their own with 1."""
-    replaced = live_rows(replica).join(versions.select("id"), "id", "left_semi")
+    replaced = restrict(live_rows(replica), versions.select("id").dropna())
     return replaced.withColumn("sign", F.lit(-1)).unionByName(live_rows(versions).withColumn("sign", F.lit(1)))

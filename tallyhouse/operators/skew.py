@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 20
 MAX_HOT_KEYS = 1000
 
+# A sieve is broadcast, so it has at most 64 MB. With more keys it only leaves more rows in doubt.
+SIEVE_BITS_PER_KEY = 32
+MAX_SIEVE_BITS = 2**29
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size, which takes no Spark job."""
@@ -66,6 +71,8 @@ def lookup_all(
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all its columns, where null is a value like any other."""
+    if not (fits_broadcast(keys) or fits_broadcast(rows)):
+        _, rows = sift(rows, keys)
     return _filter_by_keys(rows, keys, "left_semi")
 
 
@@ -74,6 +81,24 @@ def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that surely equal no row of ``keys`` and those that may.
+
+    Each key sets the bit of its hash in a sieve, so only rows whose bit is set need an exact join.
+    """
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        raise TypeError(f"the keys {keys.columns} must have the same types on both sides")
+    bits = min(SIEVE_BITS_PER_KEY * max(keys.count(), 1), MAX_SIEVE_BITS)
+    bit = 1 + F.pmod(F.xxhash64(*keys.columns), F.lit(bits))
+    place = (F.bitmap_bucket_number(bit).alias("_page"), F.bitmap_bit_position(bit).cast("int").alias("_bit"))
+    pages = keys.select(*place).repartition("_page").groupBy("_page")
+    sieve = materialize(pages.agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+    byte = F.substr("_bitmap", F.shiftright("_bit", 3) + 1, F.lit(1))
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("_bit") % 8).eqNullSafe(1)
+    placed = rows.select("*", *place).join(F.broadcast(sieve), "_page", "left")
+    return placed.where(~is_set).select(*rows.columns), placed.where(is_set).select(*rows.columns)
+
+
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Add ``_salt``, which spreads each hot key's rows over all tasks.
 

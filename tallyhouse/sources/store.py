@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import exclude
+from tallyhouse.operators.skew import estimated_bytes, exclude, fits_broadcast, sift
 from tallyhouse.session import shuffle_partitions, side_by_side
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import conform, no_rows
 
+# A patch may add a file to each part that it touches. Parts whose files get too many or too small are merged.
+FILES_PER_PART = 4
+MIN_FILE_BYTES = 2**15
+
 
 def id_ranges(column: str, ids: int = 2**22) -> str:
     """Parts of so many consecutive ids. They wrap around, so scattered ids cannot make parts without end."""
@@ -123,13 +127,28 @@ class Store:
         table, parts = self.tables[name], self._state["parts"][name]
         rows = materialize(conform(patch.rows, table.schema)) if parts else conform(patch.rows, table.schema)
         named = [rows] if patch.drop is None else [rows, patch.drop]
+        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", shuffle_partitions(self.spark) if table.part else 1
+        copied = no_rows(self.spark, table.schema)
         if touched := self._parts_of(name, named):
             kept = self._read_parts(name, touched)
-            kept = exclude(kept, stack(each.select(*table.key) for each in named).distinct()) if table.key else kept
+            if table.key:
+                keys = stack(each.select(*table.key) for each in named)
+                copied, kept = self._survivors(kept, keys, FILES_PER_PART * max(len(touched), tasks))
             rows = kept.unionByName(rows)
-        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", shuffle_partitions(self.spark) if table.part else 1
         # Each task writes a few neighbouring parts, and a large part is shared by several tasks.
         rows = rows.select("*", table.part_name).repartitionByRange(tasks, "part", *table.schema.names[:3])
-        rows.write.parquet(f"{self.folder}/{run}", partitionBy="part")
+        rows = rows.unionByName(copied.select("*", table.part_name))
+        rows.write.parquet(f"{self.folder}/{run}", partitionBy="part", compression="zstd")
         written = {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
         return {part: folder for part, folder in parts.items() if part not in touched} | written
+
+    def _survivors(self, stored: DataFrame, keys: DataFrame, most_files: int) -> tuple[DataFrame, DataFrame]:
+        """The stored rows without those keys: the ones to copy from file to file, and the ones to deal out anew."""
+        nothing = no_rows(self.spark, stored.schema)
+        if fits_broadcast(stored):
+            return nothing, exclude(stored, keys.distinct())
+        clear, doubtful = sift(stored, keys)
+        others = exclude(doubtful, keys.distinct())
+        if (files := len(stored.inputFiles())) > most_files or estimated_bytes(stored) < files * MIN_FILE_BYTES:
+            return nothing, clear.unionByName(others)
+        return clear, others

@@ -6,10 +6,25 @@ from unittest.mock import patch
 
 from tallyhouse.operators import skew
 from tallyhouse.session import setting
+from tallyhouse.sources import store
 
 
 @contextmanager
 def treated_as_large(spark) -> Iterator[None]:
     """Within the block Spark broadcasts nothing by itself, and even a few dozen rows make a hot key."""
     with patch.object(skew, "SAMPLE_FRACTION", 1.0), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        yield
+        with patch.object(store, "MIN_FILE_BYTES", 0):
+            yield
+
+
+@contextmanager
+def rows_given_to(owner, name: str) -> Iterator[list[int]]:
+    """For each call of a function within the block, the number of rows in its first argument."""
+    function, counts = getattr(owner, name), []
+
+    def counting(rows, *others, **named):
+        counts.append(rows.count())
+        return function(rows, *others, **named)
+
+    with patch.object(owner, name, counting):
+        yield counts

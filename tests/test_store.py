@@ -4,8 +4,9 @@ import pytest
 
 from tallyhouse.schemas import LONG, columns
 from tallyhouse.sources.files import FileSystem
-from tallyhouse.sources.store import Patch, Store, Table, id_ranges
+from tallyhouse.sources.store import FILES_PER_PART, Patch, Store, Table, id_ranges
 from tests.comparing import rows_of
+from tests.sizing import rows_given_to
 from tests.stopping import stopped_at
 
 PAIRS = columns(key=LONG, value=LONG)
@@ -65,3 +66,22 @@ def test_only_touched_parts_are_rewritten_and_reading_is_a_plain_scan(spark, tar
     assert rows_of(spark.read.parquet(*files)) == [(1, 2), (201, 1)]
     store.read("keyed").explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_rows_that_stay_are_not_shuffled(spark, target, pairs, as_if_large):
+    store = Store(spark, target, {"keyed": Table(PAIRS, ("key",), id_ranges("key", 2000))})
+    stored, changed = dict.fromkeys([None, *range(6000)], 0), dict.fromkeys([None, *range(0, 7000, 100)], 1)
+    store.commit({"keyed": Patch(pairs(*stored.items()))})
+    with rows_given_to(type(pairs()), "repartitionByRange") as shuffled:
+        store.commit({"keyed": Patch(pairs(*changed.items()), drop=pairs((7, 0)))})
+    del stored[7]
+    assert sorted(rows_of(store.read("keyed")), key=str) == sorted((stored | changed).items(), key=str)
+    assert sum(shuffled) < len(stored) / 10
+
+
+def test_a_part_that_is_patched_again_and_again_keeps_few_files(spark, target, pairs, as_if_large):
+    store = Store(spark, target, {"keyed": Table(PAIRS, ("key",))})
+    for key in range(2 * FILES_PER_PART):
+        store.commit({"keyed": Patch(pairs((key, 1)))})
+        assert len(store.read("keyed").inputFiles()) <= FILES_PER_PART + 1
+    assert store.read("keyed").count() == 2 * FILES_PER_PART
