@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.kpis.report import kpi_report
 from tallyhouse.schemas import ENTITIES, USER
+from tallyhouse.session import small_tasks
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_before, read_table
 
@@ -37,7 +38,10 @@ def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold:
     - ``sleepless_share``: activity in the quietest six hours of the clock, where an even spread gives 1.
       Each account's own quietest hours are taken, so night workers and other time zones aren't suspect.
     """
-    writers = materialize(_timing(read_table(spark, source, "app_todos")))
+    todos = read_table(spark, source, "app_todos")
+    # Nearly every todo is a moment of its own, and each moment is counted on three dials.
+    with small_tasks(spark, 3 * todos.count()):
+        writers = materialize(_timing(todos))
     per_day = F.col("todos") / F.col("active_days")
     # An exact median keeps every distinct value in memory; rounding leaves few of them.
     (usual_per_day,) = writers.agg(F.median(F.round(per_day, 1))).first()

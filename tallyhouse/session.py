@@ -25,6 +25,11 @@ SETTINGS = {
 
 ROWS_PER_TASK = 2_000_000
 
+# Narrow rows take ten to forty times their compressed size once they are sorted or in a hash table.
+ROWS_PER_SMALL_TASK = 500_000
+SMALL_SPLIT = "16m"
+SMALL_SHUFFLE_PARTITION = "8m"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same rows in any other session."""
@@ -61,6 +66,18 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, work on that many rows gets more tasks as it grows, instead of larger ones."""
+    partitions = max(shuffle_partitions(spark), rows // ROWS_PER_SMALL_TASK)
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        setting(spark, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SMALL_SHUFFLE_PARTITION),
+    ):
+        yield
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an action for several items at once, so that waiting for one doesn't idle the cluster."""
     in_callers_job_group = inheritable_thread_target(spark)

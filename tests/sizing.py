@@ -1,9 +1,11 @@
 """Making small tables take the paths of large ones."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
+from tallyhouse import session
 from tallyhouse.operators import skew
 from tallyhouse.session import setting
 from tallyhouse.sources import store
@@ -28,3 +30,20 @@ def rows_given_to(owner, name: str) -> Iterator[list[int]]:
 
     with patch.object(owner, name, counting):
         yield counts
+
+
+def most_tasks(spark, action: Callable[[], object], rows_per_task: int) -> int:
+    """The tasks in the widest stage of an action, if a small task has that many rows and none are merged."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.setJobGroup(tag, "counting tasks")
+    try:
+        with (
+            patch.object(session, "ROWS_PER_SMALL_TASK", rows_per_task),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = (stage for job in status.getJobIdsForGroup(tag) for stage in status.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage)
