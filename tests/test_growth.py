@@ -34,3 +34,8 @@ def test_a_sieve_of_several_pages_lets_no_match_slip_and_few_others_through(spar
 def test_timing_accounts_takes_tasks_by_the_number_of_todos(spark, tmp_path):
     source = steady_app(tmp_path)
     assert most_tasks(spark, lambda: JOBS["detect_automated_accounts"](spark, source).collect(), 200) >= TODOS / 200
+
+
+def test_the_report_for_people_takes_tasks_by_the_number_of_todos(spark, tmp_path):
+    source = steady_app(tmp_path)
+    assert most_tasks(spark, lambda: JOBS["kpi_report_without_automated"](spark, source).collect(), 200) >= TODOS / 200
