@@ -10,11 +10,13 @@ from tallyhouse.defaults import SEED, TODAY
 from tallyhouse.functions import identities
 from tallyhouse.functions.dates import day_of, moment, seconds
 from tallyhouse.functions.draws import Dice, element
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.numbering import expand
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.synthetic import records
 from tallyhouse.plans.synthetic.profile import Profile, fit_profile
 from tallyhouse.schemas import LIST, TODO, USER, Entity
+from tallyhouse.session import setting
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import Source, conform, write_tables
 
@@ -35,7 +37,7 @@ def generate_lookalike_dataset(
     all their times are in order. Returns them stacked.
     """
     target = target or scratch_folder(spark, "lookalike")
-    with scratch_scope():
+    with scratch_scope(), setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
         profile = fit_profile(spark, source, today)
         people = materialize(_people(_numbered_kinds(profile, scale, seed), seed, today))
         lists = materialize(_lists(people, profile, seed))
@@ -136,7 +138,7 @@ def _timed_todos(visits: DataFrame, profile: Profile, seed: int) -> DataFrame:
     created_at = F.greatest(F.col("day").cast("timestamp_ntz") + seconds(time_of_day), "registration_dt")
     finished_at = F.least(F.col("created_at") + seconds(F.floor(delay)), "last_login_dt")
     return (
-        expand(visits, F.col("todos"), "number")
+        expand(visits, F.col("todos"), "number", start=F.col("first_todo"))
         .withColumn("id", F.col("first_todo") + F.col("number"))
         .withColumn("created_at", created_at)
         .withColumn("is_finished", dice.chance("is_finished", F.col("finished_share")))
@@ -158,7 +160,9 @@ def _todos(timed: DataFrame, lists: DataFrame, profile: Profile, seed: int) -> D
     )
     shared = lists.where(F.col("id") <= sum(profile.shared_lists.values())).select("id", "created_at")
     list_id = F.when(F.col("shared_since") <= F.col("created_at"), F.col("shared_list")).otherwise(F.col("own_list"))
-    placed = lookup(materialize(drawn), shared.toDF("shared_list", "shared_since"), ["shared_list"])
+    drawn, is_guest = materialize(drawn), F.col("shared_list").isNotNull()
+    guests = lookup(drawn.where(is_guest), shared.toDF("shared_list", "shared_since"), ["shared_list"])
+    placed = stack([drawn.where(~is_guest), guests])
     return _with_text(placed.withColumn("list_id", list_id), TODO, profile.descriptions, seed)
 
 
@@ -187,5 +191,7 @@ def _with_text(rows: DataFrame, entity: Entity, texts: DataFrame, seed: int) ->
     """
     dice = Dice(seed, entity.name)
     invented = F.concat(F.lit("Ask "), identities.full_name(dice, "invented"))
-    drawn = rows.withColumn("slot", dice.below("text", max(texts.count(), 1))).join(texts, "slot", "left")
+    # A row's slot follows from its id, so it need not be shuffled along; nor need a slot without a text.
+    slot = dice.below("text", max(texts.count(), 1))
+    drawn = rows.join(texts.where(F.col("text").isNotNull()), slot == F.col("slot"), "left")
     return drawn.select(*rows.columns, F.coalesce("text", invented).alias(entity.label))

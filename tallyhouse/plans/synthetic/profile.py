@@ -46,7 +46,8 @@ def fit_profile(spark: SparkSession, source: Source, today: date) -> Profile:
     users, lists, todos = (read_before(spark, source, entity, today) for entity in ENTITIES)
     owners = lists.select(F.col("id").alias("list_id"), F.col("creator_id").alias("owner_id"))
     guest_todos = F.when(F.col("owner_id") != F.col("user_id"), F.col("todos")).otherwise(0)
-    tallies = materialize(lookup(tally(todos), owners, ["list_id"]).withColumn("guest_todos", guest_todos))
+    owned = lookup(materialize(tally(todos)), owners, ["list_id"])
+    tallies = materialize(owned.withColumn("guest_todos", guest_todos))
     delay = in_seconds(F.col("finished_at") - F.col("created_at"))
     shared = tallies.where(F.col("guest_todos") > 0).groupBy("list_id").agg(F.sum("guest_todos").alias("todos"))
     parts = {

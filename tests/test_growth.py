@@ -2,9 +2,10 @@
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators import skew
+from tallyhouse.plans.synthetic import lookalike
 from tests.building import change, todo, todo_list, user, write_source
 from tests.comparing import rows_of
-from tests.sizing import most_tasks
+from tests.sizing import most_tasks, rows_given_to
 
 TODOS = 3000
 
@@ -39,3 +40,10 @@ def test_timing_accounts_takes_tasks_by_the_number_of_todos(spark, tmp_path):
 def test_the_report_for_people_takes_tasks_by_the_number_of_todos(spark, tmp_path):
     source = steady_app(tmp_path)
     assert most_tasks(spark, lambda: JOBS["kpi_report_without_automated"](spark, source).collect(), 200) >= TODOS / 200
+
+
+def test_only_lookalike_guests_look_up_a_shared_list(spark, tmp_path):
+    with rows_given_to(lookalike, "lookup") as joined:
+        made = JOBS["generate_lookalike_dataset"](spark, steady_app(tmp_path))
+    assert made.where("entity = 'todo' AND list_id IS NOT NULL").count() > 0.9 * TODOS
+    assert joined == [0]
