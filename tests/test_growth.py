@@ -4,7 +4,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.operators import skew
 from tallyhouse.plans.synthetic import lookalike
 from tests.building import change, todo, todo_list, user, write_source
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_definition, rows_of
 from tests.sizing import most_tasks, rows_given_to
 
 TODOS = 3000
@@ -32,6 +32,14 @@ def test_a_sieve_of_several_pages_lets_no_match_slip_and_few_others_through(spar
     assert rows_of(skew.restrict(rows, keys)) == rows_of(keys)
 
 
+def test_streamed_totals_join_only_the_stored_rows_near_a_change(spark, tmp_path, as_if_large):
+    source = steady_app(tmp_path)
+    with rows_given_to(skew, "lookup") as joined:
+        totals = JOBS["stream_dim_user"](spark, source)
+    assert_matches_definition(totals, "stream_dim_user", source)
+    assert max(joined) < TODOS / 10
+
+
 def test_timing_accounts_takes_tasks_by_the_number_of_todos(spark, tmp_path):
     source = steady_app(tmp_path)
     assert most_tasks(spark, lambda: JOBS["detect_automated_accounts"](spark, source).collect(), 200) >= TODOS / 200
