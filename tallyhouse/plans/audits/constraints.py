@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import restrict
 from tallyhouse.schemas import APP_ID_RANGE, ENTITIES, USER, Entity
+from tallyhouse.session import small_tasks
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_table
 
 
@@ -44,18 +46,20 @@ def audit_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The stored and staged lists and todos whose creator or list doesn't exist.
 
     A stored row is named by its id. A staged one is named by its ``row_no``, and may also refer to
-    any staged parent.
+    any staged parent. Each distinct reference is checked once, and only the broken ones are traced to their rows.
     """
 
     def orphans(table: str, key: str, column: str, parents: DataFrame) -> DataFrame:
         children = read_table(spark, source, table).select(key, column).toDF("row_key", "missing_id").dropna()
-        missing = lookup(children, parents.select(F.col("id").alias("missing_id")), ["missing_id"], "left_anti")
-        return missing.withColumns({"table_name": F.lit(table), "column_name": F.lit(column)})
+        references, known = children.select("missing_id").distinct(), parents.select(F.col("id").alias("missing_id"))
+        with small_tasks(spark, children.count() + known.count()):
+            missing = materialize(references.join(known, "missing_id", "left_anti"))
+        return restrict(children, missing).withColumns({"table_name": F.lit(table), "column_name": F.lit(column)})
 
     reports = []
     for entity in ENTITIES:
         for column, parent in entity.parents.items():
-            any_parent = _stored_and_staged(spark, source, parent).select("id").distinct()
+            any_parent = _stored_and_staged(spark, source, parent)
             reports.append(orphans(entity.table, "id", column, read_table(spark, source, parent.table)))
             reports.append(orphans(entity.staged_table, "row_no", column, any_parent))
     return stack(reports).select("table_name", "row_key", "column_name", "missing_id")

@@ -55,3 +55,11 @@ def test_only_lookalike_guests_look_up_a_shared_list(spark, tmp_path):
         made = JOBS["generate_lookalike_dataset"](spark, steady_app(tmp_path))
     assert made.where("entity = 'todo' AND list_id IS NOT NULL").count() > 0.9 * TODOS
     assert joined == [0]
+
+
+def test_only_broken_references_are_traced_to_their_rows(spark, tmp_path, as_if_large):
+    source = steady_app(tmp_path)
+    with rows_given_to(skew, "lookup") as joined:
+        orphans = JOBS["audit_foreign_key"](spark, source)
+    assert_matches_definition(orphans, "audit_foreign_key", source)
+    assert 0 < max(joined) < TODOS / 10
