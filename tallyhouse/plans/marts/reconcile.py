@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.tallies import date_by_registration, tally
 from tallyhouse.plans.marts.refresh import agg_daily_user_todo
+from tallyhouse.session import small_tasks
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, read_table
 
 DIFFERENCES = ("todo_diff", "list_diff", "finished_diff")
@@ -19,8 +21,13 @@ def reconcile_daily_mart(spark: SparkSession, source: Source, *, mart: str | Non
     result shows what the feed does to it.
     """
     stored = spark.table(mart) if mart else agg_daily_user_todo(spark, source, corrected=True)
-    feed = date_by_registration(read_table(spark, source, "todo_changes"), read_table(spark, source, "app_users"))
-    current = tally(apply_changes(read_table(spark, source, "app_todos"), feed))
+    todos, feed = read_table(spark, source, "app_todos"), read_table(spark, source, "todo_changes")
+    current = tally(apply_changes(todos, date_by_registration(feed, read_table(spark, source, "app_users"))))
+    with small_tasks(spark, todos.count() + feed.count() + stored.count()):
+        return materialize(_differences(current, stored))
+
+
+def _differences(current: DataFrame, stored: DataFrame) -> DataFrame:
     # Summing both sides in one aggregation needs no outer join, and treats null keys as values.
     sides = current.selectExpr("user_id", "date", "true", "todos", "int(list_id IS NOT NULL)", "finished").union(
         stored.selectExpr("user_id", "date", "false", "-todo_count", "-list_count", "-finished_count")

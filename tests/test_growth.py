@@ -63,3 +63,12 @@ def test_only_broken_references_are_traced_to_their_rows(spark, tmp_path, as_if_
         orphans = JOBS["audit_foreign_key"](spark, source)
     assert_matches_definition(orphans, "audit_foreign_key", source)
     assert 0 < max(joined) < TODOS / 10
+
+
+def test_reconciling_takes_tasks_by_the_number_of_todos(spark, tmp_path):
+    source = steady_app(tmp_path)
+
+    def reconcile() -> None:
+        assert_matches_definition(JOBS["reconcile_daily_mart"](spark, source), "reconcile_daily_mart", source)
+
+    assert most_tasks(spark, reconcile, 100) >= TODOS / 100
