@@ -40,7 +40,7 @@ def detect_automated_accounts(spark: SparkSession, source: Source, *, threshold:
     """
     todos = read_table(spark, source, "app_todos")
     # Nearly every todo is a moment of its own, and each moment is counted on three dials.
-    with small_tasks(spark, 3 * todos.count()):
+    with small_tasks(spark, todos.count(), fan_out=3):
         writers = materialize(_timing(todos))
     per_day = F.col("todos") / F.col("active_days")
     # An exact median keeps every distinct value in memory; rounding leaves few of them.
@@ -60,7 +60,10 @@ def kpi_report_without_automated(
     spark: SparkSession, source: Source, *, today: date = TODAY, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The KPI report for people only: automated accounts and all they created are left out."""
-    return kpi_report(spark, without_automated_accounts(spark, source, threshold, today), today=today)
+    rows = sum(read_table(spark, source, table).count() for table in ("app_users", "app_todos"))
+    with small_tasks(spark, rows):
+        people = without_automated_accounts(spark, source, threshold, today)
+        return materialize(kpi_report(spark, people, today=today))
 
 
 def without_automated_accounts(

@@ -28,7 +28,7 @@ ROWS_PER_TASK = 2_000_000
 # Narrow rows take ten to forty times their compressed size once they are sorted or in a hash table.
 ROWS_PER_SMALL_TASK = 500_000
 SMALL_SPLIT = "16m"
-SMALL_SHUFFLE_PARTITION = "8m"
+SMALL_SHUFFLE_PARTITION = 8 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,13 +67,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Within the block, work on that many rows gets more tasks as it grows, instead of larger ones."""
-    partitions = max(shuffle_partitions(spark), rows // ROWS_PER_SMALL_TASK)
+def small_tasks(spark: SparkSession, rows: int, fan_out: int = 1) -> Iterator[None]:
+    """Within the block, work on that many rows gets more tasks as it grows, instead of larger ones.
+
+    ``fan_out`` is how many rows a task makes of each that it reads. Spark merges tasks by what they read alone.
+    """
+    partitions = max(shuffle_partitions(spark), rows * fan_out // ROWS_PER_SMALL_TASK)
     with (
         setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
         setting(spark, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SMALL_SHUFFLE_PARTITION),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SMALL_SHUFFLE_PARTITION // fan_out)),
     ):
         yield
 

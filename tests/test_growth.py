@@ -1,7 +1,9 @@
 """As tables grow, jobs must get more tasks instead of larger ones, and join only the rows that need it."""
 
+from tallyhouse import session
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators import skew
+from tallyhouse.plans.models import automation
 from tallyhouse.plans.synthetic import lookalike
 from tests.building import change, todo, todo_list, user, write_source
 from tests.comparing import assert_matches_definition, rows_of
@@ -50,6 +52,33 @@ def test_the_report_for_people_takes_tasks_by_the_number_of_todos(spark, tmp_pat
     assert most_tasks(spark, lambda: JOBS["kpi_report_without_automated"](spark, source).collect(), 200) >= TODOS / 200
 
 
+def test_tasks_whose_rows_fan_out_are_merged_less(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_SMALL_TASK", 20_000)
+    monkeypatch.setattr(session, "SMALL_SHUFFLE_PARTITION", 2**18)
+
+    def tasks(fan_out: int) -> int:
+        with (
+            session.setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"),
+            session.setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
+            session.small_tasks(spark, 200_000, fan_out),
+        ):
+            return spark.range(0, 200_000, numPartitions=1).repartition("id").rdd.getNumPartitions()
+
+    assert tasks(3) >= 2 * tasks(1)
+
+
+def test_the_kpis_of_people_take_tasks_by_the_number_of_todos_after_the_scoring_too(spark, tmp_path, monkeypatch):
+    scores = spark.range(0, 100, numPartitions=1).selectExpr("id AS user_id", "id = 0 AS is_automated")
+    monkeypatch.setattr(automation, "detect_automated_accounts", lambda *_, **__: scores)
+    source = steady_app(tmp_path)
+
+    def report() -> None:
+        (kpis,) = JOBS["kpi_report_without_automated"](spark, source).collect()
+        assert (kpis.churned, kpis.avg_todos) == (99, TODOS / 100)
+
+    assert most_tasks(spark, report, 100) >= TODOS / 100
+
+
 def test_only_lookalike_guests_look_up_a_shared_list(spark, tmp_path):
     with rows_given_to(lookalike, "lookup") as joined:
         made = JOBS["generate_lookalike_dataset"](spark, steady_app(tmp_path))
