@@ -10,6 +10,7 @@ from tallyhouse.operators.changes import as_replica, newer_versions, replica_sch
 from tallyhouse.operators.skew import exclude, restrict
 from tallyhouse.operators.tallies import TALLIED, TALLIES, tally, updated_tallies, without_cancelled
 from tallyhouse.schemas import DAILY_MART, LONG, columns
+from tallyhouse.session import small_tasks
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Patch, Store, Table, id_ranges
 
@@ -34,15 +35,16 @@ class Summary:
         """The summary's store. A new one is first built from the todos that ``snapshot`` returns."""
         store = Store(spark, folder, self._tables())
         if store.is_new:
-            with scratch_scope():
-                store.commit(self._first_patches(snapshot()))
+            todos = snapshot()
+            with scratch_scope(), small_tasks(spark, todos.count()):
+                store.commit(self._first_patches(todos))
         return store
 
     def patches(self, store: Store, feed: DataFrame) -> dict[str, Patch]:
         """What these changes do to the store. Rows of the summary that lose all their todos are removed."""
         if self.base:
             patches = self.base.patches(store, feed)
-            finer = self._materialize_finer(patches)
+            finer = self._materialize_finer(patches, deal=False)
             touched = finer.drop.select(*self.table.key).distinct()
             stored = restrict(store.read(self.base.name, near=touched), touched)
             current = exclude(stored, finer.drop).unionByName(finer.rows)
@@ -63,14 +65,21 @@ class Summary:
         if self.base:
             patches = self.base._first_patches(todos)
         else:
-            patches = {"todos": Patch(as_replica(todos)), "tallies": Patch(tally(todos))}
-        finer = self._materialize_finer(patches)
+            replica = Patch(as_replica(todos), is_dealt=REPLICA.is_dealt(todos))
+            patches = {"todos": replica, "tallies": Patch(tally(todos))}
+        finer = self._materialize_finer(patches, deal=True)
         return patches | {self.name: Patch(self.roll_up(finer.rows))}
 
-    def _materialize_finer(self, patches: dict[str, Patch]) -> Patch:
-        """The patch of the next finer table, computed once since it is both stored and rolled up."""
+    def _materialize_finer(self, patches: dict[str, Patch], *, deal: bool) -> Patch:
+        """The patch of the next finer table, computed once since it is both stored and rolled up.
+
+        A new table is dealt to its parts first: its roll-up then combines nearly all rows before they are shuffled.
+        """
         name = self.base.name if self.base else "tallies"
-        patches[name] = Patch(materialize(patches[name].rows), patches[name].drop)
+        table, rows = self._tables()[name], patches[name].rows
+        if deal:
+            rows = table.deal(rows, table.writers(rows.sparkSession))
+        patches[name] = Patch(materialize(rows), patches[name].drop, is_dealt=deal)
         return patches[name]
 
 

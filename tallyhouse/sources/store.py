@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import estimated_bytes, exclude, fits_broadcast, sift
-from tallyhouse.session import shuffle_partitions, side_by_side
+from tallyhouse.session import SMALL_SPLIT, setting, shuffle_partitions, side_by_side
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import conform, no_rows
@@ -25,6 +25,9 @@ from tallyhouse.sources.tables import conform, no_rows
 FILES_PER_PART = 4
 MIN_FILE_BYTES = 2**15
 
+# Files with so many rows on average are not worth a shuffle, however many there are.
+LARGE_FILE_ROWS = 100_000
+
 
 def id_ranges(column: str, ids: int = 2**22) -> str:
     """Parts of so many consecutive ids. They wrap around, so scattered ids cannot make parts without end."""
@@ -46,16 +49,31 @@ class Table:
     def part_name(self) -> Column:
         return F.coalesce(F.expr(self.part or "'all'").cast("string"), F.lit("none")).alias("part")
 
+    def writers(self, spark: SparkSession) -> int:
+        return shuffle_partitions(spark) if self.part else 1
+
+    def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle rows so that each task has a few neighbouring parts, and a large part is shared by several."""
+        return rows.repartitionByRange(tasks, self.part_name, *self.schema.names[:3])
+
+    def is_dealt(self, rows: DataFrame) -> bool:
+        """Whether rows would make large files as they lie. It takes one pass over the columns of ``part``."""
+        files = rows.select(F.spark_partition_id().alias("task"), self.part_name).groupBy("task", "part").count()
+        (rows_per_file,) = files.agg(F.avg("count")).first()
+        return (rows_per_file or 0) >= LARGE_FILE_ROWS
+
 
 @dataclass(frozen=True)
 class Patch:
     """Remove the keys in ``drop``, then put ``rows`` in place of the stored rows with their keys.
 
     A key is looked for in the part of the row that names it, so a row that changes parts must be dropped.
+    ``is_dealt`` says that the rows already lie part by part, so that new parts are written without a shuffle.
     """
 
     rows: DataFrame
     drop: DataFrame | None = None
+    is_dealt: bool = False
 
 
 class Store:
@@ -95,7 +113,9 @@ class Store:
     def commit(self, patches: Mapping[str, Patch], **progress: str | int | None) -> None:
         """Apply one patch per table and record ``progress``, all or nothing."""
         version = self._state["version"] + 1
-        patched = side_by_side(self.spark, lambda name: self._rewrite(name, patches[name], version), patches)
+        # A task sorts the rows that it copies by their part, and would spill those of a large split.
+        with setting(self.spark, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT):
+            patched = side_by_side(self.spark, lambda name: self._rewrite(name, patches[name], version), patches)
         state = self._state | {
             "version": version,
             "progress": self.progress | progress,
@@ -127,7 +147,7 @@ class Store:
         table, parts = self.tables[name], self._state["parts"][name]
         rows = materialize(conform(patch.rows, table.schema)) if parts else conform(patch.rows, table.schema)
         named = [rows] if patch.drop is None else [rows, patch.drop]
-        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", shuffle_partitions(self.spark) if table.part else 1
+        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", table.writers(self.spark)
         copied = no_rows(self.spark, table.schema)
         if touched := self._parts_of(name, named):
             kept = self._read_parts(name, touched)
@@ -135,9 +155,9 @@ class Store:
                 keys = stack(each.select(*table.key) for each in named)
                 copied, kept = self._survivors(kept, keys, FILES_PER_PART * max(len(touched), tasks))
             rows = kept.unionByName(rows)
-        # Each task writes a few neighbouring parts, and a large part is shared by several tasks.
-        rows = rows.select("*", table.part_name).repartitionByRange(tasks, "part", *table.schema.names[:3])
-        rows = rows.unionByName(copied.select("*", table.part_name))
+        if touched or not patch.is_dealt:
+            rows = table.deal(rows, tasks)
+        rows = rows.unionByName(copied).select("*", table.part_name)
         rows.write.parquet(f"{self.folder}/{run}", partitionBy="part", compression="zstd")
         written = {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
         return {part: folder for part, folder in parts.items() if part not in touched} | written
@@ -149,6 +169,8 @@ class Store:
             return nothing, exclude(stored, keys.distinct())
         clear, doubtful = sift(stored, keys)
         others = exclude(doubtful, keys.distinct())
-        if (files := len(stored.inputFiles())) > most_files or estimated_bytes(stored) < files * MIN_FILE_BYTES:
+        files = len(stored.inputFiles())
+        too_many = files > most_files and stored.count() < files * LARGE_FILE_ROWS
+        if too_many or estimated_bytes(stored) < files * MIN_FILE_BYTES:
             return nothing, clear.unionByName(others)
         return clear, others

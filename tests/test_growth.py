@@ -1,10 +1,13 @@
 """As tables grow, jobs must get more tasks instead of larger ones, and join only the rows that need it."""
 
+import pytest
+
 from tallyhouse import session
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators import skew
 from tallyhouse.plans.models import automation
 from tallyhouse.plans.synthetic import lookalike
+from tallyhouse.sources import store
 from tests.building import change, todo, todo_list, user, write_source
 from tests.comparing import assert_matches_definition, rows_of
 from tests.sizing import most_tasks, rows_given_to
@@ -42,6 +45,17 @@ def test_streamed_totals_join_only_the_stored_rows_near_a_change(spark, tmp_path
     assert max(joined) < TODOS / 10
 
 
+@pytest.mark.parametrize(("id_step", "shuffles"), [(1, 0), (2**17, 1)])
+def test_a_snapshot_is_shuffled_only_if_it_would_make_small_files(spark, tmp_path, monkeypatch, id_step, shuffles):
+    monkeypatch.setattr(store, "LARGE_FILE_ROWS", 100)
+    todos = [todo(number * id_step, number % 10) for number in range(200)]
+    source = write_source(tmp_path, app_todos=todos, todo_changes=[change(1, "insert", todo(2**30))])
+    with rows_given_to(type(spark.range(0)), "repartitionByRange") as shuffled:
+        totals = JOBS["stream_dim_user"](spark, source)
+    assert_matches_definition(totals, "stream_dim_user", source)
+    assert shuffled.count(len(todos)) == shuffles
+
+
 def test_timing_accounts_takes_tasks_by_the_number_of_todos(spark, tmp_path):
     source = steady_app(tmp_path)
     assert most_tasks(spark, lambda: JOBS["detect_automated_accounts"](spark, source).collect(), 200) >= TODOS / 200

@@ -85,3 +85,15 @@ def test_a_part_that_is_patched_again_and_again_keeps_few_files(spark, target, p
         store.commit({"keyed": Patch(pairs((key, 1)))})
         assert len(store.read("keyed").inputFiles()) <= FILES_PER_PART + 1
     assert store.read("keyed").count() == 2 * FILES_PER_PART
+
+
+def test_large_files_are_copied_however_many_there_are(spark, target, pairs, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.LARGE_FILE_ROWS", 100)
+    store, files = Store(spark, target, {"keyed": Table(PAIRS, ("key",))}), 2 * FILES_PER_PART
+    rows = spark.range(0, 100 * files, numPartitions=files).selectExpr("id AS key", "0 AS value")
+    store.commit({"keyed": Patch(rows, is_dealt=True)})
+    assert len(store.read("keyed").inputFiles()) == files
+    with rows_given_to(type(rows), "repartitionByRange") as shuffled:
+        store.commit({"keyed": Patch(pairs((7, 1)))})
+    assert sorted(rows_of(store.read("keyed"))) == [(key, int(key == 7)) for key in range(100 * files)]
+    assert sum(shuffled) < 100
