refresh_from_changes: stop rescanning the stored tables

Symptom: Each run scanned the stored todos five times, the tallies six times and the mart four times, however few rows changed.
Evidence: The event log shows the lookup of old rows, each hot-key sample and both sides of the rewrite's sieve starting again from the stored files. On 4M todos: 108.7M rows read in 143 scans and 237 stages.
Fix: A table is sifted once, into a draft that the lookup and the rewrite share. For large parts one unsorted pass copies the rows that stay and sets aside the doubtful ones. Row counts come from passes that are made anyway, and the feed's parts from its bare ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3964 -> 2352 s, shuffle 2.72 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 4.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 170 -> 235 MB; at 6 GB of input CPU 13578 -> 7248 s, shuffle 17.57 -> 16.16 GB, spill 0.00 -> 0.00 GB, read 48.75 -> 26.95 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 3426 -> 2510 s, shuffle 3.15 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 5.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 302 MB.

@@ -52,7 +52,7 @@ def newer_versions(replica: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def signed_rows(replica: DataFrame, versions: DataFrame) -> DataFrame:
+def signed_rows(replica: DataFrame, versions: DataFrame, *, is_sifted: bool = False) -> DataFrame:
     """What new versions do to a replica: rows that they replace with ``sign`` -1, their own with 1."""
-    replaced = restrict(live_rows(replica), versions.select("id").dropna())
+    replaced = restrict(live_rows(replica), versions.select("id").dropna(), is_sifted=is_sifted)
     return replaced.withColumn("sign", F.lit(-1)).unionByName(live_rows(versions).withColumn("sign", F.lit(1)))

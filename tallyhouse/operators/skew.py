@@ -69,9 +69,12 @@ def lookup_all(
     return joined
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns, where null is a value like any other."""
-    if not (fits_broadcast(keys) or fits_broadcast(rows)):
+def restrict(rows: DataFrame, keys: DataFrame, *, is_sifted: bool = False) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns, where null is a value like any other.
+
+    ``is_sifted`` says that a sieve of these keys has already left the rows in doubt, so another would clear none.
+    """
+    if not (is_sifted or fits_broadcast(keys) or fits_broadcast(rows)):
         _, rows = sift(rows, keys)
     return _filter_by_keys(rows, keys, "left_semi")
 
@@ -81,14 +84,20 @@ def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without shuffling them, into those that surely equal no row of ``keys`` and those that may.
+def sift(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that surely equal no row of ``keys`` and those that may."""
+    marked = with_doubt(rows, keys, keys.count() if key_count is None else key_count)
+    return marked.where(~F.col("_in_doubt")).drop("_in_doubt"), marked.where("_in_doubt").drop("_in_doubt")
+
+
+def with_doubt(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Add ``_in_doubt``, which is false only for rows that equal no row of ``keys``.
 
     Each key sets the bit of its hash in a sieve, so only rows whose bit is set need an exact join.
     """
     if rows.select(*keys.columns).dtypes != keys.dtypes:
         raise TypeError(f"the keys {keys.columns} must have the same types on both sides")
-    bits = min(SIEVE_BITS_PER_KEY * max(keys.count(), 1), MAX_SIEVE_BITS)
+    bits = min(SIEVE_BITS_PER_KEY * max(key_count, 1), MAX_SIEVE_BITS)
     bit = 1 + F.pmod(F.xxhash64(*keys.columns), F.lit(bits))
     place = (F.bitmap_bucket_number(bit).alias("_page"), F.bitmap_bit_position(bit).cast("int").alias("_bit"))
     pages = keys.select(*place).repartition("_page").groupBy("_page")
@@ -96,7 +105,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     byte = F.substr("_bitmap", F.shiftright("_bit", 3) + 1, F.lit(1))
     is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("_bit") % 8).eqNullSafe(1)
     placed = rows.select("*", *place).join(F.broadcast(sieve), "_page", "left")
-    return placed.where(~is_set).select(*rows.columns), placed.where(is_set).select(*rows.columns)
+    return placed.select(*rows.columns, is_set.alias("_in_doubt"))
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:

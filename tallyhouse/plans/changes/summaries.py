@@ -36,37 +36,43 @@ class Summary:
         store = Store(spark, folder, self._tables())
         if store.is_new:
             todos = snapshot()
-            with scratch_scope(), small_tasks(spark, todos.count()):
-                store.commit(self._first_patches(todos))
+            layout = REPLICA.layout(todos)
+            with scratch_scope(), small_tasks(spark, layout.rows):
+                store.commit(self._first_patches(todos, layout.is_dealt))
         return store
 
-    def patches(self, store: Store, feed: DataFrame) -> dict[str, Patch]:
-        """What these changes do to the store. Rows of the summary that lose all their todos are removed."""
+    def patches(self, store: Store, feed: DataFrame, ids: DataFrame | None = None) -> dict[str, Patch]:
+        """What these changes do to the store. Rows of the summary that lose all their todos are removed.
+
+        ``ids`` has the feed's ids, where they are cheaper to read than the feed itself.
+        """
         if self.base:
-            patches = self.base.patches(store, feed)
+            patches = self.base.patches(store, feed, ids)
             finer = self._materialize_finer(patches, deal=False)
-            touched = finer.drop.select(*self.table.key).distinct()
+            touched = finer.draft.keys.select(*self.table.key).distinct()
             stored = restrict(store.read(self.base.name, near=touched), touched)
-            current = exclude(stored, finer.drop).unionByName(finer.rows)
+            current = exclude(stored, finer.draft.keys).unionByName(finer.rows)
         else:
-            replica = store.read("todos", near=feed)
+            replica = store.read("todos", near=feed if ids is None else ids)
             versions = materialize(newer_versions(replica, feed))
-            changes = materialize(without_cancelled(tally(signed_rows(replica, versions), F.col("sign"))))
-            touched = changes.select(*self.table.key).distinct()
-            current = materialize(updated_tallies(store.read("tallies", near=changes), changes, touched))
-            patches = {"todos": Patch(versions), "tallies": Patch(current, drop=touched)}
-        return patches | {self.name: Patch(self.roll_up(current), drop=touched)}
+            todos = store.draft("todos", versions)
+            signed = signed_rows(todos.doubtful, versions, is_sifted=True)
+            changes = materialize(without_cancelled(tally(signed, F.col("sign"))))
+            touched = materialize(changes.select(*self.table.key).distinct())
+            tallies = store.draft("tallies", touched)
+            current = materialize(updated_tallies(tallies.doubtful, changes, touched, is_sifted=True))
+            patches = {"todos": Patch(versions, draft=todos), "tallies": Patch(current, draft=tallies)}
+        return patches | {self.name: Patch(self.roll_up(current), draft=store.draft(self.name, touched))}
 
     def _tables(self) -> dict[str, Table]:
         finer = self.base._tables() if self.base else {"todos": REPLICA, "tallies": tallies_beside(self.table)}
         return finer | {self.name: self.table}
 
-    def _first_patches(self, todos: DataFrame) -> dict[str, Patch]:
+    def _first_patches(self, todos: DataFrame, is_dealt: bool) -> dict[str, Patch]:
         if self.base:
-            patches = self.base._first_patches(todos)
+            patches = self.base._first_patches(todos, is_dealt)
         else:
-            replica = Patch(as_replica(todos), is_dealt=REPLICA.is_dealt(todos))
-            patches = {"todos": replica, "tallies": Patch(tally(todos))}
+            patches = {"todos": Patch(as_replica(todos), is_dealt=is_dealt), "tallies": Patch(tally(todos))}
         finer = self._materialize_finer(patches, deal=True)
         return patches | {self.name: Patch(self.roll_up(finer.rows))}
 
@@ -79,7 +85,7 @@ class Summary:
         table, rows = self._tables()[name], patches[name].rows
         if deal:
             rows = table.deal(rows, table.writers(rows.sparkSession))
-        patches[name] = Patch(materialize(rows), patches[name].drop, is_dealt=deal)
+        patches[name] = replace(patches[name], rows=materialize(rows), is_dealt=deal)
         return patches[name]
 
 

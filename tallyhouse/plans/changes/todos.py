@@ -57,4 +57,4 @@ def _apply_arrivals(mart: Summary, store: Store, feed: DataFrame, users: DataFra
     if last_arrival is not None:
         last_arrival = max(last_arrival, store.progress.get("applied_up_to", ""))
         # The replica keeps the time by which a todo was counted, so that it is taken back from the same day.
-        store.commit(mart.patches(store, date_by_registration(feed, users)), applied_up_to=last_arrival)
+        store.commit(mart.patches(store, date_by_registration(feed, users), ids=feed), applied_up_to=last_arrival)

@@ -6,8 +6,9 @@ file then names each part's folder and says how far the input has been applied.
 all tables and the progress change together or not at all. One job at a time may write.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import estimated_bytes, exclude, fits_broadcast, sift
+from tallyhouse.operators.skew import estimated_bytes, exclude, fits_broadcast, sift, with_doubt
 from tallyhouse.session import SMALL_SPLIT, setting, shuffle_partitions, side_by_side
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -28,6 +29,12 @@ MIN_FILE_BYTES = 2**15
 # Files with so many rows on average are not worth a shuffle, however many there are.
 LARGE_FILE_ROWS = 100_000
 
+# A split holds the files of a few parts. With a file open for each, a task copies them without sorting.
+OPEN_FILES_PER_TASK = 8
+
+# The folder, beside the copied parts, for the rows that a patch may replace. It is never committed.
+IN_DOUBT = "in-doubt"
+
 
 def id_ranges(column: str, ids: int = 2**22) -> str:
     """Parts of so many consecutive ids. They wrap around, so scattered ids cannot make parts without end."""
@@ -37,6 +44,18 @@ def id_ranges(column: str, ids: int = 2**22) -> str:
 USER_RANGES = id_ranges("user_id", 2**17)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How many rows there are, and how many files of a table they would make as they lie."""
+
+    rows: int
+    files: int
+
+    @property
+    def is_dealt(self) -> bool:
+        return self.rows >= LARGE_FILE_ROWS * max(self.files, 1)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, cut by the SQL expression ``part``. Without a key it only grows; a key may hold nulls."""
@@ -56,11 +75,26 @@ class Table:
         """Shuffle rows so that each task has a few neighbouring parts, and a large part is shared by several."""
         return rows.repartitionByRange(tasks, self.part_name, *self.schema.names[:3])
 
-    def is_dealt(self, rows: DataFrame) -> bool:
-        """Whether rows would make large files as they lie. It takes one pass over the columns of ``part``."""
-        files = rows.select(F.spark_partition_id().alias("task"), self.part_name).groupBy("task", "part").count()
-        (rows_per_file,) = files.agg(F.avg("count")).first()
-        return (rows_per_file or 0) >= LARGE_FILE_ROWS
+    def layout(self, rows: DataFrame) -> Layout:
+        """How rows lie in the splits that a commit reads. It takes one pass over the columns of ``part``."""
+        with setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT):
+            files = rows.select(F.spark_partition_id().alias("task"), self.part_name).groupBy("task", "part").count()
+            return Layout(*files.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first())
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A rewrite, begun in the folder ``run``, of the ``parts`` in which the rows with some ``keys`` lie.
+
+    ``doubtful`` has all stored rows with those keys and a few others. ``kept`` has the rows with other keys
+    that are still to be written.
+    """
+
+    run: str
+    parts: set[str]
+    keys: DataFrame
+    doubtful: DataFrame
+    kept: DataFrame
 
 
 @dataclass(frozen=True)
@@ -69,11 +103,13 @@ class Patch:
 
     A key is looked for in the part of the row that names it, so a row that changes parts must be dropped.
     ``is_dealt`` says that the rows already lie part by part, so that new parts are written without a shuffle.
+    A ``draft`` made since the last commit stands in for ``drop``; its keys must include those of ``rows``.
     """
 
     rows: DataFrame
     drop: DataFrame | None = None
     is_dealt: bool = False
+    draft: Draft | None = None
 
 
 class Store:
@@ -107,15 +143,41 @@ class Store:
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """A table, or only those of its parts in which the rows ``near`` would lie."""
-        return self._read_parts(name, self._state["parts"][name] if near is None else self._parts_of(name, [near]))
+        stored = self._state["parts"][name].keys()
+        return self._read_parts(name, stored if near is None else stored & self._parts_of(name, [near]))
+
+    def draft(self, name: str, *named: DataFrame) -> Draft:
+        """Begin to replace the stored rows that have the keys of ``named``. Readers see nothing before a commit.
+
+        A job that makes its new rows from the old ones finds those in the draft, without another scan.
+        """
+        table, counts = self.tables[name], self._parts_of(name, named)
+        run = f"{name}/{self._state['version'] + 1:010d}-{uuid4().hex[:12]}"
+        parts = self._state["parts"][name].keys() & counts
+        stored, keys = self._read_parts(name, parts), stack(each.select(*table.key) for each in named)
+        uncopied = nothing = no_rows(self.spark, table.schema)
+        if not (parts and table.key):
+            return Draft(run, parts, keys, doubtful=nothing, kept=stored)
+        with _copying(self.spark):
+            if fits_broadcast(stored):
+                doubtful = stored
+            elif _needs_merging(stored, FILES_PER_PART * max(len(parts), table.writers(self.spark))):
+                uncopied, doubtful = sift(stored, keys, sum(counts.values()))
+                doubtful = materialize(doubtful)
+            else:
+                doubtful = self._copy_clear_rows(table, with_doubt(stored, keys, sum(counts.values())), run)
+        return Draft(run, parts, keys, doubtful, kept=uncopied.unionByName(exclude(doubtful, keys.distinct())))
 
     @scratch_scope()
     def commit(self, patches: Mapping[str, Patch], **progress: str | int | None) -> None:
         """Apply one patch per table and record ``progress``, all or nothing."""
         version = self._state["version"] + 1
-        # A task sorts the rows that it copies by their part, and would spill those of a large split.
+        # Threads share the session's settings, so those are made before the threads start.
+        with _copying(self.spark):
+            drafted = side_by_side(self.spark, lambda name: self._with_draft(name, patches[name]), patches)
+        # A task sorts the rows that it writes by their part, and would spill those of a large split.
         with setting(self.spark, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT):
-            patched = side_by_side(self.spark, lambda name: self._rewrite(name, patches[name], version), patches)
+            patched = side_by_side(self.spark, lambda each: self._rewrite(*each), zip(patches, drafted))
         state = self._state | {
             "version": version,
             "progress": self.progress | progress,
@@ -131,46 +193,65 @@ class Store:
         found = (f"{run}/{part}" for run in runs for part in self._files.names(f"{self.folder}/{run}"))
         return [f"{self.folder}/{folder}" for folder in found if folder not in used]
 
-    def _parts_of(self, name: str, frames: list[DataFrame]) -> set[str]:
-        if not (stored := self._state["parts"][name]):
-            return set()
-        parts = stack(rows.select(self.tables[name].part_name) for rows in frames).distinct()
-        return {part for (part,) in parts.collect() if part in stored}
+    def _parts_of(self, name: str, frames: Iterable[DataFrame]) -> dict[str, int]:
+        """How many rows of the frames would lie in each part. They are not read for a table without rows."""
+        if not self._state["parts"][name]:
+            return {}
+        parts = stack(rows.select(self.tables[name].part_name) for rows in frames)
+        return dict(parts.groupBy("part").count().collect())
 
     def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
         schema, folders = self.tables[name].schema, self._state["parts"][name]
         paths = [f"{self.folder}/{folders[part]}" for part in sorted(parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _rewrite(self, name: str, patch: Patch, version: int) -> dict[str, str]:
-        """Write the parts that a patch touches; returns the folders of all parts that then have rows."""
-        table, parts = self.tables[name], self._state["parts"][name]
-        rows = materialize(conform(patch.rows, table.schema)) if parts else conform(patch.rows, table.schema)
+    def _with_draft(self, name: str, patch: Patch) -> Patch:
+        rows = conform(patch.rows, self.tables[name].schema)
+        if patch.draft:
+            return replace(patch, rows=rows)
+        if self._state["parts"][name]:
+            rows = materialize(rows)
         named = [rows] if patch.drop is None else [rows, patch.drop]
-        run, tasks = f"{name}/{version:010d}-{uuid4().hex[:12]}", table.writers(self.spark)
-        copied = no_rows(self.spark, table.schema)
-        if touched := self._parts_of(name, named):
-            kept = self._read_parts(name, touched)
-            if table.key:
-                keys = stack(each.select(*table.key) for each in named)
-                copied, kept = self._survivors(kept, keys, FILES_PER_PART * max(len(touched), tasks))
-            rows = kept.unionByName(rows)
-        if touched or not patch.is_dealt:
-            rows = table.deal(rows, tasks)
-        rows = rows.unionByName(copied).select("*", table.part_name)
-        rows.write.parquet(f"{self.folder}/{run}", partitionBy="part", compression="zstd")
-        written = {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
-        return {part: folder for part, folder in parts.items() if part not in touched} | written
-
-    def _survivors(self, stored: DataFrame, keys: DataFrame, most_files: int) -> tuple[DataFrame, DataFrame]:
-        """The stored rows without those keys: the ones to copy from file to file, and the ones to deal out anew."""
-        nothing = no_rows(self.spark, stored.schema)
-        if fits_broadcast(stored):
-            return nothing, exclude(stored, keys.distinct())
-        clear, doubtful = sift(stored, keys)
-        others = exclude(doubtful, keys.distinct())
-        files = len(stored.inputFiles())
-        too_many = files > most_files and stored.count() < files * LARGE_FILE_ROWS
-        if too_many or estimated_bytes(stored) < files * MIN_FILE_BYTES:
-            return nothing, clear.unionByName(others)
-        return clear, others
+        return replace(patch, rows=rows, draft=self.draft(name, *named))
+
+    def _copy_clear_rows(self, table: Table, marked: DataFrame, run: str) -> DataFrame:
+        """Copy the rows that surely stay to their new parts; returns the others, which the same pass sets aside."""
+        part = F.when(F.col("_in_doubt"), IN_DOUBT).otherwise(table.part_name).alias("part")
+        if aside := self._write(marked.select(*table.schema.names, part), run).get(IN_DOUBT):
+            return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{aside}")
+        return no_rows(self.spark, table.schema)
+
+    def _rewrite(self, name: str, patch: Patch) -> dict[str, str]:
+        """Complete the parts of a patch's draft; returns the folders of all parts that then have rows."""
+        table, draft, rows = self.tables[name], patch.draft, patch.rows
+        if draft.parts:
+            rows = draft.kept.unionByName(rows)
+        if draft.parts or not patch.is_dealt:
+            rows = table.deal(rows, table.writers(self.spark))
+        written = self._write(rows.select("*", table.part_name), draft.run)
+        written.pop(IN_DOUBT, None)
+        untouched = {part: folder for part, folder in self._state["parts"][name].items() if part not in draft.parts}
+        return untouched | written
+
+    def _write(self, rows: DataFrame, run: str) -> dict[str, str]:
+        """Add rows to a run's folder by their ``part``; returns the folders of all parts that the run then has."""
+        rows.write.parquet(f"{self.folder}/{run}", "append", partitionBy="part", compression="zstd")
+        return {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
+
+
+@contextmanager
+def _copying(spark: SparkSession) -> Iterator[None]:
+    """Within the block, stored rows go from file to file in small splits and without a sort."""
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", SMALL_SPLIT),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)),
+    ):
+        yield
+
+
+def _needs_merging(stored: DataFrame, most_files: int) -> bool:
+    """Whether stored files are so many or so small that their rows are dealt out anew instead of copied."""
+    files = len(stored.inputFiles())
+    if estimated_bytes(stored) < files * MIN_FILE_BYTES:
+        return True
+    return files > most_files and stored.count() < files * LARGE_FILE_ROWS

@@ -47,3 +47,13 @@ def most_tasks(spark, action: Callable[[], object], rows_per_task: int) -> int:
     status = context.statusTracker()
     stages = (stage for job in status.getJobIdsForGroup(tag) for stage in status.getJobInfo(job).stageIds)
     return max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage)
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """The rows that an action reads from files, in all of its threads and streams."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(status.getStageInfo, range(first_stage, context.dagScheduler().nextStageId()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -1,5 +1,7 @@
 """As tables grow, jobs must get more tasks instead of larger ones, and join only the rows that need it."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse import session
@@ -10,7 +12,7 @@ from tallyhouse.plans.synthetic import lookalike
 from tallyhouse.sources import store
 from tests.building import change, todo, todo_list, user, write_source
 from tests.comparing import assert_matches_definition, rows_of
-from tests.sizing import most_tasks, rows_given_to
+from tests.sizing import most_tasks, rows_given_to, rows_read
 
 TODOS = 3000
 
@@ -45,6 +47,16 @@ def test_streamed_totals_join_only_the_stored_rows_near_a_change(spark, tmp_path
     assert max(joined) < TODOS / 10
 
 
+def test_a_refresh_reads_the_stored_todos_once(spark, tmp_path, target, as_if_large, monkeypatch):
+    monkeypatch.setattr(store, "LARGE_FILE_ROWS", 100)
+    source = write_source(tmp_path, app_users=[user(1)], app_todos=list(map(todo, range(TODOS))), todo_changes=[])
+    refresh = partial(JOBS["refresh_from_changes"], spark, source, target, stops=())
+    assert 0 < rows_read(spark, refresh) < 3.5 * TODOS
+    write_source(source, todo_changes=[change(1, "update", todo(7, created_at="2024-01-05"))])
+    assert TODOS <= rows_read(spark, refresh) < 1.5 * TODOS
+    assert_matches_definition(store.Store(spark, target).read("daily"), "refresh_from_changes", source)
+
+
 @pytest.mark.parametrize(("id_step", "shuffles"), [(1, 0), (2**17, 1)])
 def test_a_snapshot_is_shuffled_only_if_it_would_make_small_files(spark, tmp_path, monkeypatch, id_step, shuffles):
     monkeypatch.setattr(store, "LARGE_FILE_ROWS", 100)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -6,7 +7,7 @@ from tallyhouse.schemas import LONG, columns
 from tallyhouse.sources.files import FileSystem
 from tallyhouse.sources.store import FILES_PER_PART, Patch, Store, Table, id_ranges
 from tests.comparing import rows_of
-from tests.sizing import rows_given_to
+from tests.sizing import rows_given_to, rows_read
 from tests.stopping import stopped_at
 
 PAIRS = columns(key=LONG, value=LONG)
@@ -97,3 +98,26 @@ def test_large_files_are_copied_however_many_there_are(spark, target, pairs, as_
         store.commit({"keyed": Patch(pairs((7, 1)))})
     assert sorted(rows_of(store.read("keyed"))) == [(key, int(key == 7)) for key in range(100 * files)]
     assert sum(shuffled) < 100
+
+
+def test_a_patch_reads_the_parts_that_it_touches_once(spark, target, pairs, as_if_large):
+    store = Store(spark, target, {"keyed": Table(PAIRS, ("key",), id_ranges("key", 2000))})
+    store.commit({"keyed": Patch(pairs(*((key, 0) for key in range(6000))))})
+    assert 4000 <= rows_read(spark, lambda: store.commit({"keyed": Patch(pairs((1, 1), (2001, 1)))})) < 5000
+
+
+@pytest.mark.parametrize("min_file_bytes", [0, 2**30], ids=["copied", "merged"])
+def test_a_draft_replaces_null_and_repeated_keys_only_once_committed(
+    spark, target, pairs, as_if_large, monkeypatch, min_file_bytes
+):
+    monkeypatch.setattr("tallyhouse.sources.store.MIN_FILE_BYTES", min_file_bytes)
+    store, settings = Store(spark, target, TABLES), spark.conf.getAll
+    replaced, others = [(None, 0), (None, 1), (1, 0), (1, 0), (200, 0)], [(2, 0), (2, 0), (3, None), (100, 0)]
+    store.commit({"keyed": Patch(pairs(*replaced, *others))})
+    draft = store.draft("keyed", pairs((None, 0), (1, 0), (1, 1), (200, 0), (300, 0)))
+    assert Counter(rows_of(draft.doubtful)) >= Counter(replaced)
+    assert Counter(rows_of(Store(spark, target).read("keyed"))) == Counter(replaced + others)
+    store.commit({"keyed": Patch(pairs((None, 7), (300, 7)), draft=draft)})
+    store.commit({"keyed": Patch(pairs(), draft=store.draft("keyed", pairs()))})
+    assert Counter(rows_of(Store(spark, target).read("keyed"))) == Counter([(None, 7), (300, 7), *others])
+    assert spark.conf.getAll == settings
