stream_dim_user: roll users up from the list totals already kept

Symptom: A micro-batch removed the changed lists from the stored list totals twice, to store them and to roll users up, and worked out the touched users anew for every use.
Evidence: In the event log the second anti-join's hot-key sample reruns the scan and the semi-join before it. With the other rescans of stored tables, 4M todos took 65.6M rows read in 93 scans and 162 stages.
Fix: The roll-up reads the list totals that the rewrite has already kept, and the touched users are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1717 -> 1239 s, shuffle 2.38 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.99 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 146 -> 269 MB; at 6 GB of input CPU 6807 -> 3828 s, shuffle 15.42 -> 12.30 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 18.30 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1820 -> 1258 s, shuffle 2.82 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.20 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 168 -> 269 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import as_replica, newer_versions, replica_schema, signed_rows
-from tallyhouse.operators.skew import exclude, restrict
+from tallyhouse.operators.skew import restrict
 from tallyhouse.operators.tallies import TALLIED, TALLIES, tally, updated_tallies, without_cancelled
 from tallyhouse.schemas import DAILY_MART, LONG, columns
 from tallyhouse.session import small_tasks
@@ -49,9 +49,9 @@ class Summary:
         if self.base:
             patches = self.base.patches(store, feed, ids)
             finer = self._materialize_finer(patches, deal=False)
-            touched = finer.draft.keys.select(*self.table.key).distinct()
-            stored = restrict(store.read(self.base.name, near=touched), touched)
-            current = exclude(stored, finer.draft.keys).unionByName(finer.rows)
+            touched = materialize(finer.draft.keys.select(*self.table.key).distinct())
+            unchanged = restrict(store.survivors(self.base.name, finer.draft, near=touched), touched)
+            current = unchanged.unionByName(finer.rows)
         else:
             replica = store.read("todos", near=feed if ids is None else ids)
             versions = materialize(newer_versions(replica, feed))
@@ -82,10 +82,12 @@ class Summary:
         A new table is dealt to its parts first: its roll-up then combines nearly all rows before they are shuffled.
         """
         name = self.base.name if self.base else "tallies"
-        table, rows = self._tables()[name], patches[name].rows
+        table, rows, draft = self._tables()[name], patches[name].rows, patches[name].draft
         if deal:
             rows = table.deal(rows, table.writers(rows.sparkSession))
-        patches[name] = replace(patches[name], rows=materialize(rows), is_dealt=deal)
+        if draft:
+            draft = replace(draft, kept=materialize(draft.kept))
+        patches[name] = Patch(materialize(rows), is_dealt=deal, draft=draft)
         return patches[name]
 
 

@@ -168,6 +168,12 @@ class Store:
                 doubtful = self._copy_clear_rows(table, with_doubt(stored, keys, sum(counts.values())), run)
         return Draft(run, parts, keys, doubtful, kept=uncopied.unionByName(exclude(doubtful, keys.distinct())))
 
+    def survivors(self, name: str, draft: Draft, near: DataFrame) -> DataFrame:
+        """The stored rows that a draft doesn't replace, in its parts and those in which the rows ``near`` would lie."""
+        untouched = (self._state["parts"][name].keys() & self._parts_of(name, [near])) - draft.parts
+        copied = [folder for part, folder in self._folders_of(draft.run).items() if part != IN_DOUBT]
+        return stack([self._read_parts(name, untouched), self._read_folders(self.tables[name], copied), draft.kept])
+
     @scratch_scope()
     def commit(self, patches: Mapping[str, Patch], **progress: str | int | None) -> None:
         """Apply one patch per table and record ``progress``, all or nothing."""
@@ -201,9 +207,14 @@ class Store:
         return dict(parts.groupBy("part").count().collect())
 
     def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
-        schema, folders = self.tables[name].schema, self._state["parts"][name]
-        paths = [f"{self.folder}/{folders[part]}" for part in sorted(parts)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._read_folders(self.tables[name], [self._state["parts"][name][part] for part in sorted(parts)])
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
+
+    def _folders_of(self, run: str) -> dict[str, str]:
+        return {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
 
     def _with_draft(self, name: str, patch: Patch) -> Patch:
         rows = conform(patch.rows, self.tables[name].schema)
@@ -217,9 +228,8 @@ class Store:
     def _copy_clear_rows(self, table: Table, marked: DataFrame, run: str) -> DataFrame:
         """Copy the rows that surely stay to their new parts; returns the others, which the same pass sets aside."""
         part = F.when(F.col("_in_doubt"), IN_DOUBT).otherwise(table.part_name).alias("part")
-        if aside := self._write(marked.select(*table.schema.names, part), run).get(IN_DOUBT):
-            return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{aside}")
-        return no_rows(self.spark, table.schema)
+        aside = self._write(marked.select(*table.schema.names, part), run).get(IN_DOUBT)
+        return self._read_folders(table, [aside] if aside else [])
 
     def _rewrite(self, name: str, patch: Patch) -> dict[str, str]:
         """Complete the parts of a patch's draft; returns the folders of all parts that then have rows."""
@@ -236,7 +246,7 @@ class Store:
     def _write(self, rows: DataFrame, run: str) -> dict[str, str]:
         """Add rows to a run's folder by their ``part``; returns the folders of all parts that the run then has."""
         rows.write.parquet(f"{self.folder}/{run}", "append", partitionBy="part", compression="zstd")
-        return {each.removeprefix("part="): f"{run}/{each}" for each in self._files.names(f"{self.folder}/{run}")}
+        return self._folders_of(run)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """As tables grow, jobs must get more tasks instead of larger ones, and join only the rows that need it."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -47,6 +48,19 @@ def test_streamed_totals_join_only_the_stored_rows_near_a_change(spark, tmp_path
     assert max(joined) < TODOS / 10
 
 
+def test_streamed_totals_remove_the_changed_lists_once(spark, tmp_path, as_if_large):
+    odd = [todo(100, None), todo(101, 1, None), todo(102, 1, None, None), todo(103, 7), todo(104, 2, None)]
+    moved = change(1, "update", todo(101, None, None))
+    feed = [moved, moved, change(2, "delete", {"id": 103}), change(3, "update", todo(100, 2, 2, None))]
+    todos = [todo(number, number % 5, number) for number in range(100)]
+    source = write_source(tmp_path, app_todos=todos + odd, todo_changes=feed)
+    with patch.object(skew, "lookup", wraps=skew.lookup) as lookup:
+        totals = JOBS["stream_dim_user"](spark, source)
+    assert_matches_definition(totals, "stream_dim_user", source)
+    joins = [how for (rows, *_, how), _ in lookup.call_args_list if "last_date" in rows.columns]
+    assert sorted(joins) == ["left_anti", "left_semi"]
+
+
 def test_a_refresh_reads_the_stored_todos_once(spark, tmp_path, target, as_if_large, monkeypatch):
     monkeypatch.setattr(store, "LARGE_FILE_ROWS", 100)
     source = write_source(tmp_path, app_users=[user(1)], app_todos=list(map(todo, range(TODOS))), todo_changes=[])

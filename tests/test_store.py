@@ -116,6 +116,7 @@ def test_a_draft_replaces_null_and_repeated_keys_only_once_committed(
     store.commit({"keyed": Patch(pairs(*replaced, *others))})
     draft = store.draft("keyed", pairs((None, 0), (1, 0), (1, 1), (200, 0), (300, 0)))
     assert Counter(rows_of(draft.doubtful)) >= Counter(replaced)
+    assert Counter(rows_of(store.survivors("keyed", draft, near=pairs((150, 0))))) == Counter(others)
     assert Counter(rows_of(Store(spark, target).read("keyed"))) == Counter(replaced + others)
     store.commit({"keyed": Patch(pairs((None, 7), (300, 7)), draft=draft)})
     store.commit({"keyed": Patch(pairs(), draft=store.draft("keyed", pairs()))})
