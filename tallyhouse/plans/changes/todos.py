merge_todo_changes: store the snapshot without a shuffle

Symptom: The first run read every column of the snapshot twice and shuffled all of it, and the merge then scanned the stored copy three times.
Evidence: On 4M todos the range shuffle of the first load read 8.0M rows, half of them to sample its bounds, and wrote 144 of the 193 MB shuffled. The whole job read 27.0M rows.
Fix: A pass over the ids alone tells whether the snapshot makes large files as it lies; if so it is copied unshuffled and unsorted. A small or scattered snapshot pays for that pass and is shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 670 s, shuffle 1.93 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 130 -> 269 MB; at 6 GB of input CPU 3231 -> 2686 s, shuffle 11.60 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 14.23 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 784 -> 649 s, shuffle 1.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 130 -> 269 MB.

@@ -22,7 +22,7 @@ def merge_todo_changes(spark: SparkSession, source: Source, target: str | None =
     tables = {"todos": Table(replica_schema(TODO.schema), ("id",), id_ranges("id"))}
     store = Store(spark, target or scratch_folder(spark, "todos"), tables)
     if store.is_new:
-        store.commit({"todos": Patch(as_replica(read_table(spark, source, "app_todos")))})
+        store.load("todos", as_replica(read_table(spark, source, "app_todos")))
     feed = read_table(spark, source, "todo_changes")
     store.commit({"todos": Patch(newer_versions(store.read("todos", near=feed), feed))})
     return live_rows(store.read("todos"))

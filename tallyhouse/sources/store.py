@@ -7,7 +7,7 @@ all tables and the progress change together or not at all. One job at a time may
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -192,6 +192,12 @@ class Store:
         self._files.create_json(f"{self.folder}/_commits/{version:010d}.json", state)
         self._state = state
 
+    def load(self, name: str, rows: DataFrame) -> None:
+        """Commit a table's first rows. If they would make large files as they lie, they are not shuffled or sorted."""
+        is_dealt = self.tables[name].layout(rows).is_dealt
+        with _copying(self.spark) if is_dealt else nullcontext():
+            self.commit({name: Patch(rows, is_dealt=is_dealt)})
+
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never committed. They may be deleted while no job uses the store."""
         used = {folder for parts in self._state["parts"].values() for folder in parts.values()}

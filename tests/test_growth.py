@@ -82,6 +82,28 @@ def test_a_snapshot_is_shuffled_only_if_it_would_make_small_files(spark, tmp_pat
     assert shuffled.count(len(todos)) == shuffles
 
 
+def test_a_first_merge_reads_the_snapshot_twice_and_the_stored_todos_once(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(store, "LARGE_FILE_ROWS", 100)
+    source = steady_app(tmp_path)
+    assert TODOS <= rows_read(spark, lambda: JOBS["merge_todo_changes"](spark, source)) < 3.5 * TODOS
+
+
+@pytest.mark.parametrize(("id_step", "shuffles"), [(1, 0), (2**17, 1)])
+def test_a_merge_keeps_odd_ids_and_shuffles_only_a_scattered_snapshot(
+    spark, tmp_path, as_if_large, monkeypatch, id_step, shuffles
+):
+    monkeypatch.setattr(store, "LARGE_FILE_ROWS", 50)
+    unchanged = [3, 3, *(number * id_step for number in range(4, 200)), None]
+    update = change(2, "update", todo(1, list_id=None))
+    feed = [update, update, change(1, "delete", {"id": 1}), change(3, "delete", {"id": 2})]
+    todos = [todo(number) for number in [1, 1, 2, 2, *unchanged]]
+    source = write_source(tmp_path, app_todos=todos, todo_changes=feed)
+    with rows_given_to(type(spark.range(0)), "repartitionByRange") as shuffled:
+        merged = JOBS["merge_todo_changes"](spark, source)
+    assert rows_of(merged.select("id", "list_id")) == [(1, None), *((number, 1) for number in unchanged)]
+    assert shuffled.count(len(todos)) == shuffles
+
+
 def test_timing_accounts_takes_tasks_by_the_number_of_todos(spark, tmp_path):
     source = steady_app(tmp_path)
     assert most_tasks(spark, lambda: JOBS["detect_automated_accounts"](spark, source).collect(), 200) >= TODOS / 200
